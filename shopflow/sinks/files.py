@@ -14,6 +14,7 @@ def _csv_writer(df: DataFrame, sep: str, header: bool):
     return (
         df.write.option("header", header)
         .option("sep", sep)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", "")
