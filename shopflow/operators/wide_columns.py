@@ -64,14 +64,23 @@ def cells_to_rows(cells: DataFrame, mapping: ColumnMapping = ORDER_MAPPING) -> D
     return mapped.groupBy(F.col("row_key").alias(mapping.row_key)).agg(*aggs)
 
 
-def rows_to_cells(rows: DataFrame, mapping: ColumnMapping, key_column: str, value_columns: Sequence[Column]) -> DataFrame:
+def rows_to_cells(
+    rows: DataFrame,
+    mapping: ColumnMapping,
+    key_column: str,
+    value_columns: Sequence[Column],
+    keep: Sequence[str] = (),
+) -> DataFrame:
     """Unpivot flat rows into (row_key, family, qualifier, value) cells; NULL values give no cell.
 
-    ``value_columns`` are text expressions, one per mapped column, in mapping order.
+    ``value_columns`` are text expressions, one per mapped column, in mapping order. Columns named
+    in ``keep`` are carried onto every cell of their row.
     """
     entries = [
         F.struct(F.lit(family).alias("family"), F.lit(qualifier).alias("qualifier"), value.alias("value"))
         for (_, family, qualifier), value in zip(mapping.columns, value_columns)
     ]
-    exploded = rows.select(F.col(key_column).cast("string").alias("row_key"), F.explode(F.array(*entries)).alias("c"))
-    return exploded.select("row_key", "c.family", "c.qualifier", "c.value").where(F.col("value").isNotNull())
+    exploded = rows.select(
+        F.col(key_column).cast("string").alias("row_key"), *keep, F.explode(F.array(*entries)).alias("c")
+    )
+    return exploded.select("row_key", *keep, "c.family", "c.qualifier", "c.value").where(F.col("value").isNotNull())

@@ -210,3 +210,13 @@ UNION ALL
 SELECT orderid, customerid, campaignid, orderdate, city, state, zipcode, paymenttype,
        CAST(totalprice AS VARCHAR), numorderlines, numunit FROM m
 """
+
+
+def merge_order_messages(spark: SparkSession, table: str, records: DataFrame, root: str) -> DataFrame:
+    """Upsert the newest message per order id into catalog table ``table`` and swap the table to
+    the merged version in one metadata step (see ``shopflow.sinks.tables.replace_table``).
+    Applying the same messages again gives the same table."""
+    from shopflow.sinks.tables import replace_table
+
+    replace_table(spark, merged_orders(spark.table(table), records), table, root)
+    return spark.table(table)
