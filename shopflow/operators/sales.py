@@ -78,6 +78,35 @@ def line_amount(numunits: Column | str = "numunits", price: Column | str = "tota
     return F.round(units.cast("decimal(10,0)") * value, places)
 
 
+def revenue_by_header(
+    lines: DataFrame,
+    orders: DataFrame,
+    products: DataFrame,
+    keys: list[Column],
+    places: int = 2,
+    out: str = "total_amount",
+    lines_out: str | None = None,
+) -> DataFrame:
+    """Sum of per-line rounded amounts (and optionally the joined-row count) per group of order
+    header ``keys``, over lines joined to their headers and known products.
+
+    Equal to grouping the joined sales lines, but cheaper at scale: lines are first reduced to
+    one row per order (map-side partial aggregation; a semi-join keeps lines of known products,
+    whose ids are unique), so the join with the headers moves one row per order instead of one
+    per line. A header repeated for an order id still counts the order's lines once per copy.
+    """
+    known = lines.join(products.select("productid"), "productid", "left_semi")
+    per_order = known.groupBy("orderid").agg(
+        F.sum(line_amount(places=places)).alias("_amount"), F.count(F.lit(1)).alias("_lines")
+    )
+    headers = orders.select(F.col("orderid").alias("_oid"), *keys)
+    joined = per_order.join(headers, per_order["orderid"] == headers["_oid"], "inner")
+    aggs = [F.sum("_amount").alias(out)]
+    if lines_out:
+        aggs.append(F.sum("_lines").alias(lines_out))
+    return joined.groupBy(*[F.col(k) if isinstance(k, str) else k for k in headers.columns[1:]]).agg(*aggs)
+
+
 def revenue_by(df: DataFrame, keys: list[str], places: int = 2, out: str = "total_amount") -> DataFrame:
     """Sum of per-line rounded amounts per group; partial sums are combined map-side."""
     return df.groupBy(*keys).agg(F.sum(line_amount(places=places)).alias(out))
@@ -92,30 +121,36 @@ def running_total_newest_first(
 
     A plain window would sort a whole partition in one task, and one state may hold a third of
     all rows. Instead the frame is split in two: a window within (partition, day), which spreads a
-    hot partition over its days, plus the total of all later days, taken from a small table of
-    per-(partition, day) totals.
+    hot partition over its days, plus the total of all later days, taken from a small table with
+    one row per (partition, day). Both parts key on one non-NULL struct of (partition, day)
+    (struct equality treats NULL fields as equal), so the day table is derived from the same
+    shuffle as the window and the join back needs no new exchange of the large side.
     """
-    day = F.date_trunc(day_unit, F.col(order))
-    rows = df.withColumn("_amount", value).withColumn("_day", day)
-
-    within_day = Window.partitionBy(partition, "_day").orderBy(F.col(order).desc_nulls_last())
-    rows = rows.withColumn("_within", F.sum("_amount").over(within_day))
+    rows = (
+        df.withColumn("_amount", value)
+        .withColumn("_day", F.date_trunc(day_unit, F.col(order)))
+        .withColumn("_k", F.struct(F.col(partition).alias("p"), F.col("_day").alias("d")))
+    )
+    newest_first = Window.partitionBy("_k").orderBy(F.col(order).desc_nulls_last())
+    rows = (
+        rows.withColumn("_within", F.sum("_amount").over(newest_first))
+        .withColumn("_rank", F.row_number().over(newest_first))
+        .withColumn("_day_total", F.sum("_amount").over(Window.partitionBy("_k")))
+    )
 
-    days = rows.groupBy(partition, "_day").agg(F.sum("_amount").alias("_day_total"))
     # Totals of strictly later days. The NULL day (undated rows) sorts after every date, so it
     # gets all dated days while no dated day gets it.
-    later = Window.partitionBy(partition).orderBy(F.col("_day").desc_nulls_last()).rowsBetween(
+    later = Window.partitionBy("_k.p").orderBy(F.col("_k.d").desc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    days = days.withColumn("_later", F.sum("_day_total").over(later)).select(
-        F.col(partition).alias("_p"), F.col("_day").alias("_d"), "_later"
+    days = (
+        rows.where(F.col("_rank") == 1)
+        .select("_k", "_day_total")
+        .withColumn("_later", F.sum("_day_total").over(later))
+        .select("_k", "_later")
     )
-    joined = rows.join(
-        days,
-        F.col(partition).eqNullSafe(F.col("_p")) & F.col("_day").eqNullSafe(F.col("_d")),
-        "inner",
+    joined = rows.join(days, "_k", "inner")
+    total = F.when(F.col("_within").isNull() & F.col("_later").isNull(), F.lit(None)).otherwise(
+        F.coalesce(F.col("_within"), F.lit(0)) + F.coalesce(F.col("_later"), F.lit(0))
     )
-    total = F.when(
-        F.col("_within").isNull() & F.col("_later").isNull(), F.lit(None)
-    ).otherwise(F.coalesce(F.col("_within"), F.lit(0)) + F.coalesce(F.col("_later"), F.lit(0)))
-    return joined.withColumn(out, total).drop("_amount", "_day", "_within", "_p", "_d", "_later")
+    return joined.withColumn(out, total).drop("_amount", "_day", "_k", "_within", "_rank", "_day_total", "_later")

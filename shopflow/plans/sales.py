@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopflow.operators.sales import (
     line_amount,
     lines_with_orders,
-    revenue_by,
+    revenue_by_header,
     running_total_newest_first,
     sales_lines,
 )
@@ -48,35 +48,47 @@ def order_lines_with_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def state_city_revenue_cents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per state and city, each line's units x price rounded to cents before summing."""
-    out = revenue_by(sales_star_view(spark, tables_dir), ["state", "city"], places=2)
+    lines, orders, products = _tables(spark, tables_dir)
+    out = revenue_by_header(lines, orders, products, ["state", "city"], places=2)
     return out.select("state", "city", F.col("total_amount").cast("decimal(38,2)").alias("total_amount"))
 
 
 def product_group_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Units, lines and cent-rounded revenue per product group, over lines with a known product."""
-    lines = read_table(spark, tables_dir, "order_lines").select("productid", "numunits", "totalprice")
+    """Units, lines and cent-rounded revenue per product group, over lines with a known product.
+
+    Lines are first totalled per product id: map-side partial aggregation collapses a best-selling
+    product's lines before any shuffle, and the join with the product table then moves one row
+    per product.
+    """
+    lines = read_table(spark, tables_dir, "order_lines").where(F.col("productid").isNotNull())
+    per_product = lines.groupBy("productid").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum("numunits").alias("_units"),
+        F.sum(line_amount(places=2)).alias("_revenue"),
+    )
     products = read_table(spark, tables_dir, "products").select("productid", "productgroupname")
-    joined = lines.join(products, "productid", "inner")
+    joined = per_product.join(products, "productid", "inner")
     return joined.groupBy("productgroupname").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("numunits").cast("bigint").alias("units"),
-        F.sum(line_amount(places=2)).cast("decimal(38,2)").alias("revenue"),
+        F.sum("_lines").cast("bigint").alias("lines"),
+        F.sum("_units").cast("bigint").alias("units"),
+        F.sum("_revenue").cast("decimal(38,2)").alias("revenue"),
     )
 
 
 def state_day_bucket_revenue(spark: SparkSession, tables_dir: str, bucket: str = "5 days") -> DataFrame:
     """Lines and revenue per state and tumbling bucket of order date (epoch-aligned, half-open)."""
-    sales = sales_star_view(spark, tables_dir).where(F.col("orderdate").isNotNull())
-    out = sales.groupBy("state", F.window("orderdate", bucket).alias("w")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(line_amount(places=2)).cast("decimal(38,2)").alias("revenue"),
+    lines, orders, products = _tables(spark, tables_dir)
+    dated = orders.where(F.col("orderdate").isNotNull())
+    out = revenue_by_header(
+        lines, dated, products, ["state", F.window("orderdate", bucket).alias("w")], places=2,
+        out="revenue", lines_out="lines",
     )
     return out.select(
         "state",
         F.col("w.start").alias("bucket_start"),
         F.col("w.end").alias("bucket_end"),
-        "lines",
-        "revenue",
+        F.col("lines").cast("bigint").alias("lines"),
+        F.col("revenue").cast("decimal(38,2)").alias("revenue"),
     )
 
 
