@@ -46,16 +46,18 @@ def write_csv_by_key(
     The key column stays in the files; folders are named ``{folder_column}={value}``. Only the
     folders of keys present in this write are replaced (dynamic partition overwrite); other
     folders stay. ``keys`` limits the write to listed values; rows with a NULL key are not
-    written. ``files_per_key`` files are written per key: rows are spread over them by a hash of
-    the whole row, so one large key is written by that many tasks.
-    Returns the rows that were written.
+    written. Up to ``files_per_key`` files are written per key: rows are spread over them by a
+    hash of the whole row, so one large key is written by that many tasks. The shuffle uses an
+    explicit partition count (``spark.sql.shuffle.partitions``) so that adaptive execution does
+    not merge the spread back into fewer tasks. Returns the rows that were written.
     """
     rows = df.where(F.col(key).isNotNull())
     if keys is not None:
         rows = rows.where(F.col(key).isin(list(dict.fromkeys(keys))))
     rows = rows.withColumn(folder_column, F.col(key))
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_key))
-    out = rows.repartition(F.col(folder_column), spread)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    out = rows.repartition(partitions, F.col(folder_column), spread)
     (
         _csv_writer(out, sep, True)
         .option("partitionOverwriteMode", "dynamic")

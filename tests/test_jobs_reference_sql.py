@@ -1,0 +1,76 @@
+"""Each batch job equals its reference SQL (run by DuckDB) on the small and the dirty tables."""
+
+import pytest
+
+from shopflow.plans import addresses, exports, invoices, messages, orders, quality, sales, text
+from tests.oracle import data_dir, diff, rows_of_spark, rows_of_sql
+
+JOBS = {
+    "sales_report": (lambda s, d: sales.sales_report(s, d, save=False), sales.SALES_REPORT_SQL),
+    "sales_star_view": (sales.sales_star_view, sales.SALES_STAR_VIEW_SQL),
+    "order_lines_with_orders": (sales.order_lines_with_orders, sales.ORDER_LINES_WITH_ORDERS_SQL),
+    "state_city_revenue_cents": (sales.state_city_revenue_cents, sales.STATE_CITY_REVENUE_CENTS_SQL),
+    "product_group_revenue": (sales.product_group_revenue, sales.PRODUCT_GROUP_REVENUE_SQL),
+    "state_day_bucket_revenue": (sales.state_day_bucket_revenue, sales.STATE_DAY_BUCKET_REVENUE_SQL),
+    "running_state_sales": (sales.running_state_sales, sales.RUNNING_STATE_SALES_SQL),
+    "invoice_discounts": (invoices.invoice_discounts, invoices.INVOICE_DISCOUNTS_SQL),
+    "invoice_enrichment": (invoices.invoice_enrichment, invoices.INVOICE_ENRICHMENT_SQL),
+    "invoice_calendar": (invoices.invoice_calendar, invoices.INVOICE_CALENDAR_SQL),
+    "invoice_daily_totals": (invoices.invoice_daily_totals, invoices.INVOICE_DAILY_TOTALS_SQL),
+    "invoice_country_quarter_income": (invoices.invoice_country_quarter_income, invoices.INVOICE_COUNTRY_QUARTER_INCOME_SQL),
+    "late_invoice_lines": (invoices.late_invoice_lines, invoices.LATE_INVOICE_LINES_SQL),
+    "invoice_line_dedup": (invoices.invoice_line_dedup, invoices.INVOICE_LINE_DEDUP_SQL),
+    "invoice_file_row_counts": (invoices.invoice_file_row_counts, invoices.INVOICE_FILE_ROW_COUNTS_SQL),
+    "department_codes": (addresses.department_codes, addresses.DEPARTMENT_CODES_SQL),
+    "address_source_mix": (addresses.address_source_mix, addresses.ADDRESS_SOURCE_MIX_SQL),
+    "line_trimmed_length": (text.line_trimmed_length, text.LINE_TRIMMED_LENGTH_SQL),
+    "line_features": (text.line_features, text.LINE_FEATURES_SQL),
+    "line_tokens": (text.line_tokens, text.LINE_TOKENS_SQL),
+    "token_term_filter": (text.token_term_filter, text.TOKEN_TERM_FILTER_SQL),
+    "word_count": (text.word_count, text.WORD_COUNT_SQL),
+    "product_audit": (quality.product_audit, quality.PRODUCT_AUDIT_SQL),
+    "phone_validation": (quality.phone_validation, quality.PHONE_VALIDATION_SQL),
+    "customer_valid_phones": (quality.customer_valid_phones, quality.CUSTOMER_VALID_PHONES_SQL),
+    "order_second_buckets": (orders.order_second_buckets, orders.ORDER_SECOND_BUCKETS_SQL),
+    "order_day_buckets": (orders.order_day_buckets, orders.ORDER_DAY_BUCKETS_SQL),
+    "order_date_labels": (orders.order_date_labels, orders.ORDER_DATE_LABELS_SQL),
+    "order_key_duplicates": (orders.order_key_duplicates, orders.ORDER_KEY_DUPLICATES_SQL),
+    "orphan_order_lines": (orders.orphan_order_lines, orders.ORPHAN_ORDER_LINES_SQL),
+    "order_reconciliation": (orders.order_reconciliation, orders.ORDER_RECONCILIATION_SQL),
+    "input_emptiness_check": (orders.input_emptiness_check, orders.INPUT_EMPTINESS_CHECK_SQL),
+    "order_cells_pivot": (orders.order_cells_pivot, orders.ORDER_CELLS_PIVOT_SQL),
+    "order_cells_unpivot": (orders.order_cells_unpivot, orders.ORDER_CELLS_UNPIVOT_SQL),
+    "order_message_parse": (messages.order_message_parse, messages.ORDER_MESSAGE_PARSE_SQL),
+    "order_message_dedup": (messages.order_message_dedup, messages.ORDER_MESSAGE_DEDUP_SQL),
+    "stream_state_revenue": (messages.stream_state_revenue_batch, messages.STREAM_STATE_REVENUE_SQL),
+    "late_order_messages": (messages.late_order_messages, messages.LATE_ORDER_MESSAGES_SQL),
+    "message_counts_per_5s": (messages.message_counts_per_5s, messages.MESSAGE_COUNTS_PER_5S_SQL),
+    "order_json_publish": (messages.order_json_messages, messages.ORDER_JSON_PUBLISH_SQL),
+    "keyed_message_publish": (messages.keyed_order_messages, messages.KEYED_MESSAGE_PUBLISH_SQL),
+    "orders_orc_export": (exports.orders_orc_export, exports.ORDERS_ORC_EXPORT_SQL),
+    "orders_search_index_load": (exports.orders_search_index_load, exports.ORDERS_SEARCH_INDEX_LOAD_SQL),
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_reference_sql(spark, name, scale):
+    folder = data_dir(scale)
+    job, sql = JOBS[name]
+    problem = diff(rows_of_spark(job(spark, folder)), rows_of_sql(folder, sql))
+    assert not problem, f"{name} on {scale}: {problem}"
+
+
+def test_merge_matches_reference_sql_and_is_idempotent(spark, tmp_path):
+    from shopflow.sources.tables import read_table
+    from shopflow.sinks.tables import replace_table
+
+    folder = data_dir("odd")
+    replace_table(spark, read_table(spark, folder, "shop_orders"), "headers_under_test", str(tmp_path))
+    records = read_table(spark, folder, "order_messages")
+    once = rows_of_spark(messages.merge_order_messages(spark, "headers_under_test", records, str(tmp_path)))
+    assert not diff(once, rows_of_sql(folder, messages.ORDER_MESSAGE_MERGE_SQL))
+    twice = rows_of_spark(messages.merge_order_messages(spark, "headers_under_test", records, str(tmp_path)))
+    assert not diff(twice, once)
+
+
