@@ -50,11 +50,13 @@ def department_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def address_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Addresses and distinct ids per department and source label."""
+    """Addresses and distinct ids per department and source label (two plain aggregations: per
+    id, then per department and source)."""
     addr = with_department(read_table(spark, tables_dir, "addresses"))
-    return addr.groupBy("code_depart", "source").agg(
-        F.count(F.lit(1)).alias("addresses"),
-        F.countDistinct("id_bano").alias("distinct_ids"),
+    per_id = addr.groupBy("code_depart", "source", "id_bano").agg(F.count(F.lit(1)).alias("_n"))
+    return per_id.groupBy("code_depart", "source").agg(
+        F.sum("_n").alias("addresses"),
+        F.count("id_bano").alias("distinct_ids"),
     )
 
 

@@ -129,12 +129,19 @@ def with_invoice_date(invoices: DataFrame) -> DataFrame:
 
 
 def invoice_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per invoice date: lines, distinct invoices and total amount."""
+    """Per invoice date: lines, distinct invoices and total amount.
+
+    Two plain aggregations (per date and invoice, then per date) instead of a distinct aggregate,
+    which Spark would evaluate by duplicating every row.
+    """
     inv = with_invoice_date(read_table(spark, tables_dir, "invoices"))
-    return inv.groupBy("invoice_date").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.countDistinct("invoiceno").alias("invoices"),
-        F.sum(invoice_amount()).cast("decimal(38,2)").alias("total_amount"),
+    per_invoice = inv.groupBy("invoice_date", "invoiceno").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum(invoice_amount()).alias("_amount")
+    )
+    return per_invoice.groupBy("invoice_date").agg(
+        F.sum("_lines").alias("lines"),
+        F.count("invoiceno").alias("invoices"),
+        F.sum("_amount").cast("decimal(38,2)").alias("total_amount"),
     )
 
 

@@ -14,6 +14,7 @@ from shopflow.operators.sales import (
 )
 from shopflow.session import work_dir
 from shopflow.sinks.files import write_single_csv
+from shopflow.sources.files import read_csv_declared
 from shopflow.sources.tables import read_table
 
 SALES_VIEW = "vw_orders"
@@ -131,11 +132,18 @@ def running_state_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+RUNNING_STATE_SALES_SCHEMA = (
+    "ordersid bigint, orderlineid bigint, orderdate timestamp, state string, productgroupname string, "
+    "sales_by_state decimal(38,2)"
+)
+
+
 def export_running_state_sales(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Write the running state sales as one CSV file with a header into ``target`` (replaced)."""
-    rows = running_state_sales(spark, tables_dir)
-    write_single_csv(rows, target or work_dir(spark, "running_state_sales"))
-    return rows
+    """Write the running state sales as one CSV file with a header into ``target`` (replaced), and
+    return the rows read back from it, so the plan is computed once."""
+    target = target or work_dir(spark, "running_state_sales")
+    write_single_csv(running_state_sales(spark, tables_dir), target, timestamp_format="yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return read_csv_declared(spark, target, RUNNING_STATE_SALES_SCHEMA, sep=",", keep_text=True)
 
 
 def report_single_csv_export(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _csv_writer(df: DataFrame, sep: str, header: bool):
+def _csv_writer(df: DataFrame, sep: str, header: bool, timestamp_format: str = "yyyy-MM-dd HH:mm:ss"):
     # Values are written as they are: outer spaces kept, NULL as an empty field and an empty
     # string as two quotes, so a reader can tell them apart.
     return (
@@ -19,17 +19,25 @@ def _csv_writer(df: DataFrame, sep: str, header: bool):
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", "")
         .option("emptyValue", '""')
-        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
+        .option("timestampFormat", timestamp_format)
     )
 
 
-def write_single_csv(df: DataFrame, target: str, sep: str = ",", header: bool = True, files: int = 1) -> None:
+def write_single_csv(
+    df: DataFrame,
+    target: str,
+    sep: str = ",",
+    header: bool = True,
+    files: int = 1,
+    timestamp_format: str = "yyyy-MM-dd HH:mm:ss",
+) -> None:
     """Replace folder ``target`` with ``files`` CSV files (one by default) holding ``df``.
 
     ``repartition`` (not ``coalesce``) keeps the upstream plan parallel; only the final write
-    runs in ``files`` tasks.
+    runs in ``files`` tasks. Timestamps are written with ``timestamp_format`` (whole seconds by
+    default; ``yyyy-MM-dd HH:mm:ss.SSSSSS`` keeps microseconds).
     """
-    _csv_writer(df.repartition(files), sep, header).mode("overwrite").csv(target)
+    _csv_writer(df.repartition(files), sep, header, timestamp_format).mode("overwrite").csv(target)
 
 
 def write_csv_by_key(
