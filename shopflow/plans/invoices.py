@@ -98,10 +98,17 @@ def enrich(invoices: DataFrame, as_of: dt.datetime | str | None = None, countrie
 
 
 def invoice_enrichment(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str = "2012-01-01 00:00:00") -> DataFrame:
-    """Enriched invoice lines sold to Italy or France without a tiered discount."""
+    """Enriched invoice lines sold to Italy or France without a tiered discount (stacked table)."""
     return enrich(read_table(spark, tables_dir, "invoices"), as_of)
 
 
+def invoice_enrichment_from_files(
+    spark: SparkSession, files: str | Iterable[str], as_of: dt.datetime | str = "2012-01-01 00:00:00"
+) -> DataFrame:
+    """Enriched invoice lines read from daily CSV files (a folder or a list of files), all text."""
+    return enrich(read_invoice_files(spark, files), as_of)
+
+
 def calendar(invoices: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Add calendar columns derived from the invoice date; all NULL when the date does not parse."""
     today = F.current_date() if as_of is None else F.lit(as_of).cast("date")
@@ -124,6 +131,12 @@ def invoice_calendar(spark: SparkSession, tables_dir: str, as_of: dt.date | str
     return calendar(read_table(spark, tables_dir, "invoices"), as_of)
 
 
+def invoice_calendar_from_files(spark: SparkSession, files: str | Iterable[str], as_of: dt.date | str = "2012-01-01") -> DataFrame:
+    """Daily invoice CSV files (a folder or a list of files) stacked under one text schema, with
+    calendar columns of their invoice date."""
+    return calendar(read_invoice_files(spark, files), as_of)
+
+
 def with_invoice_date(invoices: DataFrame) -> DataFrame:
     return invoices.withColumn("invoice_date", F.to_date(parse_invoice_timestamp("invoicedate")))
 

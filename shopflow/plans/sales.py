@@ -104,12 +104,10 @@ def sales_report(spark: SparkSession, tables_dir: str, table_name: str = REPORT_
     return spark.table(table_name)
 
 
-def report_catalog_read(spark: SparkSession, tables_dir: str, table_name: str = REPORT_TABLE) -> DataFrame:
-    """Read the saved sales report back from the catalog by name, saving it first if absent."""
+def report_catalog_read(spark: SparkSession, table_name: str = REPORT_TABLE) -> DataFrame:
+    """Read the saved sales report back from the catalog by name; a missing table raises."""
     from shopflow.sources.files import read_catalog_table
 
-    if not spark.catalog.tableExists(table_name):
-        sales_report(spark, tables_dir, table_name)
     return read_catalog_table(spark, table_name)
 
 

@@ -124,3 +124,20 @@ def test_manifest_skips_hidden_marker_and_empty_files(spark, tmp_path):
 def test_catalog_read_of_missing_table_fails_clearly(spark):
     with pytest.raises(ValueError, match="does not exist"):
         read_catalog_table(spark, "no_such_report_table")
+
+
+def test_daily_invoice_files_read_as_one_table(spark, tmp_path):
+    from shopflow.plans.invoices import invoice_calendar_from_files, invoice_enrichment_from_files, read_invoice_files
+
+    header = ",invoiceno,stockcode,description,quantity,unitprice,invoicedate,country\n"
+    (tmp_path / "2011-02-28.csv").write_text(header + '7,1,22633,"a, b",2,5,2011-02-28 10:00:00,France\n'
+                                             + ",2,85123A,,1,20.5,2/28/2011 9:05,Italy\n")
+    (tmp_path / "2011-03-01.csv").write_text(header + '8,C3,1.9,"",-1,1.5,bad date, France\n')
+    table = read_invoice_files(spark, str(tmp_path))
+    assert table.count() == 3 and table.columns[0] == "source_file"
+    listed = read_invoice_files(spark, [str(tmp_path / "2011-02-28.csv")] * 2)
+    assert listed.count() == 2
+    enriched = invoice_enrichment_from_files(spark, str(tmp_path)).collect()
+    assert [(r.invoiceno, r.source_file, r.stockcode_num) for r in enriched] == [("1", "2011-02-28.csv", 22633)]
+    cal = {r.invoiceno: r for r in invoice_calendar_from_files(spark, str(tmp_path)).collect()}
+    assert str(cal["2"].add_month) == "2011-04-30" and cal["C3"].invoice_date is None and cal["C3"].description == ""
