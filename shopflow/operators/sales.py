@@ -113,7 +113,7 @@ def revenue_by(df: DataFrame, keys: list[str], places: int = 2, out: str = "tota
 
 
 def running_total_newest_first(
-    df: DataFrame, partition: str, order: str, value: Column, out: str, day_unit: str = "day"
+    df: DataFrame, partition: str, order: str, value: Column, out: str, day_unit: str = "hour"
 ) -> DataFrame:
     """Add ``out``: the sum of ``value`` over rows of the same ``partition`` whose ``order`` is later
     than or equal to the row's own (a RANGE frame, so ties share one total). Rows with a NULL

@@ -138,10 +138,12 @@ RUNNING_STATE_SALES_SCHEMA = (
 
 def export_running_state_sales(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Write the running state sales as one CSV file with a header into ``target`` (replaced), and
-    return the rows read back from it, so the plan is computed once."""
-    target = target or work_dir(spark, "running_state_sales")
-    write_single_csv(running_state_sales(spark, tables_dir), target, timestamp_format="yyyy-MM-dd HH:mm:ss.SSSSSS")
-    return read_csv_declared(spark, target, RUNNING_STATE_SALES_SCHEMA, sep=",", keep_text=True)
+    return the rows as a DataFrame. Reading the single file back would take one task, so the
+    returned plan recomputes the rows in parallel instead; ``RUNNING_STATE_SALES_SCHEMA`` reads the
+    file back exactly when needed."""
+    rows = running_state_sales(spark, tables_dir)
+    write_single_csv(rows, target or work_dir(spark, "running_state_sales"), timestamp_format="yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return rows
 
 
 def report_single_csv_export(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

@@ -141,3 +141,13 @@ def test_daily_invoice_files_read_as_one_table(spark, tmp_path):
     assert [(r.invoiceno, r.source_file, r.stockcode_num) for r in enriched] == [("1", "2011-02-28.csv", 22633)]
     cal = {r.invoiceno: r for r in invoice_calendar_from_files(spark, str(tmp_path)).collect()}
     assert str(cal["2"].add_month) == "2011-04-30" and cal["C3"].invoice_date is None and cal["C3"].description == ""
+
+
+def test_running_sales_export_reads_back_exactly(spark, tmp_path):
+    from shopflow.plans.sales import RUNNING_STATE_SALES_SCHEMA, export_running_state_sales
+    from tests.oracle import data_dir
+
+    rows = export_running_state_sales(spark, data_dir("odd"), str(tmp_path / "running"))
+    assert len(data_files(tmp_path / "running")) == 1
+    back = read_csv_declared(spark, str(tmp_path / "running"), RUNNING_STATE_SALES_SCHEMA, sep=",", keep_text=True)
+    assert sorted(back.collect(), key=repr) == sorted(rows.collect(), key=repr)
