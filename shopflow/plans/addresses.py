@@ -103,3 +103,20 @@ SELECT id_bano, num_voie, nom_voie, code_postal, nom_commune, code_source_bano,
        substr(code_postal, 1, 2) AS code_depart, {_SOURCE_LABEL_SQL} AS source
 FROM addresses WHERE code_postal IS NOT NULL
 """
+
+
+def department_commune_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses and distinct street names per department and commune, to size per-commune work
+    inside the per-department export (two plain aggregations: per street, then per commune)."""
+    addr = with_department(read_table(spark, tables_dir, "addresses"))
+    per_street = addr.groupBy("code_depart", "nom_commune", "nom_voie").agg(F.count(F.lit(1)).alias("_n"))
+    return per_street.groupBy("code_depart", "nom_commune").agg(
+        F.sum("_n").alias("addresses"), F.count("nom_voie").alias("streets")
+    )
+
+
+DEPARTMENT_COMMUNE_COUNTS_SQL = """
+SELECT substr(code_postal, 1, 2) AS code_depart, nom_commune, COUNT(*) AS addresses,
+       COUNT(DISTINCT nom_voie) AS streets
+FROM addresses GROUP BY 1, 2
+"""

@@ -285,3 +285,28 @@ SELECT source_file, _c0, invoiceno, stockcode, description, quantity, unitprice,
        strftime(d, '%d-%m-%Y') AS date_format
 FROM (SELECT *, {_INVOICE_TS} AS ts, CAST({_INVOICE_TS} AS DATE) AS d FROM invoices) t
 """
+
+
+def invoice_customer_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer number and country: invoices, cancelled invoices, lines and net income after
+    the flat discount, to rank the shop's customers. Lines are first combined per invoice, so
+    the final grouping counts invoices without a distinct aggregate."""
+    inv = read_table(spark, tables_dir, "invoices")
+    amount = invoice_amount()
+    per_invoice = inv.groupBy(F.col("_c0").alias("customer"), "country", "invoiceno").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum(amount - flat_discount(amount)).alias("_net")
+    )
+    return per_invoice.groupBy("customer", "country").agg(
+        F.count("invoiceno").alias("invoices"),
+        F.count(F.when(F.col("invoiceno").startswith("C"), F.lit(1))).alias("cancellations"),
+        F.sum("_lines").alias("lines"),
+        F.sum("_net").cast("decimal(38,2)").alias("net_income"),
+    )
+
+
+INVOICE_CUSTOMER_SPEND_SQL = f"""
+SELECT _c0 AS customer, country, COUNT(DISTINCT invoiceno) AS invoices,
+       COUNT(DISTINCT invoiceno) FILTER (WHERE starts_with(invoiceno, 'C')) AS cancellations,
+       COUNT(*) AS lines, CAST(SUM(a - CASE WHEN a > 15 THEN 3 ELSE 0 END) AS DECIMAL(38,2)) AS net_income
+FROM (SELECT *, {_AMOUNT} AS a FROM invoices) t GROUP BY 1, 2
+"""

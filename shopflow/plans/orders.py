@@ -240,3 +240,34 @@ SELECT row_key, 'orders' AS family, qualifier, value FROM (
 INPUT_EMPTINESS_CHECK_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, (SELECT COUNT(*) FROM {name}) = 0 AS is_empty" for name in RAW_TABLES
 )
+
+
+def customer_order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: order rows, distinct orders, first and last order date and the total of the
+    parsed order prices. The guest account holds a large share of orders; partial aggregation
+    combines its rows map-side, so no task receives all of them."""
+    from shopflow.functions.numbers import parse_decimal_text
+
+    orders = _orders(spark, tables_dir)
+    per_order = orders.groupBy("customerid", "orderid").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.min("orderdate").alias("_first"),
+        F.max("orderdate").alias("_last"),
+        F.sum(parse_decimal_text("totalprice")).alias("_total"),
+    )
+    return per_order.groupBy("customerid").agg(
+        F.sum("_rows").alias("order_rows"),
+        F.count(F.lit(1)).alias("orders"),
+        F.min("_first").alias("first_order"),
+        F.max("_last").alias("last_order"),
+        F.sum("_total").cast("decimal(38,2)").alias("total_price"),
+    )
+
+
+CUSTOMER_ORDER_HISTORY_SQL = """
+SELECT customerid, COUNT(*) AS order_rows, COUNT(DISTINCT orderid) AS orders,
+       MIN(orderdate) AS first_order, MAX(orderdate) AS last_order,
+       CAST(SUM(CASE WHEN regexp_full_match(trim(totalprice), '-?[0-9]+(\\.[0-9]+)?')
+                     THEN TRY_CAST(trim(totalprice) AS DECIMAL(18,6)) END) AS DECIMAL(38,2)) AS total_price
+FROM shop_orders GROUP BY customerid
+"""

@@ -214,3 +214,37 @@ SELECT ordersid, orderlineid, orderdate, state, productgroupname,
                   RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS sales_by_state
 FROM ({_JOINED_SQL}) s
 """
+
+
+def order_line_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product group: lines, discounted lines (line amount below unit price x units) and the
+    total discount given. Lines are first totalled per product id, so a best-selling product is
+    combined map-side before the join with the product table."""
+    lines = read_table(spark, tables_dir, "order_lines").where(F.col("productid").isNotNull())
+    list_amount = F.col("unitprice") * F.col("numunits").cast("decimal(10,0)")
+    gap = list_amount - F.col("totalprice")
+    per_product = lines.groupBy("productid").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.count(F.when(gap > 0, F.lit(1))).alias("_discounted"),
+        F.sum(F.when(gap > 0, gap)).alias("_discount"),
+    )
+    products = read_table(spark, tables_dir, "products").select("productid", "productgroupname")
+    return (
+        per_product.join(products, "productid", "inner")
+        .groupBy("productgroupname")
+        .agg(
+            F.sum("_lines").cast("bigint").alias("lines"),
+            F.sum("_discounted").cast("bigint").alias("discounted_lines"),
+            F.sum("_discount").cast("decimal(38,2)").alias("discount"),
+        )
+    )
+
+
+ORDER_LINE_DISCOUNTS_SQL = """
+SELECT p.productgroupname, COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE l.unitprice * l.numunits - l.totalprice > 0) AS discounted_lines,
+       CAST(SUM(CASE WHEN l.unitprice * l.numunits - l.totalprice > 0
+                     THEN l.unitprice * l.numunits - l.totalprice END) AS DECIMAL(38,2)) AS discount
+FROM order_lines l JOIN products p ON l.productid = p.productid
+GROUP BY p.productgroupname
+"""

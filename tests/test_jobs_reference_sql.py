@@ -49,6 +49,10 @@ JOBS = {
     "keyed_message_publish": (messages.keyed_order_messages, messages.KEYED_MESSAGE_PUBLISH_SQL),
     "orders_orc_export": (exports.orders_orc_export, exports.ORDERS_ORC_EXPORT_SQL),
     "orders_search_index_load": (exports.orders_search_index_load, exports.ORDERS_SEARCH_INDEX_LOAD_SQL),
+    "invoice_customer_spend": (invoices.invoice_customer_spend, invoices.INVOICE_CUSTOMER_SPEND_SQL),
+    "order_line_discounts": (sales.order_line_discounts, sales.ORDER_LINE_DISCOUNTS_SQL),
+    "department_commune_counts": (addresses.department_commune_counts, addresses.DEPARTMENT_COMMUNE_COUNTS_SQL),
+    "customer_order_history": (orders.customer_order_history, orders.CUSTOMER_ORDER_HISTORY_SQL),
 }
 
 
