@@ -84,7 +84,7 @@ def address_department_export(
     )
 
 
-# Reference SQL (DuckDB dialect) used by tests to check the jobs above.
+# Expected-result SQL (DuckDB dialect) used by tests to check the jobs above.
 _SOURCE_LABEL_SQL = """CASE code_source_bano WHEN 'OSM' THEN 'OpenStreetMap' WHEN 'OD' THEN 'OpenData'
     WHEN 'O+O' THEN 'OpenData OSM' WHEN 'CAD' THEN 'Cadastre' WHEN 'C+O' THEN 'Cadastre OSM' END"""
 

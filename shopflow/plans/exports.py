@@ -53,6 +53,6 @@ def export_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return list_data_files(spark, folder)
 
 
-# Reference SQL (DuckDB dialect): both jobs hand on the order headers unchanged.
+# Expected-result SQL (DuckDB dialect): both jobs hand on the order headers unchanged.
 ORDERS_ORC_EXPORT_SQL = "SELECT * FROM shop_orders"
 ORDERS_SEARCH_INDEX_LOAD_SQL = "SELECT * FROM shop_orders"

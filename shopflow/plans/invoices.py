@@ -209,7 +209,7 @@ def invoice_file_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inv.rollup("source_file").agg(F.count(F.lit(1)).alias("rows"))
 
 
-# Reference SQL (DuckDB dialect) used by tests to check the jobs above.
+# Expected-result SQL (DuckDB dialect) used by tests to check the jobs above.
 _NUM = "CASE WHEN regexp_full_match(trim({c}), '-?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST(trim({c}) AS DECIMAL(18,6)) END"
 _AMOUNT = f"ROUND(({_NUM.format(c='quantity')}) * ({_NUM.format(c='unitprice')}), 2)"
 _INVOICE_TS = (

@@ -137,7 +137,7 @@ def merged_orders(orders: DataFrame, records: DataFrame) -> DataFrame:
     return kept.select(*ORDER_COLUMNS).unionByName(from_messages)
 
 
-# Reference SQL (DuckDB dialect) used by tests to check the jobs above.
+# Expected-result SQL (DuckDB dialect) used by tests to check the jobs above.
 _OBJECTS = (
     "(SELECT *, CAST(value AS JSON) AS j FROM order_messages "
     "WHERE json_valid(value) AND json_type(CAST(value AS JSON)) = 'OBJECT')"

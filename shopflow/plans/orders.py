@@ -168,7 +168,7 @@ def order_cells_unpivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows_to_cells(orders, ORDER_MAPPING, "orderid", order_cell_values(orders))
 
 
-# Reference SQL (DuckDB dialect) used by tests to check the jobs above.
+# Expected-result SQL (DuckDB dialect) used by tests to check the jobs above.
 _BUCKET = "timezone('UTC', time_bucket(INTERVAL {n}, orderdate, TIMESTAMPTZ '1970-01-01 00:00:00+00'))"
 
 ORDER_SECOND_BUCKETS_SQL = f"""

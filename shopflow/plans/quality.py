@@ -48,7 +48,7 @@ def customer_valid_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) used by tests to check the jobs above.
+# Expected-result SQL (DuckDB dialect) used by tests to check the jobs above.
 _VALID_PHONE_SQL = (
     "COALESCE(regexp_full_match(regexp_replace(phone_number, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), "
     "'0[0-9]{9}'), false)"

@@ -162,7 +162,7 @@ def report_single_csv_export(spark: SparkSession, tables_dir: str, target: str |
     )
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their names), used by tests to
+# Expected-result SQL (DuckDB dialect, tables registered as views under their names), used by tests to
 # check the jobs above. Timestamps are compared in UTC; decimals are computed exactly.
 _JOINED_SQL = """
     SELECT o.orderid AS ordersid, o.city, o.state, o.orderdate, l.orderlineid, l.numunits, l.totalprice,

@@ -78,8 +78,8 @@ def word_count_text_export(
     return spark.read.option("lineSep", "\n").text(target).select(F.col("value").alias("line"))
 
 
-# Reference SQL (DuckDB dialect) used by tests to check the jobs above. DuckDB upper-cases 'ß'
-# to 'ẞ' where Spark (full Unicode case mapping) gives 'SS', so the reference maps it first.
+# Expected-result SQL (DuckDB dialect) used by tests to check the jobs above. DuckDB upper-cases 'ß'
+# to 'ẞ' where Spark (full Unicode case mapping) gives 'SS', so the SQL maps it first.
 _TOKENS_SQL = """
 SELECT line_id, CAST(generate_subscripts(t, 1) AS INTEGER) AS position, unnest(t) AS word
 FROM (SELECT line_id,

@@ -1,4 +1,4 @@
-"""Each batch job equals its reference SQL (run by DuckDB) on the small and the dirty tables."""
+"""Each batch job equals its expected-result SQL (run by DuckDB) on the small and the dirty tables."""
 
 import pytest
 
@@ -58,14 +58,14 @@ JOBS = {
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, name, scale):
+def test_job_matches_expected_sql(spark, name, scale):
     folder = data_dir(scale)
     job, sql = JOBS[name]
     problem = diff(rows_of_spark(job(spark, folder)), rows_of_sql(folder, sql))
     assert not problem, f"{name} on {scale}: {problem}"
 
 
-def test_merge_matches_reference_sql_and_is_idempotent(spark, tmp_path):
+def test_merge_matches_expected_sql_and_is_idempotent(spark, tmp_path):
     from shopflow.sources.tables import read_table
     from shopflow.sinks.tables import replace_table
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shopflow.plans import addresses, invoices, messages, orders, quality, sales, text
 from tests.oracle import data_dir
-from tests.test_jobs_reference_sql import JOBS
+from tests.test_jobs_expected_sql import JOBS
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
