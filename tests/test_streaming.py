@@ -97,3 +97,33 @@ def test_invoice_files_picked_up_once(spark, tmp_path):
         ("2010-12-01.csv", "12", "1", "A", "x, y", "1", "2.5", "2010-12-01 10:00:00", " France"),
         ("2010-12-02.csv", None, "2", "B", "", "3", "1", "2010-12-01 10:00:00", None),
     ]
+
+
+def test_window_counts_take_late_records(spark, tmp_path):
+    landing, log, ck = (str(tmp_path / n) for n in ("landing", "log", "ck"))
+    for rows in (FIRST, REST):
+        land(spark, landing, rows)
+        order_stream.window_counts(read_record_files_stream(spark, landing, 1), log, ck).awaitTermination()
+    got = sorted((r.topic, str(r.window_start), r.records) for r in order_stream.read_window_counts(spark, log).collect())
+    assert got == [("orders", "2010-01-01 12:00:00", 2), ("orders", "2010-01-01 12:00:05", 2),
+                   ("orders", "2010-01-01 13:00:00", 1), ("orders", "2010-01-01 14:00:00", 1),
+                   ("orders_retry", "2010-01-01 11:00:00", 1)]
+
+
+def test_stack_aligns_types_and_keeps_repeats(spark):
+    from shopflow.operators.frames import stack
+
+    a = spark.createDataFrame([(1, "x"), (1, "x")], "q int, c string")
+    b = spark.createDataFrame([("1.5", "y")], "q string, c string")
+    assert sorted(tuple(r) for r in stack([a, b]).collect()) == [("1", "x"), ("1", "x"), ("1.5", "y")]
+
+
+def test_mapped_store_writer_checks_columns(spark):
+    import pytest
+
+    from shopflow.operators.wide_columns import ORDER_MAPPING
+    from shopflow.sinks.stores import write_mapped_store
+
+    rows = spark.createDataFrame([("1", "MA")], "order_id string, state string")
+    with pytest.raises(ValueError, match="missing"):
+        write_mapped_store(rows, ORDER_MAPPING.catalog_json("orders"))
