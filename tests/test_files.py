@@ -10,7 +10,8 @@ from shopflow.plans.addresses import ADDRESS_SCHEMA, with_department
 from shopflow.sinks.files import write_csv_by_key, write_orc, write_single_csv, write_text_lines
 from shopflow.sources.files import list_data_files, read_catalog_table, read_csv_declared, read_csv_text, read_text_lines
 
-# Text values that CSV handling often damages: outer spaces, empty vs NULL, separators, quotes, newlines.
+# Made-up text values for the test that CSV handling often damages: outer spaces, empty vs NULL,
+# separators, quotes and newlines.
 ODD_TEXT = [" lead", "trail ", "", None, "a,b", 'say "hi"', "two\nlines", "semi;colon", "ß é 😀", "\\back"]
 
 

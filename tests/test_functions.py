@@ -23,6 +23,7 @@ def invoice_rows(spark, rows):
 
 
 def test_discount_tiers(spark):
+    # Made-up invoice amounts for the test, at and around the discount thresholds.
     amounts = ["-5.00", "14.99", "15.00", "15.01", "20.00", "20.01", "n/a"]
     df = discounts(invoice_rows(spark, [("1", a, "2010-12-06 10:00:00", "France") for a in amounts]))
     got = [(r.total_amount, r.reduction, r.reduction_juin, r.net_income) for r in df.orderBy("invoiceno").collect()]

@@ -22,6 +22,8 @@ def records(spark, rows):
 
 
 T0 = dt.datetime(2010, 1, 1, 12, 0, 0)
+# Made-up topic records for the test, including a deliberately cut-off value, a placeholder
+# message, a redelivery and a late copy with an earlier time.
 FIRST = [
     ("orders", 0, 0, T0, None, order_value("1")),
     ("orders", 0, 1, T0 + dt.timedelta(seconds=3), "1", order_value("2", "CA", 5)),
