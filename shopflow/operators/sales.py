@@ -113,44 +113,52 @@ def revenue_by(df: DataFrame, keys: list[str], places: int = 2, out: str = "tota
 
 
 def running_total_newest_first(
-    df: DataFrame, partition: str, order: str, value: Column, out: str, day_unit: str = "hour"
+    df: DataFrame,
+    partition: str,
+    order: str,
+    value: Column,
+    out: str,
+    day_unit: str = "hour",
+    bucket_totals: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: the sum of ``value`` over rows of the same ``partition`` whose ``order`` is later
     than or equal to the row's own (a RANGE frame, so ties share one total). Rows with a NULL
     ``order`` come after all others and so get the partition's grand total.
 
     A plain window would sort a whole partition in one task, and one state may hold a third of
-    all rows. Instead the frame is split in two: a window within (partition, day), which spreads a
-    hot partition over its days, plus the total of all later days, taken from a small table with
-    one row per (partition, day). Both parts key on one non-NULL struct of (partition, day)
-    (struct equality treats NULL fields as equal), so the day table is derived from the same
-    shuffle as the window and the join back needs no new exchange of the large side.
+    all rows. Instead the frame is split in two: a window within (partition, time bucket of
+    ``day_unit``), which spreads a hot partition over its buckets, plus the total of all later
+    buckets, taken from a small table with one row per (partition, bucket); that table is
+    bounded by the calendar, not by the row count. Both parts key on one non-NULL struct of
+    (partition, bucket) (struct equality treats NULL fields as equal), so the join back needs no
+    new exchange of the large side.
+
+    ``bucket_totals`` may supply that table precomputed (columns ``partition``, ``_bucket`` =
+    ``date_trunc(day_unit, order)`` and ``_bucket_total``), e.g. from a cheaper pre-aggregated
+    plan; by default it is derived from ``df``.
     """
+    bucket = F.date_trunc(day_unit, F.col(order))
     rows = (
         df.withColumn("_amount", value)
-        .withColumn("_day", F.date_trunc(day_unit, F.col(order)))
-        .withColumn("_k", F.struct(F.col(partition).alias("p"), F.col("_day").alias("d")))
+        .withColumn("_k", F.struct(F.col(partition).alias("p"), bucket.alias("d")))
     )
     newest_first = Window.partitionBy("_k").orderBy(F.col(order).desc_nulls_last())
-    rows = (
-        rows.withColumn("_within", F.sum("_amount").over(newest_first))
-        .withColumn("_rank", F.row_number().over(newest_first))
-        .withColumn("_day_total", F.sum("_amount").over(Window.partitionBy("_k")))
-    )
-
-    # Totals of strictly later days. The NULL day (undated rows) sorts after every date, so it
-    # gets all dated days while no dated day gets it.
+    rows = rows.withColumn("_within", F.sum("_amount").over(newest_first))
+
+    if bucket_totals is None:
+        totals = rows.groupBy("_k").agg(F.sum("_amount").alias("_bucket_total"))
+    else:
+        totals = bucket_totals.select(
+            F.struct(F.col(partition).alias("p"), F.col("_bucket").alias("d")).alias("_k"), "_bucket_total"
+        )
+    # Totals of strictly later buckets. The NULL bucket (undated rows) sorts after every date, so
+    # it gets all dated buckets while no dated bucket gets it.
     later = Window.partitionBy("_k.p").orderBy(F.col("_k.d").desc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    days = (
-        rows.where(F.col("_rank") == 1)
-        .select("_k", "_day_total")
-        .withColumn("_later", F.sum("_day_total").over(later))
-        .select("_k", "_later")
-    )
-    joined = rows.join(days, "_k", "inner")
+    buckets = totals.withColumn("_later", F.sum("_bucket_total").over(later)).select("_k", "_later")
+    joined = rows.join(buckets, "_k", "inner")
     total = F.when(F.col("_within").isNull() & F.col("_later").isNull(), F.lit(None)).otherwise(
         F.coalesce(F.col("_within"), F.lit(0)) + F.coalesce(F.col("_later"), F.lit(0))
     )
-    return joined.withColumn(out, total).drop("_amount", "_day", "_k", "_within", "_rank", "_day_total", "_later")
+    return joined.withColumn(out, total).drop("_amount", "_k", "_within", "_later")
