@@ -14,6 +14,7 @@ from shopflow.operators.sales import (
 )
 from shopflow.session import work_dir
 from shopflow.sinks.files import write_single_csv
+from shopflow.sinks.tables import replace_table
 from shopflow.sources.files import read_csv_declared
 from shopflow.sources.tables import read_table
 
@@ -95,12 +96,13 @@ def state_day_bucket_revenue(spark: SparkSession, tables_dir: str, bucket: str =
 
 def sales_report(spark: SparkSession, tables_dir: str, table_name: str = REPORT_TABLE, save: bool = True) -> DataFrame:
     """Whole-unit revenue per state and city, computed in SQL over the joined-lines view and saved
-    as catalog table ``table_name`` (replacing any previous one). Returns the saved table."""
+    as catalog table ``table_name``, replacing any previous one in one metadata step (see
+    ``shopflow.sinks.tables.replace_table``). Returns the saved table."""
     sales_star_view(spark, tables_dir).createOrReplaceTempView(SALES_VIEW)
     report = spark.sql(SALES_REPORT_SPARK_SQL)
     if not save:
         return report
-    report.write.mode("overwrite").saveAsTable(table_name)
+    replace_table(spark, report, table_name)
     return spark.table(table_name)
 
 

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators.wide_columns import ORDER_MAPPING, ColumnMapping, cells_to_rows, rows_to_cells
+from shopflow.operators.wide_columns import CELL_COLUMNS, ORDER_MAPPING, ColumnMapping, cells_to_rows, rows_to_cells
 from shopflow.plans.orders import order_cell_values
+from shopflow.sinks.tables import create_table_if_missing
 
 MAPPED_VIEW = "orders_mapped"
 
@@ -17,13 +18,14 @@ def mapped_orders(spark: SparkSession, store: str, mapping: ColumnMapping = ORDE
     return cells_to_rows(spark.table(store), mapping)
 
 
+CELL_DDL = "row_key STRING, family STRING, qualifier STRING, value STRING, version TIMESTAMP"
+
+
 def _append_cells(cells: DataFrame, table: str, regions: int) -> None:
-    if cells.sparkSession.catalog.tableExists(table):
-        cells.write.mode("append").saveAsTable(table)
-    else:
-        # A new table is created with ``regions`` hash buckets on the row key, so later reads by
-        # row key are co-located.
-        cells.write.bucketBy(regions, "row_key").mode("append").saveAsTable(table)
+    # A new table is created with ``regions`` hash buckets on the row key, so later reads by row
+    # key are co-located; cells are then appended by position in the table's column order.
+    create_table_if_missing(cells.sparkSession, table, CELL_DDL, "row_key", regions)
+    cells.select(*CELL_COLUMNS).write.insertInto(table)
 
 
 def copy_orders(

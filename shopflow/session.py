@@ -63,3 +63,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def tables_root(spark: SparkSession) -> str:
+    """Folder for the data of catalog tables the jobs create: beside the managed tables of the
+    session's warehouse. Each table keeps versioned sub-folders there (see
+    ``shopflow.sinks.tables``), so a table name can be reused by a new session whose catalog
+    does not remember an earlier one."""
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/shopflow_tables"

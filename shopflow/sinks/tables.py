@@ -7,13 +7,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def replace_table(spark: SparkSession, df: DataFrame, name: str, root: str) -> str:
+def replace_table(spark: SparkSession, df: DataFrame, name: str, root: str | None = None) -> str:
     """Write ``df`` as a new version folder under ``root`` and point catalog table ``name`` at it.
 
     Readers see either the old or the new version, never a half-written table: the data is
     complete on storage before the table's location changes. ``df`` may read from ``name``
-    itself. Old version folders stay for readers still using them. Returns the new folder.
+    itself. Old version folders stay for readers still using them. ``root`` defaults to
+    ``shopflow.session.tables_root``. Returns the new folder.
     """
+    if root is None:
+        from shopflow.session import tables_root
+
+        root = tables_root(spark)
     path = f"{root.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
     df.write.parquet(path)
     if spark.catalog.tableExists(name):
@@ -22,3 +27,20 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, root: str) -> s
     else:
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
     return path
+
+
+def create_table_if_missing(
+    spark: SparkSession, name: str, ddl_columns: str, bucket_column: str | None = None, buckets: int | None = None,
+    root: str | None = None,
+) -> None:
+    """Create Parquet catalog table ``name`` at a fresh folder under ``root`` unless it exists,
+    optionally hash-bucketed into ``buckets`` on ``bucket_column``."""
+    if spark.catalog.tableExists(name):
+        return
+    if root is None:
+        from shopflow.session import tables_root
+
+        root = tables_root(spark)
+    path = f"{root.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
+    clustered = f" CLUSTERED BY ({bucket_column}) INTO {buckets} BUCKETS" if bucket_column and buckets else ""
+    spark.sql(f"CREATE TABLE {name} ({ddl_columns}) USING parquet{clustered} LOCATION '{path}'")
