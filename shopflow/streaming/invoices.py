@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.plans.invoices import INVOICE_COLUMNS, INVOICE_FILE_COLUMNS
-from shopflow.sources.files import EMPTY_MARKER, restore_empty_strings
+from shopflow.sources.files import EMPTY_MARKER, decoded_path, restore_empty_strings
 
 # Daily files are read as text with their header, by position.
 INVOICE_FILE_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in INVOICE_FILE_COLUMNS])
@@ -31,7 +31,7 @@ def read_invoice_files_stream(spark: SparkSession, folder: str, files_per_batch:
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     rows = restore_empty_strings(reader.csv(folder))
-    return rows.withColumn("source_file", F.col("_metadata.file_name")).select(*INVOICE_COLUMNS)
+    return rows.withColumn("source_file", decoded_path(F.col("_metadata.file_name"))).select(*INVOICE_COLUMNS)
 
 
 def append_invoice_files(

@@ -105,6 +105,18 @@ def test_text_lines_reader_keeps_lines_exactly(spark, tmp_path):
                    ("box/a.txt", 4, "\tx  "), ("box/a.txt", 5, "last")]
 
 
+def test_text_and_file_names_with_spaces_and_plus(spark, tmp_path):
+    os.makedirs(tmp_path / "my notes" / "a b")
+    (tmp_path / "my notes" / "a b" / "x y+z.txt").write_text("one\n")
+    got = [tuple(r) for r in read_text_lines(spark, str(tmp_path / "my notes")).collect()]
+    assert got == [("a b/x y+z.txt", 1, "one")]
+    from shopflow.plans.invoices import read_invoice_files
+
+    header = ",invoiceno,stockcode,description,quantity,unitprice,invoicedate,country\n"
+    (tmp_path / "day 1+.csv").write_text(header + "1,2,3,4,5,6,7,8\n")
+    assert read_invoice_files(spark, [str(tmp_path / "day 1+.csv")]).first().source_file == "day 1+.csv"
+
+
 def test_word_lines_written_as_text(spark, tmp_path):
     lines = spark.createDataFrame([("(a,1)",), ("(b,c),2)",)], "value string")
     write_text_lines(lines, str(tmp_path / "t"), files=1)
