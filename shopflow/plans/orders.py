@@ -106,10 +106,10 @@ def orphan_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each header's claimed line count and units against its distinct order lines."""
     lines = read_table(spark, tables_dir, "order_lines").select("orderid", "orderlineid", "numunits")
-    # Both aggregations group by orderid first, so one shuffle on orderid serves them.
+    # Copies of a line are combined map-side before any shuffle (a line loaded many times never
+    # lands whole in one task); the second aggregation then moves one row per distinct line.
     distinct_lines = (
         lines.where(F.col("orderid").isNotNull())
-        .repartition("orderid")
         .groupBy("orderid", "orderlineid")
         .agg(F.first("numunits", ignorenulls=True).alias("numunits"))
     )
