@@ -28,6 +28,7 @@ def write_mapped_store(
         raise ValueError(f"mapped columns missing from the rows: {missing}")
     writer = (
         rows.write.format(sink_format)
+        .mode("append")
         .option("catalog", catalog_json)
         .option("newTable", str(new_table_regions))
     )

@@ -29,6 +29,7 @@ def publish(
     writer = (
         messages.select("key", "value")
         .write.format(sink_format)
+        .mode("append")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("topic", topic)
     )
