@@ -64,9 +64,11 @@ def sales_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Dat
     headers = orders.select(F.col("orderid").alias("ordersid"), "city", "state", "orderdate")
     line_cols = lines.select("orderlineid", "orderid", "productid", "numunits", "totalprice")
     prods = products.select(F.col("productid").alias("product_id"), "productgroupname")
+    # The product join comes first: the product table is the one usually broadcast, so lines of
+    # unknown products drop out before the shuffle join with the order headers.
     return (
-        line_cols.join(headers, line_cols["orderid"] == headers["ordersid"], "inner")
-        .join(prods, F.col("productid") == F.col("product_id"), "inner")
+        line_cols.join(prods, F.col("productid") == F.col("product_id"), "inner")
+        .join(headers, F.col("orderid") == headers["ordersid"], "inner")
         .select(*SALES_COLUMNS)
     )
 
