@@ -36,3 +36,15 @@ def source_label(code: Column | str) -> Column:
     for key, label in SOURCE_LABELS.items():
         expr = F.when(col == key, F.lit(label)) if expr is None else expr.when(col == key, F.lit(label))
     return expr
+
+
+def is_five_digits(c: Column | str) -> Column:
+    """The decimal text of an id is exactly five digits."""
+    col = F.col(c) if isinstance(c, str) else c
+    return col.cast("string").rlike(r"^[0-9]{5}\z")
+
+
+def has_five_digit_run(c: Column | str) -> Column:
+    """The decimal text of an id contains five consecutive digits anywhere."""
+    col = F.col(c) if isinstance(c, str) else c
+    return col.cast("string").rlike(r"[0-9]{5}")

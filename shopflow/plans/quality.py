@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.functions.retail import has_five_digit_run, is_five_digits
 from shopflow.functions.text import leading_chars, register_valid_phone, valid_phone
 from shopflow.sources.tables import read_table
 
@@ -13,7 +14,6 @@ def product_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product group labels and two checks of the product id's decimal text: exactly five digits,
     and containing a run of five digits."""
     products = read_table(spark, tables_dir, "products")
-    id_text = F.col("productid").cast("string")
     return products.select(
         "productid",
         "productgroupcode",
@@ -22,8 +22,8 @@ def product_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.length("productgroupname").alias("product_ln"),
         F.concat_ws("|", "productgroupcode", "productgroupname").alias("product_code_name"),
         F.lower("productgroupcode").alias("code_minis"),
-        id_text.rlike(r"^[0-9]{5}\z").alias("is_five_digits"),
-        id_text.rlike(r"[0-9]{5}").alias("has_five_digit_run"),
+        is_five_digits("productid").alias("is_five_digits"),
+        has_five_digit_run("productid").alias("has_five_digit_run"),
     )
 
 

@@ -164,3 +164,11 @@ def test_order_message_round_trip(spark):
     back = msgs.select(parse_order_message("value").alias("m")).select(*typed_order_fields("m")).collect()
     assert back[0].city == 'Saint-"Bé"' and back[0].zipcode == "" and back[0].totalprice == 15
     assert back[1].orderid == 1000001 and back[1].totalprice is None and back[1].numunit is None
+
+
+def test_five_digit_id_checks(spark):
+    from shopflow.functions.retail import has_five_digit_run, is_five_digits
+
+    ids = spark.createDataFrame([(1234,), (12345,), (123456,), (-12345,), (None,)], "productid bigint")
+    got = [(r.a, r.b) for r in ids.select(is_five_digits("productid").alias("a"), has_five_digit_run("productid").alias("b")).collect()]
+    assert got == [(False, False), (True, True), (False, True), (False, True), (None, None)]
