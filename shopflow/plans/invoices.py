@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.dates import add_months_keep_month_end, epoch_seconds_utc, parse_invoice_timestamp
@@ -310,3 +310,38 @@ SELECT _c0 AS customer, country, COUNT(DISTINCT invoiceno) AS invoices,
        COUNT(*) AS lines, CAST(SUM(a - CASE WHEN a > 15 THEN 3 ELSE 0 END) AS DECIMAL(38,2)) AS net_income
 FROM (SELECT *, {_AMOUNT} AS a FROM invoices) t GROUP BY 1, 2
 """
+
+
+def invoice_country_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net income after the flat discount per country and calendar month of invoice date, with
+    the previous recorded month's net income and the change from it.
+
+    Lines are totalled per (country, month) first; the month-to-month window then runs over at
+    most one row per month and country, however many lines a country has.
+    """
+    inv = with_invoice_date(read_table(spark, tables_dir, "invoices")).where(F.col("invoice_date").isNotNull())
+    amount = invoice_amount()
+    monthly = inv.groupBy("country", F.trunc("invoice_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(amount - flat_discount(amount)).cast("decimal(38,2)").alias("net_income")
+    )
+    by_month = Window.partitionBy("country").orderBy("month")
+    previous = F.lag("net_income").over(by_month)
+    return monthly.select(
+        "country",
+        "month",
+        "lines",
+        "net_income",
+        previous.alias("previous_net_income"),
+        (F.col("net_income") - previous).cast("decimal(38,2)").alias("change"),
+    )
+
+
+INVOICE_COUNTRY_MONTHLY_TREND_SQL = f"""
+SELECT country, month, lines, net_income,
+       lag(net_income) OVER (PARTITION BY country ORDER BY month) AS previous_net_income,
+       CAST(net_income - lag(net_income) OVER (PARTITION BY country ORDER BY month) AS DECIMAL(38,2)) AS change
+FROM (SELECT country, CAST(date_trunc('month', d) AS DATE) AS month, COUNT(*) AS lines,
+             CAST(SUM(a - CASE WHEN a > 15 THEN 3 ELSE 0 END) AS DECIMAL(38,2)) AS net_income
+      FROM (SELECT country, CAST({_INVOICE_TS} AS DATE) AS d, {_AMOUNT} AS a FROM invoices) t
+      WHERE d IS NOT NULL GROUP BY 1, 2) m
+"""

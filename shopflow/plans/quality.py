@@ -71,3 +71,23 @@ SELECT customerid, COUNT(*) AS numbers, COUNT(*) FILTER (WHERE {_VALID_PHONE_SQL
        COUNT(*) FILTER (WHERE {_VALID_PHONE_SQL}) > 0 AS any_valid
 FROM phone_numbers GROUP BY customerid
 """
+
+
+def product_stock_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product group and normalised stock flag (Y, N, or NULL for empty, missing or other
+    flags): products, products with a price, and their total list price."""
+    products = read_table(spark, tables_dir, "products")
+    flag = F.upper(F.trim("instockflag"))
+    stock = F.when(flag.isin("Y", "N"), flag)
+    return products.groupBy("productgroupname", stock.alias("in_stock")).agg(
+        F.count(F.lit(1)).alias("products"),
+        F.count("fullprice").alias("priced"),
+        F.sum("fullprice").cast("decimal(38,2)").alias("list_value"),
+    )
+
+
+PRODUCT_STOCK_VALUE_SQL = """
+SELECT productgroupname, CASE WHEN upper(trim(instockflag)) IN ('Y', 'N') THEN upper(trim(instockflag)) END AS in_stock,
+       COUNT(*) AS products, COUNT(fullprice) AS priced, CAST(SUM(fullprice) AS DECIMAL(38,2)) AS list_value
+FROM products GROUP BY 1, 2
+"""

@@ -53,6 +53,8 @@ JOBS = {
     "order_line_discounts": (sales.order_line_discounts, sales.ORDER_LINE_DISCOUNTS_SQL),
     "department_commune_counts": (addresses.department_commune_counts, addresses.DEPARTMENT_COMMUNE_COUNTS_SQL),
     "customer_order_history": (orders.customer_order_history, orders.CUSTOMER_ORDER_HISTORY_SQL),
+    "invoice_country_monthly_trend": (invoices.invoice_country_monthly_trend, invoices.INVOICE_COUNTRY_MONTHLY_TREND_SQL),
+    "product_stock_value": (quality.product_stock_value, quality.PRODUCT_STOCK_VALUE_SQL),
 }
 
 
