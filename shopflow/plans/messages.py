@@ -118,9 +118,19 @@ def keyed_order_messages(spark: SparkSession, tables_dir: str, key_column: str =
 
 def merged_orders(orders: DataFrame, records: DataFrame) -> DataFrame:
     """Order headers upserted with the newest message per order id: headers whose id has a
-    message are replaced by one row built from it, other headers stay as they are."""
-    newest = newest_per_order(records).select(parse_order_message("value").alias("m"))
-    from_messages = newest.select(*typed_order_fields("m")).select(
+    message are replaced by one row built from it, other headers stay as they are.
+
+    Both halves read the same newest-record aggregation (the headers keep only rows whose left
+    join finds no message), so Spark computes its shuffle once and reuses it.
+    """
+    newest = newest_per_order(records).select("orderid", F.struct("timestamp", "topic", "partition", "offset", "value").alias("r"))
+    kept = (
+        orders.join(newest.withColumnRenamed("orderid", "_mid"), F.col("orderid") == F.col("_mid"), "left")
+        .where(F.col("_mid").isNull())
+        .select(*ORDER_COLUMNS)
+    )
+    parsed = newest.select(parse_order_message("r.value").alias("m"))
+    from_messages = parsed.select(*typed_order_fields("m")).select(
         "orderid",
         "customerid",
         "campaignid",
@@ -133,8 +143,7 @@ def merged_orders(orders: DataFrame, records: DataFrame) -> DataFrame:
         "numorderlines",
         F.col("numunit").alias("numunits"),
     )
-    kept = orders.join(from_messages.select("orderid"), "orderid", "left_anti")
-    return kept.select(*ORDER_COLUMNS).unionByName(from_messages)
+    return kept.unionByName(from_messages)
 
 
 # Expected-result SQL (DuckDB dialect) used by tests to check the jobs above.
