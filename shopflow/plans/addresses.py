@@ -120,3 +120,32 @@ SELECT substr(code_postal, 1, 2) AS code_depart, nom_commune, COUNT(*) AS addres
        COUNT(DISTINCT nom_voie) AS streets
 FROM addresses GROUP BY 1, 2
 """
+
+
+def address_coordinate_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per department: addresses, and those whose latitude or longitude is missing, written with a
+    decimal comma, or otherwise not a plain decimal number (after trimming spaces)."""
+    from shopflow.functions.numbers import parse_decimal_text
+
+    addr = with_department(read_table(spark, tables_dir, "addresses"))
+    lat, lon = F.col("latitude"), F.col("longitude")
+    missing = lat.isNull() | lon.isNull()
+    comma = F.coalesce(lat.contains(","), F.lit(False)) | F.coalesce(lon.contains(","), F.lit(False))
+    bad = (lat.isNotNull() & parse_decimal_text(lat).isNull()) | (lon.isNotNull() & parse_decimal_text(lon).isNull())
+    return addr.groupBy("code_depart").agg(
+        F.count(F.lit(1)).alias("addresses"),
+        F.count(F.when(missing, F.lit(1))).alias("missing_coordinates"),
+        F.count(F.when(comma, F.lit(1))).alias("decimal_comma"),
+        F.count(F.when(bad, F.lit(1))).alias("unparsable"),
+    )
+
+
+_PLAIN = "regexp_full_match(trim({c}), '-?[0-9]+(\\.[0-9]+)?')"
+ADDRESS_COORDINATE_CHECK_SQL = f"""
+SELECT substr(code_postal, 1, 2) AS code_depart, COUNT(*) AS addresses,
+       COUNT(*) FILTER (WHERE latitude IS NULL OR longitude IS NULL) AS missing_coordinates,
+       COUNT(*) FILTER (WHERE contains(latitude, ',') OR contains(longitude, ',')) AS decimal_comma,
+       COUNT(*) FILTER (WHERE (latitude IS NOT NULL AND NOT {_PLAIN.format(c='latitude')})
+                           OR (longitude IS NOT NULL AND NOT {_PLAIN.format(c='longitude')})) AS unparsable
+FROM addresses GROUP BY 1
+"""

@@ -55,6 +55,7 @@ JOBS = {
     "customer_order_history": (orders.customer_order_history, orders.CUSTOMER_ORDER_HISTORY_SQL),
     "invoice_country_monthly_trend": (invoices.invoice_country_monthly_trend, invoices.INVOICE_COUNTRY_MONTHLY_TREND_SQL),
     "product_stock_value": (quality.product_stock_value, quality.PRODUCT_STOCK_VALUE_SQL),
+    "address_coordinate_check": (addresses.address_coordinate_check, addresses.ADDRESS_COORDINATE_CHECK_SQL),
 }
 
 
