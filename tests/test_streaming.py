@@ -112,6 +112,18 @@ def test_window_counts_take_late_records(spark, tmp_path):
                    ("orders_retry", "2010-01-01 11:00:00", 1)]
 
 
+def test_window_counts_with_watermark_drop_only_very_late_records(spark, tmp_path):
+    landing, log, ck = (str(tmp_path / n) for n in ("landing", "log", "ck"))
+    for rows in (FIRST, REST):
+        land(spark, landing, rows)
+        order_stream.window_counts(read_record_files_stream(spark, landing, 1), log, ck, watermark="30 minutes").awaitTermination()
+    got = sorted((r.topic, str(r.window_start), r.records) for r in order_stream.read_window_counts(spark, log).collect())
+    # The retry copy is an hour older than the newest record seen, beyond the watermark, so it is
+    # dropped; windows are written once the watermark passes them (the newest one stays open).
+    assert ("orders_retry", "2010-01-01 11:00:00", 1) not in got
+    assert ("orders", "2010-01-01 12:00:00", 2) in got and ("orders", "2010-01-01 12:00:05", 2) in got
+
+
 def test_stack_aligns_types_and_keeps_repeats(spark):
     from shopflow.operators.frames import stack
 
