@@ -90,3 +90,29 @@ def test_message_and_phone_jobs_return_declared_columns(spark):
     folder = data_dir("sf0.001")
     assert messages.order_message_dedup(spark, folder).columns == ["orderid", "topic", "partition", "offset", "timestamp", "value"]
     assert quality.phone_validation(spark, folder).columns == ["contact_id", "customerid", "phone_number", "test_phone"]
+
+
+def executed_plan(df) -> str:
+    df.write.format("noop").mode("overwrite").save()
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
+
+
+def test_running_total_shuffles_the_large_side_once(spark):
+    folder = data_dir("sf0.001")
+    plan = executed_plan(sales.running_state_sales(spark, folder))
+    # The window's exchange on the (state, hour) key is the only exchange above the scan of order
+    # lines in the row branch; the join back to bucket totals reuses its partitioning.
+    row_branch = plan.split("BroadcastExchange HashedRelationBroadcastMode(List(input[0, struct")[0]
+    assert row_branch.count("Exchange hashpartitioning(_k") == 1
+
+
+def test_revenue_reports_aggregate_lines_before_joining_headers(spark):
+    folder = data_dir("sf0.001")
+    plan = plan_text(sales.state_city_revenue_cents(spark, folder))
+    tree = plan.split("\n\n")[0]
+    lines_scan = tree.index("Scan parquet", tree.index("HashAggregate"))
+    # A partial aggregation on order id sits between the order-line scan and the header join.
+    assert "HashAggregate" in tree[tree.index("Join"):lines_scan]
