@@ -7,6 +7,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def quoted_name(name: str) -> str:
+    """A catalog name (``table`` or ``database.table``) with each part back-quoted for SQL."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+
+
+def quoted_path(path: str) -> str:
+    """A path as a SQL string literal."""
+    return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def replace_table(spark: SparkSession, df: DataFrame, name: str, root: str | None = None) -> str:
     """Write ``df`` as a new version folder under ``root`` and point catalog table ``name`` at it.
 
@@ -21,11 +31,11 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, root: str | Non
         root = tables_root(spark)
     path = f"{root.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(name)
+    if spark.catalog.tableExists(quoted_name(name)):
+        spark.sql(f"ALTER TABLE {quoted_name(name)} SET LOCATION {quoted_path(path)}")
+        spark.catalog.refreshTable(quoted_name(name))
     else:
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+        spark.sql(f"CREATE TABLE {quoted_name(name)} USING parquet LOCATION {quoted_path(path)}")
     return path
 
 
@@ -35,12 +45,14 @@ def create_table_if_missing(
 ) -> None:
     """Create Parquet catalog table ``name`` at a fresh folder under ``root`` unless it exists,
     optionally hash-bucketed into ``buckets`` on ``bucket_column``."""
-    if spark.catalog.tableExists(name):
+    if spark.catalog.tableExists(quoted_name(name)):
         return
     if root is None:
         from shopflow.session import tables_root
 
         root = tables_root(spark)
     path = f"{root.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
-    clustered = f" CLUSTERED BY ({bucket_column}) INTO {buckets} BUCKETS" if bucket_column and buckets else ""
-    spark.sql(f"CREATE TABLE {name} ({ddl_columns}) USING parquet{clustered} LOCATION '{path}'")
+    clustered = (
+        f" CLUSTERED BY ({quoted_name(bucket_column)}) INTO {int(buckets)} BUCKETS" if bucket_column and buckets else ""
+    )
+    spark.sql(f"CREATE TABLE {quoted_name(name)} ({ddl_columns}) USING parquet{clustered} LOCATION {quoted_path(path)}")

@@ -164,3 +164,13 @@ def test_running_sales_export_reads_back_exactly(spark, tmp_path):
     assert len(data_files(tmp_path / "running")) == 1
     back = read_csv_declared(spark, str(tmp_path / "running"), RUNNING_STATE_SALES_SCHEMA, sep=",", keep_text=True)
     assert sorted(back.collect(), key=repr) == sorted(rows.collect(), key=repr)
+
+
+def test_replace_table_with_unusual_names_and_paths(spark, tmp_path):
+    from shopflow.sinks.tables import replace_table
+
+    root = str(tmp_path / "it's here")
+    df = spark.createDataFrame([(1,)], "x int")
+    replace_table(spark, df, "order", root)
+    replace_table(spark, df.union(df), "order", root)
+    assert spark.table("`order`").count() == 2
