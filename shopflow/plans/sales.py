@@ -259,3 +259,62 @@ SELECT p.productgroupname, COUNT(*) AS lines,
 FROM order_lines l JOIN products p ON l.productid = p.productid
 GROUP BY p.productgroupname
 """
+
+
+def order_line_ship_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state and month of order date: lines with a header, shipped and billed lines, average
+    and largest days from order date to ship date, and average days to bill date.
+
+    Lines are reduced to one row per order first (sums and counts of ship and bill days since the
+    epoch, latest ship day); the header join then moves one row per order, and day differences
+    follow exactly as (sum of line days) - (count x order day).
+    """
+    lines = read_table(spark, tables_dir, "order_lines").where(F.col("orderid").isNotNull())
+    ship_day = F.datediff(F.to_date("shipdate"), F.lit("1970-01-01"))
+    bill_day = F.datediff(F.to_date("billdate"), F.lit("1970-01-01"))
+    per_order = lines.groupBy("orderid").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.count(ship_day).alias("_shipped"),
+        F.sum(ship_day).alias("_ship_days"),
+        F.max(ship_day).alias("_last_ship"),
+        F.count(bill_day).alias("_billed"),
+        F.sum(bill_day).alias("_bill_days"),
+    )
+    headers = read_table(spark, tables_dir, "shop_orders").select(
+        F.col("orderid").alias("_oid"),
+        "state",
+        F.trunc(F.to_date("orderdate"), "month").alias("month"),
+        F.datediff(F.to_date("orderdate"), F.lit("1970-01-01")).alias("_order_day"),
+    )
+    joined = per_order.join(headers, F.col("orderid") == F.col("_oid"), "inner")
+    ship_total = F.col("_ship_days") - F.col("_shipped") * F.col("_order_day")
+    bill_total = F.col("_bill_days") - F.col("_billed") * F.col("_order_day")
+    out = joined.groupBy("state", "month").agg(
+        F.sum("_lines").alias("lines"),
+        F.sum("_shipped").alias("shipped_lines"),
+        F.sum("_billed").alias("billed_lines"),
+        F.sum(ship_total).alias("_ship_sum"),
+        F.sum(bill_total).alias("_bill_sum"),
+        F.max(F.col("_last_ship") - F.col("_order_day")).alias("max_days_to_ship"),
+    )
+    return out.select(
+        "state",
+        "month",
+        "lines",
+        "shipped_lines",
+        "billed_lines",
+        (F.col("_ship_sum") / F.col("shipped_lines")).alias("avg_days_to_ship"),
+        F.col("max_days_to_ship").cast("int").alias("max_days_to_ship"),
+        (F.col("_bill_sum") / F.col("billed_lines")).alias("avg_days_to_bill"),
+    )
+
+
+ORDER_LINE_SHIP_DELAY_SQL = """
+SELECT o.state, CAST(date_trunc('month', CAST(timezone('UTC', o.orderdate) AS DATE)) AS DATE) AS month,
+       COUNT(*) AS lines, COUNT(l.shipdate) AS shipped_lines, COUNT(l.billdate) AS billed_lines,
+       AVG(date_diff('day', CAST(timezone('UTC', o.orderdate) AS DATE), CAST(timezone('UTC', l.shipdate) AS DATE))) AS avg_days_to_ship,
+       CAST(MAX(date_diff('day', CAST(timezone('UTC', o.orderdate) AS DATE), CAST(timezone('UTC', l.shipdate) AS DATE))) AS INTEGER) AS max_days_to_ship,
+       AVG(date_diff('day', CAST(timezone('UTC', o.orderdate) AS DATE), CAST(timezone('UTC', l.billdate) AS DATE))) AS avg_days_to_bill
+FROM order_lines l JOIN shop_orders o ON l.orderid = o.orderid
+GROUP BY 1, 2
+"""
