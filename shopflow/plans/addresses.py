@@ -65,12 +65,13 @@ def address_department_export(
     tables_dir: str,
     target: str | None = None,
     departments: Iterable[str] | None = None,
-    files_per_department: int = 1,
+    files_per_department: int | None = 1,
 ) -> DataFrame:
     """Write one semicolon-separated CSV folder per department in a single scan of the input.
 
     Only the departments written are replaced under ``target``; rows without a department are not
-    written. Returns the rows written.
+    written. ``files_per_department`` files are written per department (one by default), or,
+    with None, as many as each department's size needs. Returns the rows written.
     """
     rows = with_department(read_addresses(spark, tables_dir))
     return write_csv_by_key(

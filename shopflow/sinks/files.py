@@ -46,7 +46,7 @@ def write_csv_by_key(
     key: str,
     folder_column: str = "dept",
     keys: Iterable[str] | None = None,
-    files_per_key: int = 1,
+    files_per_key: int | None = 1,
     sep: str = ";",
 ) -> DataFrame:
     """Write one folder of delimited files per non-NULL value of ``key`` in a single pass.
@@ -57,15 +57,21 @@ def write_csv_by_key(
     written. Up to ``files_per_key`` files are written per key: rows are spread over them by a
     hash of the whole row, so one large key is written by that many tasks. The shuffle uses an
     explicit partition count (``spark.sql.shuffle.partitions``) so that adaptive execution does
-    not merge the spread back into fewer tasks. Returns the rows that were written.
+    not merge the spread back into fewer tasks. With ``files_per_key=None`` the count adapts to
+    each key's size instead: a rebalance by key lets adaptive execution split only oversized keys
+    into several tasks (``spark.sql.adaptive.advisoryPartitionSizeInBytes``), still in one pass.
+    Returns the rows that were written.
     """
     rows = df.where(F.col(key).isNotNull())
     if keys is not None:
         rows = rows.where(F.col(key).isin(list(dict.fromkeys(keys))))
     rows = rows.withColumn(folder_column, F.col(key))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_key))
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    out = rows.repartition(partitions, F.col(folder_column), spread)
+    if files_per_key is None:
+        out = rows.hint("rebalance", folder_column)
+    else:
+        spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_key))
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        out = rows.repartition(partitions, F.col(folder_column), spread)
     (
         _csv_writer(out, sep, True)
         .option("partitionOverwriteMode", "dynamic")

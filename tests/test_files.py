@@ -85,6 +85,24 @@ def test_export_files_per_department_parameter(spark, tmp_path):
     assert 1 < len(files) <= 4
 
 
+def test_export_adapts_file_count_to_department_size(spark, tmp_path):
+    rows = [(f"id{i}", str(i), "rue " * 20, "75001" if i < 3000 else "01000", "Paris", "OSM", None, None)
+            for i in range(3010)]
+    addresses = with_department(spark.createDataFrame(rows, ADDRESS_SCHEMA)).repartition(8)
+    target = str(tmp_path / "export")
+    previous = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    try:
+        written = write_csv_by_key(addresses, target, "code_depart", "dept", files_per_key=None, sep=";")
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", previous)
+    assert written.count() == 3010
+    assert len(data_files(os.path.join(target, "dept=75"))) > 1
+    assert len(data_files(os.path.join(target, "dept=01"))) == 1
+    back = spark.read.option("header", True).option("sep", ";").csv(target)
+    assert back.count() == 3010
+
+
 def test_orc_export_options_and_unknown_columns(spark, tmp_path):
     df = spark.createDataFrame([(1, "a"), (2, None)], "orderid bigint, city string")
     with pytest.raises(ValueError):
