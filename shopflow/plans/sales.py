@@ -113,21 +113,32 @@ def report_catalog_read(spark: SparkSession, table_name: str = REPORT_TABLE) ->
     return read_catalog_table(spark, table_name)
 
 
-def running_state_sales(spark: SparkSession, tables_dir: str, bucket: str = "hour") -> DataFrame:
+def running_state_sales(
+    spark: SparkSession, tables_dir: str, bucket: str = "hour", materialize: bool = False
+) -> DataFrame:
     """Each joined sales line with its state's revenue from the newest order date back to its own.
 
-    Rows with equal dates share a total; undated rows come last and get the state's total. The
-    per-(state, time bucket) totals come from lines pre-aggregated per order, so that side of the
-    plan shuffles one row per order rather than re-joining every line.
+    Rows with equal dates share a total; undated rows come last and get the state's total. By
+    default the per-(state, time bucket) totals come from lines pre-aggregated per order, so that
+    side of the plan shuffles one row per order rather than re-joining every line. With
+    ``materialize`` the joined lines are written once to a new folder under the shared checkpoint
+    root and both sides read that copy (one join instead of two scans of the lines, at the cost of
+    a write), which pays off when the order headers are too large to broadcast.
     """
     lines, orders, products = _tables(spark, tables_dir)
     sales = sales_lines(lines, orders, products).select(
         "ordersid", "orderlineid", "orderdate", "state", "productgroupname", "numunits", "totalprice"
     )
-    totals = revenue_by_header(
-        lines, orders, products, ["state", F.date_trunc(bucket, "orderdate").alias("_bucket")], places=2,
-        out="_bucket_total",
-    )
+    if materialize:
+        folder = work_dir(spark, "sales_lines")
+        sales.write.mode("overwrite").parquet(folder)
+        sales = spark.read.parquet(folder)
+        totals = None
+    else:
+        totals = revenue_by_header(
+            lines, orders, products, ["state", F.date_trunc(bucket, "orderdate").alias("_bucket")], places=2,
+            out="_bucket_total",
+        )
     out = running_total_newest_first(
         sales, "state", "orderdate", line_amount(places=2), "sales_by_state", day_unit=bucket, bucket_totals=totals
     )

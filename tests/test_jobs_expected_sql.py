@@ -13,6 +13,9 @@ JOBS = {
     "product_group_revenue": (sales.product_group_revenue, sales.PRODUCT_GROUP_REVENUE_SQL),
     "state_day_bucket_revenue": (sales.state_day_bucket_revenue, sales.STATE_DAY_BUCKET_REVENUE_SQL),
     "running_state_sales": (sales.running_state_sales, sales.RUNNING_STATE_SALES_SQL),
+    "running_state_sales_materialized": (
+        lambda s, d: sales.running_state_sales(s, d, materialize=True), sales.RUNNING_STATE_SALES_SQL
+    ),
     "invoice_discounts": (invoices.invoice_discounts, invoices.INVOICE_DISCOUNTS_SQL),
     "invoice_enrichment": (invoices.invoice_enrichment, invoices.INVOICE_ENRICHMENT_SQL),
     "invoice_calendar": (invoices.invoice_calendar, invoices.INVOICE_CALENDAR_SQL),
