@@ -329,3 +329,38 @@ SELECT o.state, CAST(date_trunc('month', CAST(timezone('UTC', o.orderdate) AS DA
 FROM order_lines l JOIN shop_orders o ON l.orderid = o.orderid
 GROUP BY 1, 2
 """
+
+
+def campaign_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per campaign and month of order date: order-header rows, distinct customers and whole-unit
+    revenue of their lines with a known product.
+
+    Lines are totalled per order before the header join; distinct customers come from a first
+    aggregation per (campaign, month, customer), so no distinct aggregate duplicates rows.
+    """
+    lines, orders, products = _tables(spark, tables_dir)
+    known = lines.join(products.select("productid"), "productid", "left_semi")
+    per_order = known.groupBy("orderid").agg(F.sum(line_amount(places=0)).alias("_amount"))
+    headers = orders.select(
+        F.col("orderid").alias("_oid"), "campaignid", "customerid", F.trunc(F.to_date("orderdate"), "month").alias("month")
+    )
+    joined = headers.join(per_order, F.col("_oid") == F.col("orderid"), "left")
+    per_customer = joined.groupBy("campaignid", "month", "customerid").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("_amount").alias("_amount")
+    )
+    return per_customer.groupBy("campaignid", "month").agg(
+        F.sum("_rows").alias("orders"),
+        F.count("customerid").alias("customers"),
+        F.sum("_amount").cast("bigint").alias("revenue"),
+    )
+
+
+CAMPAIGN_REVENUE_SQL = """
+WITH per_order AS (
+  SELECT l.orderid, SUM(ROUND(CAST(l.numunits AS DECIMAL(10,0)) * l.totalprice, 0)) AS amount
+  FROM order_lines l WHERE l.productid IN (SELECT productid FROM products) GROUP BY l.orderid)
+SELECT o.campaignid, CAST(date_trunc('month', CAST(timezone('UTC', o.orderdate) AS DATE)) AS DATE) AS month,
+       COUNT(*) AS orders, COUNT(DISTINCT o.customerid) AS customers, CAST(SUM(p.amount) AS BIGINT) AS revenue
+FROM shop_orders o LEFT JOIN per_order p ON o.orderid = p.orderid
+GROUP BY 1, 2
+"""
