@@ -32,30 +32,29 @@ def quarantine_records(records: DataFrame) -> DataFrame:
     return records.where(~F.coalesce(is_json_object("value"), F.lit(False))).select(*RECORD_ID, "value")
 
 
-def earliest_per_order(records: DataFrame) -> DataFrame:
-    """One record per order id made of ASCII digits: the earliest by timestamp, then topic,
-    partition, offset. A hash aggregation keeps the running minimum per order id, combined
-    map-side, so no group is sorted or collected."""
+def _one_record_per_order(records: DataFrame, earliest: bool) -> DataFrame:
     orderid = F.get_json_object("value", "$.orderid")
     candidates = records.where(is_json_object("value")).withColumn(
         "orderid", F.when(orderid.rlike(r"^[0-9]+\z"), orderid.try_cast("bigint"))
     )
+    record = F.struct("timestamp", "topic", "partition", "offset", "value")
     best = candidates.where(F.col("orderid").isNotNull()).groupBy("orderid").agg(
-        F.min(F.struct("timestamp", "topic", "partition", "offset", "value")).alias("r")
+        (F.min(record) if earliest else F.max(record)).alias("r")
     )
     return best.select("orderid", "r.topic", "r.partition", "r.offset", "r.timestamp", "r.value")
 
 
+def earliest_per_order(records: DataFrame) -> DataFrame:
+    """One record per order id made of ASCII digits: the earliest by timestamp, then topic,
+    partition, offset. An aggregation keeps the smallest record per order id, partially
+    aggregated before the shuffle, so no group is collected into one task; Spark runs it
+    sort-based, as its buffer is a struct holding text."""
+    return _one_record_per_order(records, earliest=True)
+
+
 def newest_per_order(records: DataFrame) -> DataFrame:
     """Like ``earliest_per_order`` but keeping the newest record per order id."""
-    orderid = F.get_json_object("value", "$.orderid")
-    candidates = records.where(is_json_object("value")).withColumn(
-        "orderid", F.when(orderid.rlike(r"^[0-9]+\z"), orderid.try_cast("bigint"))
-    )
-    best = candidates.where(F.col("orderid").isNotNull()).groupBy("orderid").agg(
-        F.max(F.struct("timestamp", "topic", "partition", "offset", "value")).alias("r")
-    )
-    return best.select("orderid", "r.topic", "r.partition", "r.offset", "r.timestamp", "r.value")
+    return _one_record_per_order(records, earliest=False)
 
 
 def state_revenue(kept: DataFrame) -> DataFrame:
