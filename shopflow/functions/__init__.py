@@ -20,11 +20,21 @@ from shopflow.functions.text import (
 from shopflow.functions.retail import (
     SOURCE_LABELS,
     flat_discount,
+    has_five_digit_run,
+    is_five_digits,
     source_label,
     tiered_discount,
 )
+from shopflow.functions.messages import (
+    ORDER_MESSAGE_SCHEMA,
+    is_json_object,
+    order_message_json,
+    parse_order_message,
+    typed_order_fields,
+)
 
 __all__ = [
+    "ORDER_MESSAGE_SCHEMA",
     "SOURCE_LABELS",
     "VALID_PHONE_SQL_FUNCTION",
     "add_months_keep_month_end",
@@ -32,6 +42,11 @@ __all__ = [
     "epoch_seconds_utc",
     "flat_discount",
     "format_utc",
+    "has_five_digit_run",
+    "is_five_digits",
+    "is_json_object",
+    "order_message_json",
+    "parse_order_message",
     "leading_chars",
     "parse_decimal_text",
     "parse_int_truncated",
@@ -41,6 +56,7 @@ __all__ = [
     "source_label",
     "space_tokens",
     "tiered_discount",
+    "typed_order_fields",
     "utc_date",
     "valid_phone",
 ]
