@@ -49,3 +49,13 @@ def test_upsert_later_row_wins_and_nulls_put_nothing(spark):
         assert rows == {"1": ("5", "2", None, "Second", "MA"), "2": (None, None, None, None, "CA"),
                         "9": (None, None, None, "Keep", None)}
     assert spark.table("cells_upsert").where(F.col("row_key") == "1").count() == 2 + 2 * 3
+
+
+def test_keyspace_table_read_from_catalog_database(spark):
+    from shopflow.sources.stores import read_keyspace_table
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS journeys_under_test")
+    rows = spark.createDataFrame([("a", 1), ("b", None)], "journey string, legs int")
+    rows.write.mode("overwrite").saveAsTable("journeys_under_test.journey")
+    got = read_keyspace_table(spark, "journeys_under_test", "journey", source_format=None)
+    assert sorted(got.collect(), key=repr) == sorted(rows.collect(), key=repr)
