@@ -158,13 +158,17 @@ RUNNING_STATE_SALES_SCHEMA = (
 )
 
 
-def export_running_state_sales(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Write the running state sales as one CSV file with a header into ``target`` (replaced), and
-    return the rows as a DataFrame. Reading the single file back would take one task, so the
-    returned plan recomputes the rows in parallel instead; ``RUNNING_STATE_SALES_SCHEMA`` reads the
-    file back exactly when needed."""
+def export_running_state_sales(
+    spark: SparkSession, tables_dir: str, target: str | None = None, files: int = 1
+) -> DataFrame:
+    """Write the running state sales as CSV with a header into ``target`` (replaced): one file by
+    default, or ``files`` files written by as many tasks for large outputs. Returns the rows as a
+    DataFrame; reading a single file back would take one task, so the returned plan recomputes the
+    rows in parallel instead (``RUNNING_STATE_SALES_SCHEMA`` reads the files back exactly)."""
     rows = running_state_sales(spark, tables_dir)
-    write_single_csv(rows, target or work_dir(spark, "running_state_sales"), timestamp_format="yyyy-MM-dd HH:mm:ss.SSSSSS")
+    write_single_csv(
+        rows, target or work_dir(spark, "running_state_sales"), files=files, timestamp_format="yyyy-MM-dd HH:mm:ss.SSSSSS"
+    )
     return rows
 
 
