@@ -15,7 +15,6 @@ from shopflow.operators.sales import (
 from shopflow.session import work_dir
 from shopflow.sinks.files import write_single_csv
 from shopflow.sinks.tables import replace_table
-from shopflow.sources.files import read_csv_declared
 from shopflow.sources.tables import read_table
 
 SALES_VIEW = "vw_orders"
