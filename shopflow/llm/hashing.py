@@ -83,10 +83,10 @@ def words(data: np.ndarray, ends: np.ndarray, separator: np.ndarray = WHITE) ->
     last[:-1] &= gap[1:]
     last[begins - 1] = ~gap[begins - 1]
     starts, stops = np.flatnonzero(first), np.flatnonzero(last) + 1
-    return starts, stops, _spans(BYTE_CODES[LOWER[data]], starts, stops)
+    return starts, stops, span_hashes(BYTE_CODES[LOWER[data]], starts, stops)
 
 
-def _spans(codes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+def span_hashes(codes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """Hashes of the spans: differences of prefix sums of codes times powers, scaled back to position 0."""
     n = len(codes)
     blocks = -(-n // _BLOCK)
@@ -100,3 +100,10 @@ def _spans(codes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarr
     np.cumsum(sums, out=sums)
     scale = _DOWN[starts % _BLOCK] * backs[starts // _BLOCK]
     return mixed((sums[stops] - sums[starts]) * scale + (stops - starts).astype(np.uint64))
+
+
+def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts ``keys``, and where each run of equal keys begins in it."""
+    order = np.argsort(keys, kind="stable")
+    ranked = keys[order]
+    return order, np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])[: len(keys)])

@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.hashing import WindowHashes, mixed, sliding_min
-from shopflow.llm.slabs import Slab, Slabs, answered, grouped, parcels, reply, stored
+from shopflow.llm.hashing import WindowHashes, grouped, mixed, sliding_min
+from shopflow.llm.slabs import Slab, Slabs, answered, parcels, reply, stored
 
 _BLOCK = 1 << 19  # window starts hashed at a time
 _DIGIT_BITS = np.uint64(20)  # bits of an entry's key that come from its digit

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from shopflow.session import checkpoint_root
 
 SLAB_BYTES = 4 << 20  # text in a slab, unless one document is longer
+PARCELS = "part int, slab long, body binary"
 PART_BYTES = 32 << 20  # text whose keys meet in one part of the key range
 
 
@@ -43,12 +44,7 @@ class Slabs:
 
     def __init__(self, docs: DataFrame, text: str = "text", key: str = "doc_id"):
         spark = docs.sparkSession
-        rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text])
-        shaped = docs.select(
-            F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("data"),
-            F.coalesce(F.col(key).cast("long"), F.lit(2**63 - 1)).alias("id"),
-            rest.alias("row"),
-        )
+        shaped = _shaped(docs, text, key)
         kind = shaped.schema["row"].dataType.simpleString()
         packed = shaped.mapInArrow(
             _pack, f"slab long, n_bytes long, data binary, sizes array<long>, ids array<long>, rows array<{kind}>"
@@ -62,7 +58,7 @@ class Slabs:
 
     def send(self, kernel: Callable, answers: DataFrame | None = None) -> DataFrame:
         """Rows ``part, slab, body`` that ``kernel(slab)`` or ``kernel(slab, answers)`` yields per slab."""
-        return self.run(kernel, "part int, slab long, body binary", ["slab", "data", "sizes", "ids"], answers)
+        return self.run(kernel, PARCELS, ["slab", "data", "sizes", "ids"], answers)
 
     def run(self, kernel: Callable, schema: str, columns: list[str], answers: DataFrame | None = None) -> DataFrame:
         """``kernel`` over each slab, with its answers (``step, part, body``) where there are any."""
@@ -75,6 +71,14 @@ class Slabs:
         )
 
 
+def _shaped(docs: DataFrame, text: str, key: str) -> DataFrame:
+    return docs.select(
+        F.coalesce(F.col(f"`{text}`").cast("binary"), F.lit(b"")).alias("data"),
+        F.coalesce(F.col(f"`{key}`").cast("long"), F.lit(2**63 - 1)).alias("id"),
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("row"),
+    )
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     slab = (TaskContext.get().partitionId() << 32)
     for batch in batches:
@@ -191,8 +195,33 @@ def reply(found: dict, step: int, parts: int, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(bodies), kind)
 
 
-def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts ``keys``, and where each run of equal keys begins in it."""
-    order = np.argsort(keys, kind="stable")
-    ranked = keys[order]
-    return order, np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])[: len(keys)])
+def over_slabs(docs: DataFrame, kernel: Callable, schema: str, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """``kernel(slab)`` over documents packed into slabs as they are read, without storing them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _each(_pack(batches), kernel)
+
+    return _shaped(docs, text, key).mapInArrow(run, schema)
+
+
+def summed_over(docs: DataFrame, kernel: Callable, size: int, text: str = "text", key: str = "doc_id") -> np.ndarray:
+    """The sum of the arrays of fixed ``size`` that ``kernel(slab)`` returns, added up within tasks first."""
+    chunk = 1 << 16
+
+    def add_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for packed in _pack(batches):
+            total += kernel(Slab({name: packed.column(name)[0] for name in packed.schema.names}))
+        parts = [total[at : at + chunk].astype(np.float32).tobytes() for at in range(0, size, chunk)] if total.any() else []
+        yield pa.record_batch([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], ["chunk", "sums"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(b.as_py(), np.float32).astype(float) for b in table.column("sums"))
+        return pa.table({"chunk": table.column("chunk")[:1], "sums": pa.array([total.tobytes()], pa.binary())})
+
+    schema = "chunk int, sums binary"
+    out = np.zeros(size)
+    for row in _shaped(docs, text, key).mapInArrow(add_slabs, schema).groupBy("chunk").applyInArrow(add, schema).collect():
+        part = np.frombuffer(row["sums"])
+        out[row["chunk"] * chunk : row["chunk"] * chunk + len(part)] = part
+    return out
