@@ -30,7 +30,31 @@ def parse_int_truncated(c: Column | str) -> Column:
 
     ``'1.9'`` gives 1, ``'-1.9'`` gives -1, ``'85123A'`` gives NULL.
     """
-    return parse_decimal_text(c).try_cast("int")
+    trimmed = F.trim(F.col(c) if isinstance(c, str) else c)
+    whole = F.regexp_extract(trimmed, r"^(-?[0-9]+)", 1)
+    return F.when(trimmed.rlike(DECIMAL_TEXT_PATTERN), whole.try_cast("int"))
+
+
+def parse_whole_half_up(c: Column | str) -> Column:
+    """Trimmed decimal text rounded half away from zero to a long, exact for any number of decimals."""
+    trimmed = F.trim(F.col(c) if isinstance(c, str) else c)
+    whole = F.regexp_extract(trimmed, r"^-?([0-9]+)", 1).try_cast("decimal(38,0)")
+    size = whole + F.when(trimmed.rlike(r"^-?[0-9]+\.[5-9]"), 1).otherwise(0)
+    signed = F.when(F.startswith(trimmed, F.lit("-")), -size).otherwise(size)
+    return F.when(trimmed.rlike(DECIMAL_TEXT_PATTERN), signed.try_cast("bigint"))
+
+
+def parsed_product(a: Column | str, b: Column | str) -> Column:
+    """The product of two decimal texts rounded half up to cents; NULL only if it exceeds 32 integer digits.
+
+    Values of up to twelve integer and six fractional digits multiply exactly; longer ones are read with
+    twenty and eighteen digits.
+    """
+    short = [parse_decimal_text(x) for x in (a, b)]
+    long = [parse_decimal_text(x, 38, 18) for x in (a, b)]
+    exact = F.coalesce((short[0] == long[0]) & (short[1] == long[1]), F.lit(False))
+    product = F.when(exact, (short[0] * short[1]).cast("decimal(38,12)")).otherwise(F.lit(None))
+    return F.coalesce(F.round(product, 2).cast("decimal(38,2)"), F.round(F.try_multiply(*long), 2).cast("decimal(38,2)"))
 
 
 def round_half_up(c: Column, places: int = 2) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.dates import add_months_keep_month_end, epoch_seconds_utc, parse_invoice_timestamp
-from shopflow.functions.numbers import parse_decimal_text, parse_int_truncated
+from shopflow.functions.numbers import parse_int_truncated, parsed_product
 from shopflow.functions.retail import flat_discount, tiered_discount
 from shopflow.sources.files import read_csv_text, with_source_file
 from shopflow.sources.tables import read_table
@@ -24,7 +24,7 @@ ENRICHMENT_COUNTRIES = ("Italy", "France")
 
 def invoice_amount(quantity: Column | str = "quantity", unitprice: Column | str = "unitprice") -> Column:
     """quantity x unitprice, each strictly parsed from text, rounded half up to cents."""
-    return F.round(parse_decimal_text(quantity) * parse_decimal_text(unitprice), 2)
+    return parsed_product(quantity, unitprice)
 
 
 def read_invoice_files(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
@@ -37,7 +37,7 @@ def read_invoice_files(spark: SparkSession, paths: str | Iterable[str]) -> DataF
 
 def discounts(invoices: DataFrame) -> DataFrame:
     """Add coef, invoice_customer, total_amount, the two discounts and net income to every line."""
-    amount = invoice_amount().cast("decimal(18,2)")
+    amount = invoice_amount().try_cast("decimal(18,2)")
     return (
         invoices.withColumn("coef", F.lit(50))
         .withColumn("invoice_customer", F.concat_ws("_", "invoiceno", "_c0"))
@@ -204,9 +204,10 @@ def invoice_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def invoice_file_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per daily file plus one total row with a NULL file name."""
     inv = read_table(spark, tables_dir, "invoices").select("source_file")
-    # rollup gives the per-file rows and a grand total in one aggregation; source_file is never
-    # NULL, so the rollup's NULL marks the total.
-    return inv.rollup("source_file").agg(F.count(F.lit(1)).alias("rows"))
+    files = inv.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
+    # The total comes from the counts, by a rollup over one row per file; source_file is never NULL,
+    # so the rollup's NULL marks the total.
+    return files.rollup("source_file").agg(F.sum("rows").alias("rows"))
 
 
 # Expected-result SQL (DuckDB dialect) used by tests to check the jobs above.

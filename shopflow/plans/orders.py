@@ -133,17 +133,8 @@ def order_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def input_emptiness_check(spark: SparkSession, tables_dir: str, tables=RAW_TABLES) -> DataFrame:
     """Whether each raw input table holds no rows. Each check reads at most one row."""
-    checks = [
-        read_table(spark, tables_dir, name)
-        .limit(1)
-        .agg((F.count(F.lit(1)) == 0).alias("is_empty"))
-        .select(F.lit(name).alias("table_name"), "is_empty")
-        for name in tables
-    ]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out
+    rows = [(name, read_table(spark, tables_dir, name).isEmpty()) for name in tables]
+    return spark.createDataFrame(rows, "table_name string, is_empty boolean")
 
 
 def order_cells_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:

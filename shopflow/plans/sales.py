@@ -15,6 +15,7 @@ from shopflow.operators.sales import (
 from shopflow.session import work_dir
 from shopflow.sinks.files import write_single_csv
 from shopflow.sinks.tables import replace_table
+from shopflow.sources.files import read_csv_declared
 from shopflow.sources.tables import read_table
 
 SALES_VIEW = "vw_orders"
@@ -177,14 +178,7 @@ def report_single_csv_export(spark: SparkSession, tables_dir: str, target: str |
     target = target or work_dir(spark, "report_csv")
     report = sales_report(spark, tables_dir, save=False)
     write_single_csv(report, target)
-    return (
-        spark.read.schema("state string, city string, total_amount bigint")
-        .option("header", True)
-        .option("nullValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(target)
-    )
+    return read_csv_declared(spark, target, "state string, city string, total_amount bigint", sep=",", keep_text=True)
 
 
 # Expected-result SQL (DuckDB dialect, tables registered as views under their names), used by tests to

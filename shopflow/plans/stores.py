@@ -3,7 +3,7 @@ qualifier, value, version); flat order rows are read and written through a colum
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators.wide_columns import CELL_COLUMNS, ORDER_MAPPING, ColumnMapping, cells_to_rows, rows_to_cells
@@ -42,13 +42,18 @@ def copy_orders(
     return selected
 
 
-def upsert_orders(spark: SparkSession, store: str, orders: DataFrame, regions: int = 3) -> DataFrame:
+def file_sequence() -> Column:
+    """The place of a row in its table: its file's path, then its position in the file."""
+    return F.struct("_metadata.file_path", "_metadata.row_index")
+
+
+def upsert_orders(spark: SparkSession, store: str, orders: DataFrame, regions: int = 3, sequence: Column | None = None) -> DataFrame:
     """Put order headers into the store by row key: one cell per non-NULL mapped field, newer than
     every existing cell. Among rows sharing an order id the later row wins field by field; NULL
-    fields put nothing. Returns the store's mapped rows afterwards.
+    fields put nothing. Returns the store's mapped rows afterwards. ``sequence`` tells which row is
+    later: ``file_sequence()`` for rows read from Parquet files, by default the order of partitions.
     """
-    # Row order of the input (file order), used to let the later row win among equal order ids.
-    sequenced = orders.withColumn("_seq", F.monotonically_increasing_id())
+    sequenced = orders.withColumn("_seq", F.monotonically_increasing_id() if sequence is None else sequence)
     cells = rows_to_cells(sequenced, ORDER_MAPPING, "orderid", order_cell_values(sequenced), keep=("_seq",))
     latest = cells.groupBy("row_key", "family", "qualifier").agg(F.max_by("value", "_seq").alias("value"))
     exists = spark.catalog.tableExists(store)

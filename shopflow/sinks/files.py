@@ -70,8 +70,10 @@ def write_csv_by_key(
         out = rows.hint("rebalance", folder_column)
     else:
         spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_key))
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        out = rows.repartition(partitions, F.col(folder_column), spread)
+        partitions = max(files_per_key, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        # Neighbouring partitions take a key's slots, so no two slots of a key share a file.
+        slot = F.pmod(F.xxhash64(folder_column), F.lit(partitions)) + spread
+        out = rows.repartitionById(partitions, F.pmod(slot, F.lit(partitions)).cast("int"))
     (
         _csv_writer(out, sep, True)
         .option("partitionOverwriteMode", "dynamic")

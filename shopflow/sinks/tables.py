@@ -31,7 +31,13 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, root: str | Non
         root = tables_root(spark)
     path = f"{root.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    if spark.catalog.tableExists(quoted_name(name)):
+    exists = spark.catalog.tableExists(quoted_name(name))
+    columns = lambda table: [(f.name, f.dataType.simpleString()) for f in table.schema]
+    if exists and columns(spark.table(quoted_name(name))) != columns(df):
+        # Other columns need a new catalog entry; the files of the old one stay.
+        spark.sql(f"DROP TABLE {quoted_name(name)}")
+        exists = False
+    if exists:
         spark.sql(f"ALTER TABLE {quoted_name(name)} SET LOCATION {quoted_path(path)}")
         spark.catalog.refreshTable(quoted_name(name))
     else:

@@ -6,7 +6,8 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
-from shopflow.functions.numbers import parse_decimal_text
+from shopflow.functions.messages import is_json_object
+from shopflow.functions.numbers import parse_decimal_text, parse_int_truncated, parse_whole_half_up
 from shopflow.plans.invoices import invoice_amount
 
 PLAIN = re.compile(r"-?[0-9]+(\.[0-9]+)?")
@@ -49,10 +50,24 @@ def test_amount_matches_python(spark):
     got = {r.i: r.a for r in df.select("i", invoice_amount().alias("a")).collect()}
 
     def amount(q, p):
-        a, b = python_parse(q), python_parse(p)
-        if a is None or b is None:
+        if not all(t is not None and PLAIN.fullmatch(t.strip(" ")) for t in (q, p)):
             return None
-        return (a * b).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        return (Decimal(q.strip(" ")) * Decimal(p.strip(" "))).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
 
     assert got == {i: amount(q, p) for i, (q, p) in enumerate(pairs)}
     assert df.select(F.sum(invoice_amount())).first()[0] == sum(v for v in got.values() if v is not None)
+
+
+def test_whole_numbers_are_exact_at_any_length(spark):
+    texts = ["1.9999999", "-1.9999999", "0.4999999", "0.5", "-0.5", "2147483647.99999999", "1.2.3", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    rows = df.select("i", parse_int_truncated("t").alias("cut"), parse_whole_half_up("t").alias("near")).orderBy("i").collect()
+    assert [r.cut for r in rows] == [1, -1, 0, 0, 0, 2147483647, None, None]
+    assert [r.near for r in rows] == [2, -2, 0, 1, -1, 2147483648, None, None]
+
+
+def test_only_single_objects_are_messages(spark):
+    texts = ['{"orderid":"1"}', ' {"a":{}} ', '{"orderid":"1"} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', "{'a':1}", "[1]", "3", "", None, '{"a"']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    found = [r.ok for r in df.select("i", is_json_object("t").alias("ok")).orderBy("i").collect()]
+    assert found == [True, True] + [False] * 9
