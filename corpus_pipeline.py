@@ -15,7 +15,7 @@ from shopflow.llm.leaks import without_items
 from shopflow.llm.near_copies import near_copy_groups
 from shopflow.llm.pieces import encode_pieces
 from shopflow.llm.repeats import cut_repeats
-from shopflow.llm.slabs import stored
+from shopflow.llm.slabs import id_list, stored
 from shopflow.sources.tables import read_table
 
 LEAST_CERTAIN = 0.5  # posterior probability that a document's language needs
@@ -31,9 +31,11 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document of smallest id of each group of near copies. Documents without an id stay."""
-    groups = near_copy_groups(docs)
-    copies = groups.groupBy("doc_id").agg(F.min("component_id").alias("least")).where("doc_id != least").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    groups = stored(near_copy_groups(docs).where("doc_id IS NOT NULL"), "groups")
+    ids = groups.groupBy("doc_id").agg(F.min("component_id").alias("least"), F.count("*").alias("rows"))
+    others = docs.join(id_list(ids.where("doc_id != least OR rows > 1").select("doc_id")), "doc_id", "left_anti")
+    repeated = docs.join(id_list(ids.where("doc_id = least AND rows > 1").select("doc_id")), "doc_id", "left_semi")
+    return others.select(docs.columns).unionByName(repeated.select(docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shopflow.llm.components import components
 from shopflow.llm.hashing import grouped, mixed, words
-from shopflow.llm.slabs import PART_BYTES, Slab, over_slabs, parcels, stored, unpack_columns
+from shopflow.llm.slabs import PART_BYTES, Slab, id_list, over_slabs, parcels, stored, unpack_columns
 
 NO_ID = 2**63 - 1  # stands for a null id
 MEMBERS = 2000  # members of a cluster that one task compares with those left over
@@ -82,7 +82,8 @@ def _similar(docs: DataFrame, members: DataFrame, n: int, percent: int) -> DataF
         tokens = pa.ListArray.from_arrays(offsets, pa.array(found.hashes.view(np.int64)))
         yield pa.record_batch([pa.array(found.nodes), tokens], ["node", "tokens"])
 
-    wanted = docs.join(members.select(F.col("doc_id").alias("wanted")).distinct(), F.coalesce("doc_id", F.lit(NO_ID)) == F.col("wanted"), "left_semi")
+    ids = id_list(members.select(F.col("doc_id").alias("wanted")).distinct())
+    wanted = docs.join(ids, F.coalesce("doc_id", F.lit(NO_ID)) == F.col("wanted"), "left_semi")
     tokens = over_slabs(wanted, sets, "node long, tokens array<long>").groupBy("node").agg(F.first("tokens").alias("tokens"))
     held = stored(tokens.join(members.select("node", "cluster", "typical"), "node"), "candidate-sets")
     centres = held.groupBy("cluster").agg(

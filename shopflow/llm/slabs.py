@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from shopflow.session import checkpoint_root
 
 SLAB_BYTES = 4 << 20  # text in a slab, unless one document is longer
+FEW_IDS = 2_000_000  # about 32 MB on each executor
 PARCELS = "part int, slab long, body binary"
 PART_BYTES = 32 << 20  # text whose keys meet in one part of the key range
 
@@ -38,6 +39,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def id_list(ids: DataFrame) -> DataFrame:
+    """``ids`` (one long column) to filter documents by: sent to all executors if they are few enough, so that
+    no text moves, else joined by a shuffle."""
+    ids = stored(ids, "ids")
+    return F.broadcast(ids) if ids.count() <= FEW_IDS else ids
+
+
 class Slabs:
     """Documents as rows ``slab, data, sizes, ids, rows``: joined text bytes, bytes per document, its id
     (null ids count as larger than any other) and its remaining columns as a struct."""
