@@ -233,6 +233,23 @@ INPUT_EMPTINESS_CHECK_SQL = " UNION ALL ".join(
 )
 
 
+def payment_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct orders and the sum of their prices per state and payment type (trimmed, upper case;
+    ``unknown`` if there is none). Exact copies of a row count once; corrected rows count in full."""
+    from shopflow.functions.numbers import parse_decimal_text
+
+    kind = F.upper(F.trim("paymenttype"))
+    orders = read_table(spark, tables_dir, "shop_orders").distinct()
+    per_order = (
+        orders.withColumn("payment_type", F.when(F.length(kind) > 0, kind).otherwise("unknown"))
+        .groupBy("state", "payment_type", "orderid")
+        .agg(F.sum(parse_decimal_text("totalprice", 38, 18)).alias("value"))
+    )
+    return per_order.groupBy("state", "payment_type").agg(
+        F.count("orderid").alias("orders"), F.round(F.sum("value"), 2).cast("decimal(38,2)").alias("order_value")
+    )
+
+
 def customer_order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer: order rows, distinct orders, first and last order date and the total of the
     parsed order prices. The guest account holds a large share of orders; partial aggregation
