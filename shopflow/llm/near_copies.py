@@ -25,7 +25,10 @@ from shopflow.llm.hashing import grouped, mixed, words
 from shopflow.llm.slabs import PART_BYTES, Slab, id_list, over_slabs, parcels, stored, unpack_columns
 
 NO_ID = 2**63 - 1  # stands for a null id
-MEMBERS = 2000  # members of a cluster that one task compares with those left over
+MEMBERS = 4000  # members of a cluster in one block; a task compares two blocks
+TOKENS = 4_000_000  # n-grams of all members in one block
+OFTEN = 8  # n-grams that one of so many sets holds are compared by a matrix product
+CELLS = 1 << 22  # numbers that a comparison holds at a time
 
 
 def near_copy_groups(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -87,55 +90,82 @@ def _similar(docs: DataFrame, members: DataFrame, n: int, percent: int) -> DataF
     tokens = over_slabs(wanted, sets, "node long, tokens array<long>").groupBy("node").agg(F.first("tokens").alias("tokens"))
     held = stored(tokens.join(members.select("node", "cluster", "typical"), "node"), "candidate-sets")
     centres = held.groupBy("cluster").agg(
-        F.max_by("node", F.struct("typical", "node")).alias("centre"), F.count("*").alias("members")
+        F.max_by("node", F.struct("typical", "node")).alias("centre"), F.count("*").alias("members"),
+        F.ceil(F.greatest(F.count("*") / MEMBERS, F.sum(F.size("tokens")) / TOKENS)).alias("blocks"),
     )
     centres = stored(held.select(F.col("node").alias("centre"), F.col("tokens").alias("typical_tokens")).join(centres, "centre"), "centres")
     common = F.size(F.array_intersect("tokens", "typical_tokens"))
     union = F.size("tokens") + F.size("typical_tokens") - common
     near = stored(
         held.join(centres, "cluster").where("node != centre")
-        .select("cluster", "node", "centre", "members", (common * 100 >= union * percent).alias("linked")),
+        .select("cluster", "node", "centre", "members", "blocks", (common * 100 >= union * percent).alias("linked")),
         "compared",
     )
-    rest = near.where("NOT linked AND members > 2").select("cluster", "node", F.ceil(F.col("members") / MEMBERS).alias("blocks"))
+    rest = near.where("NOT linked AND members > 2").select("cluster", "node", "blocks")
     spread = rest.groupBy("cluster").agg(F.first("blocks").alias("blocks"))
     tokens = held.select("cluster", "node", "tokens")
-    against = tokens.join(spread, "cluster").select(
-        "cluster", F.pmod(F.hash("node").cast("long"), "blocks").alias("block"), "node", "tokens", F.lit(False).alias("left_over")
-    )
+    own, every = F.pmod(F.hash("node").cast("long"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    against = tokens.join(spread, "cluster").select("cluster", own.alias("column"), every.alias("row"), "node", "tokens", F.lit(False).alias("left_over"))
     left_over = tokens.join(rest.drop("cluster"), "node").select(
-        "cluster", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "node", "tokens", F.lit(True).alias("left_over")
+        "cluster", every.alias("column"), own.alias("row"), "node", "tokens", F.lit(True).alias("left_over")
     )
-    others = against.unionByName(left_over).groupBy("cluster", "block").applyInArrow(
+    others = against.unionByName(left_over).groupBy("cluster", "column", "row").applyInArrow(
         lambda table: _compare(table, percent), "a long, b long"
     )
     return near.where("linked").select(F.col("node").alias("a"), F.col("centre").alias("b")).unionByName(others)
 
 
 def _compare(table: pa.Table, percent: int) -> pa.Table:
-    """Links of the sets left over to the other sets of a block, without those between sets already connected."""
-    nodes = np.asarray(table.column("node"))
-    left = np.asarray(table.column("left_over"))
+    """Links between a block's sets left over and its other sets, without those between sets already connected.
+
+    Intersections are counted by a matrix product for n-grams that many of the other sets hold, and by their
+    lists of holders for the rest.
+    """
+    nodes, left = np.asarray(table.column("node")), np.asarray(table.column("left_over"))
+    if left.all() or not left.any():
+        return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
     lists = table.column("tokens").combine_chunks()
-    tokens, sizes = np.asarray(lists.flatten()), np.asarray(pc.list_value_length(lists)).astype(np.int64)
-    owner = np.repeat(np.arange(len(nodes)), sizes)
-    _, number = np.unique(tokens, return_inverse=True)
-    order = np.argsort(number, kind="stable")
-    edges = np.searchsorted(number[order], np.arange(number.max(initial=0) + 2))
-    begins, group, links = np.cumsum(sizes) - sizes, np.unique(nodes, return_inverse=True)[1], []
-    for u in np.flatnonzero(left):
-        own = number[begins[u] : begins[u] + sizes[u]]
-        holders = np.concatenate([order[edges[t] : edges[t + 1]] for t in own])
-        common = np.bincount(owner[holders], minlength=len(nodes))
-        linked = np.flatnonzero((100 * common >= percent * (sizes + sizes[u] - common)) & (group != group[u]))
-        for v in linked:
-            if group[v] != group[u]:
-                links.append((nodes[u], nodes[v]))
-                group[group == group[v]] = group[u]
+    sizes = np.asarray(pc.list_value_length(lists)).astype(np.int64)
+    number = np.unique(np.asarray(lists.flatten()), return_inverse=True)[1]
+    owner, begins = np.repeat(np.arange(len(nodes)), sizes), np.cumsum(sizes) - sizes
+    others, rows = np.flatnonzero(~left), np.flatnonzero(left)
+    entries = np.flatnonzero(~left[owner])
+    entries = entries[np.argsort(number[entries], kind="stable")]
+    edges = np.searchsorted(number[entries], np.arange(number.max(initial=0) + 2))
+    holders, held = np.searchsorted(others, owner[entries]), np.diff(edges)
+    often = held * OFTEN >= max(1, len(others))
+    column, width = np.cumsum(often) - 1, int(often.sum())
+    kind = np.float32 if sizes.max(initial=0) < 1 << 24 else np.float64  # counts must be exact
+    matrix = np.zeros((width, len(others)), kind)
+    common_entries = often[number[entries]]
+    matrix[column[number[entries][common_entries]], holders[common_entries]] = 1
+    held = np.where(often, 0, held)
+    cost = np.maximum(np.bincount(owner, held[number], len(nodes))[rows], max(width, len(others)))
+    group, links = np.unique(nodes, return_inverse=True)[1], []
+    for part in np.split(rows, np.flatnonzero(np.diff(np.cumsum(cost) // CELLS)) + 1):
+        tokens = number[_ranges(begins[part], sizes[part])]
+        row = np.repeat(np.arange(len(part)), sizes[part])
+        own = np.zeros((len(part), width), kind)
+        own[row[often[tokens]], column[tokens[often[tokens]]]] = 1
+        cells = np.repeat(row, held[tokens]) * len(others) + holders[_ranges(edges[tokens], held[tokens])]
+        common = own @ matrix + np.bincount(cells, minlength=len(part) * len(others)).reshape(len(part), -1)
+        linked = 100 * common >= percent * (sizes[part][:, None] + sizes[others] - common)
+        linked &= group[part][:, None] != group[others]
+        for i in np.flatnonzero(linked.any(axis=1)):
+            u, found = part[i], others[linked[i]]
+            joined, first = np.unique(group[found], return_index=True)
+            new = joined != group[u]
+            links += [(nodes[u], nodes[v]) for v in found[first[new]]]
+            group[np.isin(group, joined)] = group[u]
     a, b = np.array(links, np.int64).reshape(-1, 2).T
     return pa.table({"a": a, "b": b})
 
 
+def _ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each of ``begins`` on, as many as ``sizes`` says."""
+    return np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 _SCHEMA = "part int, slab long, body binary, doc_id long, node long, size long, keys long, centre long, shared long"
 
 

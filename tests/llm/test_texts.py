@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shopflow.llm import leaks, licenses, near_copies, repeats, scoring
@@ -67,8 +68,10 @@ def test_repeats_keep_whole_characters_and_other_columns(spark):
     assert second.kept.decode() == "yè" and second.row.n_bytes == "b"
 
 
-@pytest.mark.parametrize("n, percent", [(3, 90), (5, 80)])
-def test_near_copies_match_brute_force(spark, n, percent):
+@pytest.mark.parametrize("n, percent, members", [(3, 90, 4000), (5, 80, 4000), (5, 80, 7)])
+def test_near_copies_match_brute_force(spark, monkeypatch, n, percent, members):
+    monkeypatch.setattr(near_copies, "MEMBERS", members)
+    monkeypatch.setattr(near_copies, "OFTEN", members)
     rows = edited_copies(300, 2)
     sets, root = [shingles(t, n) for _, t in rows], list(range(len(rows)))
     for a in range(len(rows)):
@@ -85,6 +88,28 @@ def test_near_copies_match_brute_force(spark, n, percent):
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
 
+@pytest.mark.parametrize("often, cells", [(1, 50), (3, 1 << 22), (1000, 400)])
+def test_blocks_connect_what_all_pairs_connect(monkeypatch, often, cells):
+    monkeypatch.setattr(near_copies, "OFTEN", often)
+    monkeypatch.setattr(near_copies, "CELLS", cells)
+    rnd = random.Random(5)
+    sets = [sorted(rnd.sample(range(12), rnd.randrange(4, 12))) for _ in range(60)]
+    left = [k % 3 == 0 for k in range(60)]
+    table = pa.table({"node": range(60), "tokens": pa.array(sets, pa.list_(pa.int64())), "left_over": left})
+    near = lambda a, b: 100 * len({*sets[a]} & {*sets[b]}) >= 80 * len({*sets[a]} | {*sets[b]})
+    pairs = [(a, b) for a in range(60) for b in range(60) if left[a] and not left[b] and near(a, b)]
+    found = [(r["a"], r["b"]) for r in near_copies._compare(table, 80).to_pylist()]
+    assert found and set(found) <= set(pairs) and _roots(found) == _roots(pairs)
+
+
+def _roots(links):
+    root = list(range(60))
+    for a, b in links:
+        old, new = max(root[a], root[b]), min(root[a], root[b])
+        root = [new if r == old else r for r in root]
+    return root
+
+
 def test_items_match_brute_force(spark):
     rows = edited_copies(120, 3)
     items = [(i, rows[k][1]) for i, k in enumerate((1, 5, 9, 20))] + [(8, None), (9, "a B")]
