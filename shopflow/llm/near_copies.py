@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shopflow.llm.components import components
 from shopflow.llm.hashing import grouped, mixed, words
-from shopflow.llm.slabs import PART_BYTES, Slab, id_list, over_slabs, parcels, stored, unpack_columns
+from shopflow.llm.slabs import PART_BYTES, Slab, id_list, over_slabs, pack_columns, parcels, stored, unpack_columns
 
 NO_ID = 2**63 - 1  # stands for a null id
 MEMBERS = 4000  # members of a cluster in one block; a task compares two blocks
@@ -48,7 +48,7 @@ def near_copy_groups(docs: DataFrame, n: int = 5, percent: int = 80, text: str =
         sets = ShingleSets(slab, n)
         keys, nodes, heads, sizes = _distinct(*sets.keys(percent))
         least = nodes[heads]
-        yield _as(parcels(slab.slab, parts, keys[heads], least, (sizes > 1).astype(np.int8)))
+        yield _as(parcels(slab.slab, parts, keys[heads], least, (sizes > 1).astype(np.int8), pack=_pack_index))
         centre = np.repeat(least, sizes)
         a, b, count = _pairs(nodes[nodes != centre], centre[nodes != centre])
         yield _as(None, node=a, centre=b, shared=count)
@@ -93,7 +93,9 @@ def _similar(docs: DataFrame, members: DataFrame, n: int, percent: int) -> DataF
         F.max_by("node", F.struct("typical", "node")).alias("centre"), F.count("*").alias("members"),
         F.ceil(F.greatest(F.count("*") / MEMBERS, F.sum(F.size("tokens")) / TOKENS)).alias("blocks"),
     )
-    centres = stored(held.select(F.col("node").alias("centre"), F.col("tokens").alias("typical_tokens")).join(centres, "centre"), "centres")
+    centres = stored(centres, "typical-members")
+    typical = held.join(id_list(centres.select(F.col("centre").alias("node"))), "node", "left_semi")
+    centres = stored(typical.select(F.col("node").alias("centre"), F.col("tokens").alias("typical_tokens")).join(centres, "centre"), "centres")
     common = F.size(F.array_intersect("tokens", "typical_tokens"))
     union = F.size("tokens") + F.size("typical_tokens") - common
     near = stored(
@@ -196,9 +198,22 @@ def _distinct(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys, nodes, heads, np.diff(np.append(heads, len(keys)))
 
 
+def _pack_index(keys: np.ndarray, nodes: np.ndarray, before: np.ndarray) -> bytes:
+    """Each node once, and its place in that list for each key: a document has many keys."""
+    listed, place = np.unique(nodes, return_inverse=True)
+    return np.int64(len(listed)).tobytes() + listed.tobytes() + pack_columns(keys, place.astype(np.uint32), before)
+
+
+def _unpack_index(body: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What ``_pack_index`` packed."""
+    end = 8 + 8 * int(np.frombuffer(body, np.int64, 1)[0])
+    keys, place, before = unpack_columns(body[end:], np.uint32, np.int8)
+    return keys, np.frombuffer(body[8:end], np.int64)[place], before
+
+
 def _meet(table: pa.Table) -> pa.Table:
     """Links each node of a key to the key's least node, with the number of keys that make the link."""
-    columns = [unpack_columns(b.as_py(), np.int64, np.int8) for b in table.column("body")]
+    columns = [_unpack_index(b.as_py()) for b in table.column("body")]
     keys, nodes, before = (np.concatenate(c) for c in zip(*columns))
     shared = np.unique(keys[before > 0])
     keys, nodes, heads, sizes = _distinct(keys, nodes)

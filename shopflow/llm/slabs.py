@@ -35,7 +35,7 @@ def scratch(spark: SparkSession, name: str) -> str:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read again, which cuts its lineage."""
     path = scratch(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -140,11 +140,13 @@ def _joined(slabs: pa.Table, replies: pa.Table, kernel: Callable) -> pa.Table:
     return pa.Table.from_batches(list(kernel(slab, found)))
 
 
-def parcels(slab: int, parts: int, keys: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    """Rows ``part, slab, body``: sorted 64-bit ``keys`` split by range, with a column of values each."""
+def parcels(slab: int, parts: int, keys: np.ndarray, *columns: np.ndarray, pack: Callable | None = None) -> pa.RecordBatch:
+    """Rows ``part, slab, body``: sorted 64-bit ``keys`` split by range, with a column of values each.
+    ``pack`` makes the body, by default ``pack_columns``."""
+    pack = pack or pack_columns
     edges = part_edges(keys, parts)
     filled = np.flatnonzero(np.diff(edges))
-    bodies = [pack_columns(*(x[edges[p] : edges[p + 1]] for x in (keys, *columns))) for p in filled]
+    bodies = [pack(*(x[edges[p] : edges[p + 1]] for x in (keys, *columns))) for p in filled]
     return pa.record_batch(
         [pa.array(filled, pa.int32()), pa.array(np.full(len(filled), slab)), pa.array(bodies, pa.binary())],
         ["part", "slab", "body"],
