@@ -6,6 +6,10 @@ under token combinations: each class of its prefix gives one key made of all its
 single one, where the class holds no more). Documents that share a key form candidate clusters, inside
 which similarities are computed exactly.
 
+A passage that many unlike documents share fills some classes alone and would chain all of them into one
+cluster. Keys made of common n-grams alone are therefore left out, but only for sets that agree with every
+similar set on another key too, so that no link is lost.
+
 No pairs are listed within a group. Equal sets are one node. A cluster's members are compared with its
 most typical member; only those that are not similar enough to it are compared with all the others.
 """
@@ -28,6 +32,9 @@ NO_ID = 2**63 - 1  # stands for a null id
 MEMBERS = 4000  # members of a cluster in one block; a task compares two blocks
 TOKENS = 4_000_000  # n-grams of all members in one block
 OFTEN = 8  # n-grams that one of so many sets holds are compared by a matrix product
+COMMON = 32  # sets that hold a common n-gram, at least
+MOST_COMMON = 500_000  # common n-grams at most, 4 MB for each task; of more, the least common ones count as rare
+SEEN = 4  # sets of one slab that must hold an n-gram for it to be counted there
 CELLS = 1 << 22  # numbers that a comparison holds at a time
 
 
@@ -44,9 +51,11 @@ def near_copy_groups(docs: DataFrame, n: int = 5, percent: int = 80, text: str =
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // PART_BYTES))
 
+    common = spark.sparkContext.broadcast(common_ngrams(docs, n))
+
     def index(slab: Slab) -> Iterator[pa.RecordBatch]:
         sets = ShingleSets(slab, n)
-        keys, nodes, heads, sizes = _distinct(*sets.keys(percent))
+        keys, nodes, heads, sizes = _distinct(*sets.keys(percent, common.value))
         least = nodes[heads]
         yield _as(parcels(slab.slab, parts, keys[heads], least, (sizes > 1).astype(np.int8), pack=_pack_index))
         centre = np.repeat(least, sizes)
@@ -76,6 +85,27 @@ def near_copy_groups(docs: DataFrame, n: int = 5, percent: int = 80, text: str =
     )
 
 
+def common_ngrams(docs: DataFrame, n: int) -> np.ndarray:
+    """Sorted hashes of n-grams that many different sets hold, ``MOST_COMMON`` at most."""
+
+    def often(slab: Slab) -> Iterator[pa.RecordBatch]:
+        sets = ShingleSets(slab, n)
+        ngrams, _, heads, sizes = _distinct(sets.hashes, np.repeat(sets.nodes, sets.sizes))
+        seen = sizes >= SEEN
+        yield pa.record_batch([pa.array(ngrams[heads[seen]].view(np.int64)), pa.array(sizes[seen])], ["ngram", "sets"])
+
+    counts = over_slabs(docs, often, "ngram long, sets long").groupBy("ngram").agg(F.sum("sets").alias("sets"))
+    counts = stored(counts.where(F.col("sets") >= COMMON).withColumn("level", F.floor(F.log2("sets"))), "common-ngrams")
+    least, total = 64, 0
+    for level, ngrams in sorted(counts.groupBy("level").count().collect(), reverse=True):
+        total += ngrams
+        if total > MOST_COMMON:
+            break
+        least = level
+    found = counts.where(F.col("level") >= least).select("ngram").toArrow().column("ngram")
+    return np.sort(np.asarray(found).astype(np.int64).view(np.uint64))
+
+
 def _similar(docs: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:
     """Links ``a, b`` that connect whatever similar enough sets connect, for candidates ``members``."""
 
@@ -257,10 +287,17 @@ class ShingleSets:
         total = sums[self.begins + self.sizes] - sums[self.begins]
         self.nodes = (mixed(total + self.sizes.astype(np.uint64)) >> np.uint64(1)).view(np.int64)
 
-    def keys(self, percent: int) -> tuple[np.ndarray, np.ndarray]:
-        """Index keys and the node of each; ``n_keys`` then tells how many a document has."""
+    def keys(self, percent: int, common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Index keys and the node of each; ``n_keys`` then tells how many a document has.
+
+        A set with ``f`` filled classes agrees with each similar set on ``f - most`` of them at least. If
+        fewer of its classes hold only n-grams of ``common`` (sorted), it agrees on one of the others, and
+        these are left out.
+        """
         keys, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         spread = mixed(self.hashes + np.uint64(1))
+        common = np.append(np.zeros(0, np.uint64) if common is None else common, np.uint64(2**64 - 1))
+        rare = common[np.searchsorted(common, self.hashes)] != self.hashes
         bounds = size_classes(percent, int(self.sizes.max(initial=0)))
         level = np.where(self.sizes > 0, np.searchsorted(bounds, self.sizes, "right") - 1, -9)
         for i in range(len(bounds) - 1):  # sets of size class i are compared with those of i and i + 1
@@ -277,7 +314,11 @@ class ShingleSets:
             np.add.at(sums, cell, spread[rows])
             filled = np.bincount(cell, minlength=len(sums)) > 0
             # Two sets that differ in every filled class have few of these: they are indexed by single n-grams.
-            sparse = (filled.reshape(-1, classes).sum(axis=1) <= most)[doc]
+            n_filled = filled.reshape(-1, classes).sum(axis=1)
+            sparse = (n_filled <= most)[doc]
+            known = filled & (np.bincount(cell[rare[rows]], minlength=len(sums)) == 0)
+            spared = n_filled - most > known.reshape(-1, classes).sum(axis=1)
+            filled &= ~(known & np.repeat(spared, classes))
             keys += [mixed(sums[filled]), mixed(spread[rows[sparse]] + np.uint64(i))]
             nodes += [np.repeat(self.nodes[docs], classes)[filled], self.nodes[docs][doc[sparse]]]
             self.n_keys[docs] += np.bincount(np.flatnonzero(filled) // classes, minlength=len(docs))

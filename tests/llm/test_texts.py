@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -68,11 +69,8 @@ def test_repeats_keep_whole_characters_and_other_columns(spark):
     assert second.kept.decode() == "yè" and second.row.n_bytes == "b"
 
 
-@pytest.mark.parametrize("n, percent, members", [(3, 90, 4000), (5, 80, 4000), (5, 80, 7)])
-def test_near_copies_match_brute_force(spark, monkeypatch, n, percent, members):
-    monkeypatch.setattr(near_copies, "MEMBERS", members)
-    monkeypatch.setattr(near_copies, "OFTEN", members)
-    rows = edited_copies(300, 2)
+def copy_groups(rows, n, percent):
+    """What ``near_copy_groups`` returns, from a comparison of all pairs."""
     sets, root = [shingles(t, n) for _, t in rows], list(range(len(rows)))
     for a in range(len(rows)):
         for b in range(a):
@@ -83,9 +81,38 @@ def test_near_copies_match_brute_force(spark, monkeypatch, n, percent, members):
     for k, (i, _) in enumerate(rows):
         if i is not None:
             least[root[k]] = min(least.get(root[k], i), i)
-    expected = [(i, len(sets[k]), least.get(root[k]) if sets[k] else i) for k, (i, _) in enumerate(rows)]
+    return [(i, len(sets[k]), least.get(root[k]) if sets[k] else i) for k, (i, _) in enumerate(rows)]
+
+
+@pytest.mark.parametrize("n, percent, members", [(3, 90, 4000), (5, 80, 4000), (5, 80, 7)])
+def test_near_copies_match_brute_force(spark, monkeypatch, n, percent, members):
+    monkeypatch.setattr(near_copies, "MEMBERS", members)
+    monkeypatch.setattr(near_copies, "OFTEN", members)
+    rows = edited_copies(300, 2)
     found = near_copies.near_copy_groups(spark.createDataFrame(rows, DOCS), n, percent).collect()
-    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+    assert sorted(map(tuple, found), key=str) == sorted(copy_groups(rows, n, percent), key=str)
+
+
+def test_passages_of_unlike_documents_hide_no_near_copy(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "COMMON", 5)
+    rnd, rows = random.Random(5), []
+    passage = [f"shared{i}" for i in range(25)]
+    for i in range(120):
+        own = [f"w{rnd.randrange(10**6)}" for _ in range(rnd.choice([20, 60, 150]))]
+        for _ in range(rnd.choice([1, 1, 3])):
+            words = own[:10] + passage + own[10:]
+            for _ in range(rnd.randrange(1 + len(own) // 20)):
+                words[rnd.randrange(len(words))] = f"edit{rnd.randrange(10**6)}"
+            rows.append((len(rows), " ".join(words)))
+    docs = spark.createDataFrame(rows, DOCS).coalesce(1)
+    common = near_copies.common_ngrams(docs, 5)
+    assert len(common) >= 21
+    texts = [t.encode() for _, t in rows]
+    sizes = np.array([len(t) for t in texts])
+    slab = SimpleNamespace(data=np.frombuffer(b"".join(texts), np.uint8), ends=np.cumsum(sizes), ids=np.arange(len(rows)))
+    sets = near_copies.ShingleSets(slab, 5)
+    assert len(sets.keys(80, common)[0]) < len(sets.keys(80)[0])
+    assert sorted(map(tuple, near_copies.near_copy_groups(docs).collect())) == sorted(copy_groups(rows, 5, 80))
 
 
 @pytest.mark.parametrize("often, cells", [(1, 50), (3, 1 << 22), (1000, 400)])
