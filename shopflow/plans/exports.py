@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.session import work_dir
 from shopflow.sinks.files import write_orc
+from shopflow.sinks.search import write_documents
 from shopflow.sources.files import list_data_files
 from shopflow.sources.tables import read_table
 
@@ -48,6 +49,19 @@ def orders_search_index_load(spark: SparkSession, tables_dir: str, id_column: st
     return search_documents(read_table(spark, tables_dir, "shop_orders"), id_column)
 
 
+def load_search_index(
+    spark: SparkSession,
+    tables_dir: str,
+    index: str,
+    options: Mapping[str, str] | None = None,
+    id_column: str | None = None,
+    sink_format: str = "org.elasticsearch.spark.sql",
+) -> None:
+    """Append every order header to the search index ``index`` as a document; ``options`` carries the
+    connection settings."""
+    write_documents(orders_search_index_load(spark, tables_dir, id_column), index, options, id_column, sink_format)
+
+
 def export_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Data files below an export folder with their sizes (hidden, marker and empty files left out)."""
     return list_data_files(spark, folder)

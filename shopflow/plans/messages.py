@@ -3,6 +3,8 @@ batch table. The streaming forms of the same jobs live in ``shopflow.streaming``
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from shopflow.functions.messages import (
     typed_order_fields,
 )
 from shopflow.plans.orders import ORDER_COLUMNS
+from shopflow.sinks.topics import publish
 from shopflow.sources.tables import read_table
 
 RECORD_ID = ("topic", "partition", "offset")
@@ -115,19 +118,33 @@ def keyed_order_messages(spark: SparkSession, tables_dir: str, key_column: str =
     return orders.select(F.col(key_column).cast("string").alias("key"), order_message_json(orders).alias("value"))
 
 
+def publish_orders(
+    spark: SparkSession,
+    tables_dir: str,
+    topic: str,
+    bootstrap_servers: str,
+    key_column: str | None = None,
+    options: Mapping[str, str] | None = None,
+    sink_format: str = "kafka",
+) -> None:
+    """Send every order header to ``topic`` as a JSON message, keyed by the text of ``key_column`` if one
+    is given. See ``shopflow.sinks.topics.publish`` for the delivery settings."""
+    if key_column is None:
+        messages = order_json_messages(spark, tables_dir)
+    else:
+        messages = keyed_order_messages(spark, tables_dir, key_column)
+    publish(messages, bootstrap_servers, topic, options, sink_format)
+
+
 def merged_orders(orders: DataFrame, records: DataFrame) -> DataFrame:
     """Order headers upserted with the newest message per order id: headers whose id has a
     message are replaced by one row built from it, other headers stay as they are.
 
-    Both halves read the same newest-record aggregation (the headers keep only rows whose left
-    join finds no message), so Spark computes its shuffle once and reuses it.
+    The headers' side needs only the order ids that have a message, so it reads no message text
+    past the scan.
     """
     newest = newest_per_order(records).select("orderid", F.struct("timestamp", "topic", "partition", "offset", "value").alias("r"))
-    kept = (
-        orders.join(newest.withColumnRenamed("orderid", "_mid"), F.col("orderid") == F.col("_mid"), "left")
-        .where(F.col("_mid").isNull())
-        .select(*ORDER_COLUMNS)
-    )
+    kept = orders.join(newest.select("orderid"), "orderid", "left_anti").select(*ORDER_COLUMNS)
     parsed = newest.select(parse_order_message("r.value").alias("m"))
     from_messages = parsed.select(*typed_order_fields("m")).select(
         "orderid",

@@ -4,8 +4,8 @@ normally reach are not needed for that); argument checks fail before anything is
 import pytest
 
 from shopflow.operators.wide_columns import ORDER_MAPPING
-from shopflow.plans.exports import search_documents
-from shopflow.plans.messages import keyed_order_messages, order_json_messages
+from shopflow.plans.exports import load_search_index, search_documents
+from shopflow.plans.messages import keyed_order_messages, order_json_messages, publish_orders
 from shopflow.sinks.search import write_documents
 from shopflow.sinks.stores import write_mapped_store
 from shopflow.sinks.topics import RELIABLE_PRODUCER, publish
@@ -19,6 +19,23 @@ def test_publish_messages(spark):
     assert RELIABLE_PRODUCER["kafka.acks"] == "all" and RELIABLE_PRODUCER["kafka.retries"] == "3"
 
 
+def test_published_orders_are_sent_once_each(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    for key, expected in ((None, order_json_messages(spark, folder)), ("customerid", keyed_order_messages(spark, folder, "customerid"))):
+        target = str(tmp_path / f"topic-{key}")
+        publish_orders(spark, folder, "orders", "broker:9092", key, {"path": target}, sink_format="parquet")
+        assert sorted(map(str, spark.read.parquet(target).collect())) == sorted(map(str, expected.collect()))
+
+
+def test_loaded_documents_are_the_order_headers(spark, tmp_path):
+    from shopflow.sources.tables import read_table
+
+    index, folder = str(tmp_path / "orders"), data_dir("sf0.001")
+    load_search_index(spark, folder, index, id_column="orderid", sink_format="parquet")
+    orders = read_table(spark, folder, "shop_orders")
+    assert sorted(map(str, spark.read.parquet(index).collect())) == sorted(map(str, orders.collect()))
+
+
 def test_index_documents_with_and_without_id(spark):
     from shopflow.sources.tables import read_table
 
