@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopflow.functions.numbers import DECIMAL_TEXT_PATTERN
 from shopflow.functions.retail import source_label
 from shopflow.functions.text import leading_chars
 from shopflow.session import work_dir
@@ -123,6 +124,54 @@ FROM addresses GROUP BY 1, 2
 """
 
 
+def _comparable(text: str) -> F.Column:
+    """Decimal text as a number that compares with two-decimal bounds as the exact value does: digits past the
+    second decimal count as half a hundredth. NULL for numbers far beyond any coordinate."""
+    head = F.regexp_extract(text, r"^(-?[0-9]+(\.[0-9]{1,2})?)", 1).try_cast("decimal(30,3)")
+    rest = F.when(F.col(text).rlike(r"\.[0-9]{2}[0-9]*[1-9]"), F.lit("0.005")).otherwise(F.lit("0")).cast("decimal(4,3)")
+    return F.when(F.startswith(F.col(text), F.lit("-")), head - rest).otherwise(head + rest)
+
+
+def addresses_outside_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses whose coordinates lie in none of the boxes of their department, to be corrected.
+
+    Edges are inside. Addresses without a postcode, a readable coordinate pair or a box for their
+    department are left out. An id that occurs with several values gives one row, the least of them.
+    """
+    box = F.struct("min_latitude", "max_latitude", "min_longitude", "max_longitude")
+    boxes = read_table(spark, tables_dir, "department_boxes").groupBy("department").agg(F.collect_list(box).alias("boxes"))
+    placed = (
+        read_table(spark, tables_dir, "addresses")
+        .select("id_bano", leading_chars("code_postal", 2).alias("department"), "latitude", "longitude")
+        .withColumns({"lat": F.trim("latitude"), "lon": F.trim("longitude")})
+        .where(F.col("lat").rlike(DECIMAL_TEXT_PATTERN) & F.col("lon").rlike(DECIMAL_TEXT_PATTERN))
+        .withColumns({"lat": _comparable("lat"), "lon": _comparable("lon")})
+    )
+    inside = F.exists(
+        "boxes",
+        lambda b: F.coalesce(
+            F.col("lat").between(b.min_latitude, b.max_latitude) & F.col("lon").between(b.min_longitude, b.max_longitude),
+            F.lit(False),
+        ),
+    )
+    outside = placed.join(boxes, "department").where(~inside)
+    row = F.min(F.struct("department", "latitude", "longitude")).alias("row")
+    return outside.groupBy("id_bano").agg(row).select("id_bano", "row.*")
+
+
+ADDRESSES_OUTSIDE_DEPARTMENT_SQL = """
+WITH placed AS (
+  SELECT DISTINCT id_bano, left(code_postal, 2) AS department, latitude, longitude,
+         CAST(trim(latitude) AS DECIMAL(38,18)) AS lat, CAST(trim(longitude) AS DECIMAL(38,18)) AS lon
+  FROM addresses
+  WHERE regexp_full_match(trim(latitude), '-?[0-9]+(\\.[0-9]+)?') AND regexp_full_match(trim(longitude), '-?[0-9]+(\\.[0-9]+)?'))
+SELECT id_bano, department, latitude, longitude FROM placed p
+WHERE department IN (SELECT department FROM department_boxes)
+  AND NOT EXISTS (SELECT 1 FROM department_boxes b WHERE b.department = p.department
+                  AND lat BETWEEN min_latitude AND max_latitude AND lon BETWEEN min_longitude AND max_longitude)
+"""
+
+
 def address_coordinate_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per department: addresses, and those whose latitude or longitude is missing, written with a
     decimal comma, or otherwise not a plain decimal number (after trimming spaces)."""

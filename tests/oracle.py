@@ -20,6 +20,7 @@ TABLES = (
     "order_cells",
     "text_lines",
     "phone_numbers",
+    "department_boxes",
 )
 
 

@@ -59,6 +59,7 @@ JOBS = {
     "invoice_country_monthly_trend": (invoices.invoice_country_monthly_trend, invoices.INVOICE_COUNTRY_MONTHLY_TREND_SQL),
     "product_stock_value": (quality.product_stock_value, quality.PRODUCT_STOCK_VALUE_SQL),
     "address_coordinate_check": (addresses.address_coordinate_check, addresses.ADDRESS_COORDINATE_CHECK_SQL),
+    "addresses_outside_department": (addresses.addresses_outside_department, addresses.ADDRESSES_OUTSIDE_DEPARTMENT_SQL),
     "order_line_ship_delay": (sales.order_line_ship_delay, sales.ORDER_LINE_SHIP_DELAY_SQL),
     "campaign_revenue": (sales.campaign_revenue, sales.CAMPAIGN_REVENUE_SQL),
 }
