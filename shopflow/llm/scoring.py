@@ -1,11 +1,10 @@
 """Log-probabilities of texts under models of their words.
 
-Two models score the same events: each word of a document, where all words not seen in learning are one
-event, and its end. The plain one uses smoothed word
-frequencies. The other spells each word bit by bit. Predictors that look at the last one, two or three
+Two models score each word of a document, and its end. The plain one uses smoothed word frequencies, where all
+words not seen in learning are one event. The other gives that event as much room as words seen once suggest,
+and shares it out by spelling each word bit by bit. Predictors that look at the last one, two or three
 letters or at the whole beginning of the word keep counts under hashed contexts, and logistic mixing joins
-them: their log-odds are added with weights that depend on how much has been seen of the context. As counters
-are shared between rare contexts, the word's own frequency has a fixed share in the result.
+them: their log-odds are added with weights that depend on how much has been seen of the context.
 
 Each distinct word of the corpus is kept, counted and scored once, in the part of the key range where it
 falls. Slabs of documents send their words there and add up the answers (see ``slabs``).
@@ -27,7 +26,6 @@ _END = np.uint64(0x0123456789ABCDEF)  # the word that ends a document, spelled a
 SLOT_BITS = (16, 18, 20, 20)  # counters of each predictor, as a power of two
 _OFFSETS = np.cumsum([0, *(1 << b for b in SLOT_BITS)])
 _ANSWER = np.dtype([("count", "<i8"), ("score", "<f8")])
-_SPELLING = 0.1  # share of spelling in a word's probability
 _CHUNKS = 16
 _BATCH = 1 << 15  # letters between updates of the mixing weights
 
@@ -82,11 +80,12 @@ def score_texts(docs: DataFrame, learn: str, text: str = "text", key: str = "doc
     weights = _tune(vocabulary, counters)
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-        word = _Part(known)
+        word = _Part(known, learned=False)
         values = np.zeros(len(word.keys), _ANSWER)
-        often = np.where(word.seen > 0, word.seen, once + 1) / (n_tokens + once + 1)
-        spelled = 10.0 ** _spelled(word, counters, weights)
-        values["count"], values["score"] = word.seen, np.log10((1 - _SPELLING) * often + _SPELLING * spelled)
+        spelled = np.log(once + 1) + _spelled(word, counters, weights)
+        often = np.log(word.seen, where=word.seen > 0, out=np.full(len(word.seen), -np.inf))
+        values["count"] = word.seen
+        values["score"] = (np.logaddexp(often, spelled) - np.log(n_tokens + once + 1)) / np.log(10)
         bodies = [
             values[np.searchsorted(word.keys, unpack_columns(b.as_py())[0])].tobytes() for b in asked.column("body")
         ]
@@ -138,16 +137,14 @@ def _merge(table: pa.Table) -> pa.Table:
 
 
 class _Part:
-    """Words of one part, spelled out: each letter with the hashes of what stands before it in the word."""
+    """Words of one part, all or only those learned, spelled out: each letter with the hashes of what stands
+    before it in the word."""
 
-    def __init__(self, table: pa.Table | pa.RecordBatch):
+    def __init__(self, table: pa.Table | pa.RecordBatch, learned: bool = True):
         self.keys, self.seen, sizes = unpack_columns(table.column("body")[0].as_py(), np.int64, np.int32)
         letters = np.frombuffer(table.column("letters")[0].as_py(), np.uint8)
-        # The last word stands for any that was not seen. Words seen once tell how often that happens.
-        known = self.seen > 0
-        letters = np.append(letters[np.repeat(known, sizes)], np.uint8(0))
-        sizes = np.append(sizes[known], 1)
-        self.counts = np.append(self.seen[known], (self.seen == 1).sum())
+        if learned:
+            letters, sizes = letters[np.repeat(self.seen > 0, sizes)], sizes[self.seen > 0]
         ends = np.cumsum(sizes)
         self.letters = np.insert(letters, ends, 32)  # a space ends each word
         self.word = np.repeat(np.arange(len(sizes)), sizes + 1)
@@ -155,7 +152,7 @@ class _Part:
         place = np.arange(len(self.letters)) - np.repeat(begins, sizes + 1)
         past = [np.zeros(len(self.letters), np.uint64) for _ in range(3)]
         for back, out in enumerate(past, 1):
-            out[back:] = self.letters[:-back]
+            out[back:] = self.letters[:-back][: len(out[back:])]
             out[place < back] = 32
         one, two, three = past
         steps = np.cumsum(mixed((self.letters + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15) + place.astype(np.uint64)), dtype=np.uint64)
@@ -180,7 +177,8 @@ class _Part:
 
 
 def _count(vocabulary: DataFrame) -> np.ndarray:
-    """How often each counter met a 0 and a 1 in all of the text; its size depends on ``SLOT_BITS`` only."""
+    """How often each counter met a 0 and a 1 in the learned words, each taken once, as new words resemble the
+    many rare ones; its size depends on ``SLOT_BITS`` only."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = np.zeros((_OFFSETS[-1] * 2))
@@ -188,9 +186,8 @@ def _count(vocabulary: DataFrame) -> np.ndarray:
             for i in range(len(batch)):
                 word = _Part(batch.slice(i, 1))
                 for part in word.batches():
-                    weight = np.tile(word.counts[word.word[part]], len(SLOT_BITS)).astype(float)
                     for bit, slots in word.bits(part):
-                        np.add.at(out, (slots * 2 + bit).ravel(), weight)
+                        np.add.at(out, (slots * 2 + bit).ravel(), 1.0)
         chunks = [x.tobytes() for x in np.split(out, _CHUNKS)] if out.any() else []
         yield pa.record_batch([pa.array(range(len(chunks)), pa.int32()), pa.array(chunks, pa.binary())], ["chunk", "sums"])
 
@@ -213,8 +210,8 @@ def _inputs(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _tune(vocabulary: DataFrame, counters: np.ndarray) -> np.ndarray:
-    """Mixing weights per gate, refined online over all words and averaged over tasks. A word is
-    predicted from counts that include it, as unseen words are an event of their own."""
+    """Mixing weights per gate, refined online over all learned words and averaged over tasks. Each letter is
+    predicted from counts without itself, as those of an unseen word are."""
     size = len(SLOT_BITS)
 
     def tune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,12 +220,11 @@ def _tune(vocabulary: DataFrame, counters: np.ndarray) -> np.ndarray:
             for i in range(len(batch)):
                 word = _Part(batch.slice(i, 1))
                 for part in word.batches():
-                    times = word.counts[word.word[part]].astype(float)
                     for bit, slots in word.bits(part):
-                        odds, gate = _inputs(counters[slots].astype(float))
-                        error = times * (bit - 1 / (1 + np.exp(-(weights[gate].T * odds).sum(axis=0))))
-                        total = np.bincount(gate, times, 64)
-                        scale = np.maximum(np.bincount(gate, times * (odds**2).sum(axis=0), 64), 1e-9)
+                        odds, gate = _inputs(counters[slots] - np.stack([1 - bit, bit], axis=-1))
+                        error = bit - 1 / (1 + np.exp(-(weights[gate].T * odds).sum(axis=0)))
+                        total = np.bincount(gate, minlength=64)
+                        scale = np.maximum(np.bincount(gate, (odds**2).sum(axis=0), 64), 1e-9)
                         rate = 6.0 * total / scale / np.sqrt(1 + mass / _BATCH / 8)
                         for k in range(size):
                             weights[:, k] += rate * np.bincount(gate, error * odds[k], 64) / np.maximum(total, 1)
@@ -248,14 +244,14 @@ def _tune(vocabulary: DataFrame, counters: np.ndarray) -> np.ndarray:
 
 
 def _spelled(word: _Part, counters: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The log10 probability of each word of a part."""
-    out = np.zeros(len(word.counts))
+    """The log probability of the letters of each word of a part."""
+    out = np.zeros(len(word.keys))
     for part in word.batches():
         for bit, slots in word.bits(part):
             odds, gate = _inputs(counters[slots].astype(float))
             value = (weights[gate].T * odds).sum(axis=0) * (1 - 2 * bit)
             out -= np.bincount(word.word[part], np.logaddexp(0, value), len(out))
-    return np.where(word.seen > 0, out[np.cumsum(word.seen > 0) - 1], out[-1]) / np.log(10)
+    return out
 
 
 def held_out_scores(docs: DataFrame) -> DataFrame:

@@ -165,6 +165,18 @@ def test_word_scores_match_brute_force(spark):
         assert found[i].base_score == pytest.approx(plain) and found[i].score < 0
 
 
+def test_letters_of_unseen_words_count(spark):
+    rnd = random.Random(6)
+    syllables = ["ba", "do", "ki", "lu", "me", "no", "ra", "ti"]
+    word = lambda: "".join(rnd.choice(syllables) for _ in range(4))
+    rows = [(i, " ".join(word() for _ in range(30)), True) for i in range(40)]
+    rows += [(100, "nokibatime", False), (101, "xqzvwkjhpf", False), (102, "xqzvwkjhpfxqzvwkjhpf", False)]  # made-up words
+    docs = spark.createDataFrame(rows, DOCS + ", learn boolean")
+    found = {r.row.doc_id: r for r in scoring.score_texts(docs, "learn").collect()}
+    assert found[100].base_score == found[101].base_score
+    assert found[100].score > found[101].score + 3 > found[102].score + 6
+
+
 def test_license_names_match_brute_force(spark):
     texts = [None, "", "MIT license, mit LICENSE", "the gnu general public license. CC-BY", "apache licenses", "é mit é license"]
     texts.append("x " * 30 + "Permission is hereby granted, free of charge, to any person who is obtaining a copy of this software")
