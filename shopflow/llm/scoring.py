@@ -1,18 +1,21 @@
 """Log-probabilities of texts under models of their words.
 
 Two models score each word of a document, and its end. The plain one uses smoothed word frequencies, where all
-words not seen in learning are one event. The other gives that event as much room as words seen once suggest,
-and shares it out by spelling each word bit by bit. Predictors that look at the last one, two or three
-letters or at the whole beginning of the word keep counts under hashed contexts, and logistic mixing joins
-them: their log-odds are added with weights that depend on how much has been seen of the context.
-
-Each distinct word of the corpus is kept, counted and scored once, in the part of the key range where it
-falls. Slabs of documents send their words there and add up the answers (see ``slabs``).
+words not seen in learning are one event. The other mixes contexts. A word is a series of binary decisions, the
+digits of a code that is the shorter the more frequent the word is. Predictors keep counts for each decision
+under hashed contexts: none (the word's plain frequency), the preceding word, or the two preceding words.
+Logistic mixing joins them: their log-odds are added with weights that depend on how much has been seen of the
+longer contexts. A word not seen in learning has the code of all such words, and is then spelled bit by bit in the
+same way, with the last one, two or three letters and the whole beginning of the word as contexts.
+
+Each distinct word of the corpus is kept, counted, coded and spelled once, in the part of the key range where it
+falls. Slabs of documents send their words there and get the answers (see ``slabs``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +25,11 @@ from pyspark.sql import functions as F
 from shopflow.llm.hashing import LOWER, grouped, mixed, words
 from shopflow.llm.slabs import PARCELS, Slab, Slabs, pack_columns, parcels, part_edges, reply, stored, unpack_columns
 
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 _END = np.uint64(0x0123456789ABCDEF)  # the word that ends a document, spelled as a line break
-SLOT_BITS = (16, 18, 20, 20)  # counters of each predictor, as a power of two
-_OFFSETS = np.cumsum([0, *(1 << b for b in SLOT_BITS)])
-_ANSWER = np.dtype([("count", "<i8"), ("score", "<f8")])
-_CHUNKS = 16
-_BATCH = 1 << 15  # letters between updates of the mixing weights
+_ANSWER = np.dtype([("count", "<i8"), ("code", "<u8"), ("letters", "<f8")])
+_CHUNKS = 256
+_BATCH = 1 << 15  # letters or words between updates of the mixing weights
 
 
 class _Words:
@@ -52,7 +54,7 @@ def score_texts(docs: DataFrame, learn: str, text: str = "text", key: str = "doc
     """Scores of every document by models that learn from those where the boolean column ``learn`` is true.
 
     Returns ``row`` (all columns but the text), ``n_tokens``, ``n_known`` (tokens seen in learning),
-    ``train_tokens``, ``base_score`` and ``score`` (log10 probabilities by word frequencies and by spelling).
+    ``train_tokens``, ``base_score`` and ``score`` (log10 probabilities by word frequencies and by mixed contexts).
     Words are bytes between white space with A-Z as a-z; the end of a document counts as one. A null text is
     empty. If nothing is learned, frequencies are uniform.
     """
@@ -74,18 +76,21 @@ def score_texts(docs: DataFrame, learn: str, text: str = "text", key: str = "doc
 
     sent = slabs.run(send, PARCELS + ", letters binary", ["slab", "data", "sizes", "rows"])
     vocabulary = stored(sent.groupBy("part").applyInArrow(_merge, _VOCABULARY), "words")
-    sums = vocabulary.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "words", "once")])
-    n_tokens, n_words, once = sums.first()
-    counters = _count(vocabulary)
-    weights = _tune(vocabulary, counters)
+    found = vocabulary.select("part", "tokens", "words", "once").orderBy("part").collect()
+    n_tokens, n_words, once = (sum(r[c] for r in found) for c in ("tokens", "words", "once"))
+    before = dict(zip([r["part"] for r in found], np.cumsum([0, *(r["tokens"] for r in found)]).tolist()))
+    mass = n_tokens + once + 1  # words seen once tell how often there are unseen ones
+    unseen = _codes(np.array([n_tokens]), np.array([once + 1]), mass)[0]
+    rare = _codes(np.array([0]), np.array([1]), mass)[0]
+    spelling = _Mixer(vocabulary, _Spelling)
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-        word = _Part(known, learned=False)
+        word = _Spelling(known, learned=False)
         values = np.zeros(len(word.keys), _ANSWER)
-        spelled = np.log(once + 1) + _spelled(word, counters, weights)
-        often = np.log(word.seen, where=word.seen > 0, out=np.full(len(word.seen), -np.inf))
         values["count"] = word.seen
-        values["score"] = (np.logaddexp(often, spelled) - np.log(n_tokens + once + 1)) / np.log(10)
+        start = before[known.column("part")[0].as_py()] + np.cumsum(word.seen) - word.seen
+        values["code"] = np.where(word.seen > 0, _codes(start, np.maximum(word.seen, 1), mass), unseen)
+        values["letters"][word.seen == 0] = spelling.logs(word, (word.seen == 0).sum())
         bodies = [
             values[np.searchsorted(word.keys, unpack_columns(b.as_py())[0])].tobytes() for b in asked.column("body")
         ]
@@ -96,24 +101,54 @@ def score_texts(docs: DataFrame, learn: str, text: str = "text", key: str = "doc
         answer, "slab long, step int, part int, body binary"
     )
 
-    def total(slab: Slab, found: dict) -> Iterator[pa.RecordBatch]:
+    def encode(slab: Slab, found: dict) -> Iterator[pa.RecordBatch]:
         word = _Words(slab)
         value = reply(found, 1, parts, _ANSWER)
         plain = np.log10((value["count"] + 1) / (n_tokens + n_words + 1))
         sums = [
             np.bincount(word.docs, x[word.number], len(slab.sizes))
-            for x in (np.ones(len(value)), value["count"] > 0, plain, value["score"])
+            for x in (np.ones(len(value)), value["count"] > 0, plain, value["letters"])
+        ]
+        codes = value["code"][word.number[np.argsort(word.docs, kind="stable")]]
+        columns = [
+            slab.rows, slab.rows.field(learn).fill_null(False), pa.array(sums[0].astype(np.int64)),
+            pa.array(sums[1].astype(np.int64)), pa.array(sums[2]), pa.array(sums[3]),
         ]
+        many = pa.array([0, len(slab.sizes)], pa.int32())
         yield pa.record_batch(
-            [
-                slab.rows, pa.array(sums[0].astype(np.int64)), pa.array(sums[1].astype(np.int64)),
-                pa.array(np.full(len(slab.sizes), n_tokens)), pa.array(sums[2]), pa.array(sums[3]),
-            ],
-            ["row", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
+            [*(pa.ListArray.from_arrays(many, c) for c in columns), pa.array([codes.tobytes()], pa.binary())],
+            ["rows", "learned", "n_tokens", "n_known", "base", "letters", "codes"],
         )
 
-    schema = f"row {slabs.row_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return slabs.run(total, schema, ["slab", "data", "sizes", "rows"], answers)
+    schema = (
+        f"rows array<{slabs.row_type}>, learned array<boolean>, n_tokens array<long>, n_known array<long>, "
+        "base array<double>, letters array<double>, codes binary"
+    )
+    coded = stored(slabs.run(encode, schema, ["slab", "data", "sizes", "rows"], answers), "codes")
+    order = _Mixer(coded.select("learned", "n_tokens", "codes"), partial(_Sequence, unseen=unseen, rare=rare))
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                row = {name: batch.column(name)[i] for name in batch.schema.names}
+                rows, n_seen, n_known, base, letters = (row[c].values for c in ("rows", "n_tokens", "n_known", "base", "letters"))
+                logs = order.logs(_Sequence(batch.slice(i, 1), learned=False), len(rows)) + np.asarray(letters)
+                yield pa.record_batch(
+                    [rows, n_seen, n_known, pa.array(np.full(len(rows), n_tokens)), base, pa.array(logs / np.log(10))],
+                    ["row", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
+                )
+
+    return coded.mapInArrow(
+        total, f"row {slabs.row_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    )
+
+
+def _codes(starts: np.ndarray, counts: np.ndarray, mass: int) -> np.ndarray:
+    """A binary code for each word, none of which begins another: the first digits, after a leading 1, of the
+    middle of the word's share in ``mass``. A word of half the count has one digit more."""
+    sizes = np.ceil(np.log2(mass / counts)).astype(np.uint64) + np.uint64(1)
+    digits = np.floor((starts + counts / 2) / mass * 2.0**sizes).astype(np.uint64)
+    return (np.uint64(1) << sizes) | digits
 
 
 _VOCABULARY = "part int, tokens long, words long, once long, body binary, letters binary"
@@ -136,15 +171,17 @@ def _merge(table: pa.Table) -> pa.Table:
     })
 
 
-class _Part:
-    """Words of one part, all or only those learned, spelled out: each letter with the hashes of what stands
-    before it in the word."""
+class _Spelling:
+    """Words of one part, those learned or the others, spelled out: each letter with the hashes of what stands
+    before it in the word. Learned words are taken once each, as new words resemble the many rare ones."""
+
+    slot_bits = (16, 18, 20, 20)  # counters of each predictor, as a power of two
 
     def __init__(self, table: pa.Table | pa.RecordBatch, learned: bool = True):
         self.keys, self.seen, sizes = unpack_columns(table.column("body")[0].as_py(), np.int64, np.int32)
         letters = np.frombuffer(table.column("letters")[0].as_py(), np.uint8)
-        if learned:
-            letters, sizes = letters[np.repeat(self.seen > 0, sizes)], sizes[self.seen > 0]
+        chosen = (self.seen > 0) == learned
+        letters, sizes = letters[np.repeat(chosen, sizes)], sizes[chosen]
         ends = np.cumsum(sizes)
         self.letters = np.insert(letters, ends, 32)  # a space ends each word
         self.word = np.repeat(np.arange(len(sizes)), sizes + 1)
@@ -155,105 +192,154 @@ class _Part:
             out[back:] = self.letters[:-back][: len(out[back:])]
             out[place < back] = 32
         one, two, three = past
-        steps = np.cumsum(mixed((self.letters + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15) + place.astype(np.uint64)), dtype=np.uint64)
-        before = np.append(np.uint64(0), steps[:-1])
-        whole = mixed(before - before[begins][self.word] + place.astype(np.uint64)) if len(steps) else before
+        steps = np.cumsum(mixed((self.letters + np.uint64(1)) * _ODD + place.astype(np.uint64)), dtype=np.uint64)
+        before = np.append(np.uint64(0), steps)[:-1]
+        whole = mixed(before - before[begins][self.word] + place.astype(np.uint64))
         self.contexts = [one, two << np.uint64(8) | one, three << np.uint64(16) | two << np.uint64(8) | one, whole]
 
-    def bits(self, part: slice) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each of a letter's eight bits: the bit, and a counter for each predictor (rows)."""
-        letters = self.letters[part].astype(np.uint64)
-        for k in range(8):
-            node = np.uint64(1 << k) | letters >> np.uint64(8 - k)
-            slots = [
-                (mixed(c[part] * np.uint64(256) + node) >> np.uint64(64 - size)).astype(np.int64) + start
-                for c, size, start in zip(self.contexts, SLOT_BITS, _OFFSETS)
-            ]
-            yield (letters >> np.uint64(7 - k) & np.uint64(1)).astype(np.int64), np.array(slots)
-
-    def batches(self) -> Iterator[slice]:
+    def decisions(self) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
+        """For each of a letter's eight bits: the word, the bit, and a hash for each predictor."""
         for at in range(0, len(self.letters), _BATCH):
-            yield slice(at, at + _BATCH)
-
-
-def _count(vocabulary: DataFrame) -> np.ndarray:
-    """How often each counter met a 0 and a 1 in the learned words, each taken once, as new words resemble the
-    many rare ones; its size depends on ``SLOT_BITS`` only."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = np.zeros((_OFFSETS[-1] * 2))
-        for batch in batches:
-            for i in range(len(batch)):
-                word = _Part(batch.slice(i, 1))
-                for part in word.batches():
-                    for bit, slots in word.bits(part):
-                        np.add.at(out, (slots * 2 + bit).ravel(), 1.0)
-        chunks = [x.tobytes() for x in np.split(out, _CHUNKS)] if out.any() else []
-        yield pa.record_batch([pa.array(range(len(chunks)), pa.int32()), pa.array(chunks, pa.binary())], ["chunk", "sums"])
-
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(b.as_py()) for b in table.column("sums"))
-        return pa.table({"chunk": table.column("chunk")[:1], "sums": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+            part = slice(at, at + _BATCH)
+            letters = self.letters[part].astype(np.uint64)
+            for k in range(8):
+                node = np.uint64(1 << k) | letters >> np.uint64(8 - k)
+                bit = (letters >> np.uint64(7 - k) & np.uint64(1)).astype(np.int64)
+                yield self.word[part], bit, [mixed(c[part] * np.uint64(256) + node) for c in self.contexts]
+
+
+class _Sequence:
+    """Coded words of a slab, all or those of learned documents, with the hashes of the words before them. Each
+    learned word that is ``rare`` (seen once) also shows in which contexts an ``unseen`` word may stand."""
+
+    slot_bits = (19, 21, 21)
+
+    def __init__(self, table: pa.RecordBatch, learned: bool = True, unseen: int = 0, rare: int = 0):
+        codes = np.frombuffer(table.column("codes")[0].as_py(), np.uint64)
+        sizes = np.asarray(table.column("n_tokens")[0].values)
+        docs = np.repeat(np.arange(len(sizes)), sizes)
+        place = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        one, two = (np.where(place >= back, np.roll(codes, back), np.uint64(0)) for back in (1, 2))
+        columns = [docs, codes, mixed(one + np.uint64(1)), mixed(mixed(one + np.uint64(2)) + two)]
+        if learned:
+            chosen = np.asarray(table.column("learned")[0].values.to_numpy(zero_copy_only=False), bool)[docs]
+            again = chosen & (_digits(codes) == _digits(np.array([rare], np.uint64)))
+            columns = [np.concatenate([c[chosen], c[again]]) for c in columns]
+            columns[1][chosen.sum() :] = unseen
+        self.columns = columns
+
+    def decisions(self) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
+        """For each digit of the codes: the document, the digit, and a hash for each predictor."""
+        for at in range(0, len(self.columns[0]), _BATCH):
+            sizes = _digits(self.columns[1][at : at + _BATCH])
+            order = np.argsort(-sizes, kind="stable")
+            docs, codes, one, two = (c[at : at + _BATCH][order] for c in self.columns)
+            sizes = sizes[order]
+            for k in range(sizes[0]):
+                n = np.searchsorted(-sizes, -k)  # codes with more than k digits
+                rest = codes[:n] >> (sizes[:n] - k - 1).astype(np.uint64)
+                node = (rest >> np.uint64(1)) * _ODD
+                yield docs[:n], (rest & np.uint64(1)).astype(np.int64), [node, *((c[:n] ^ node) * _ODD for c in (one, two))]
+
+
+def _digits(codes: np.ndarray) -> np.ndarray:
+    return np.frexp(codes.astype(float))[1] - 1
+
+
+class _Mixer:
+    """Counters of binary decisions under hashed contexts, and the weights that join their predictions.
+
+    ``events`` makes an object with ``slot_bits`` and ``decisions()`` from a row of ``table``. The size of
+    what is learned depends on ``slot_bits`` only.
+    """
 
-    rows = vocabulary.mapInArrow(count, "chunk int, sums binary").groupBy("chunk").applyInArrow(add, "chunk int, sums binary").collect()
-    out = np.zeros((_CHUNKS, _OFFSETS[-1] * 2 // _CHUNKS), np.float32)
-    for row in rows:
-        out[row["chunk"]] = np.frombuffer(row["sums"], np.float32)
-    return out.reshape(-1, 2)
+    def __init__(self, table: DataFrame, events: Callable):
+        self.slot_bits = getattr(events, "func", events).slot_bits
+        self.offsets = np.cumsum([0, *(1 << b for b in self.slot_bits)])
+        # Each task makes a whole set of counters, so there are no more tasks than can run at once.
+        table = table.coalesce(table.sparkSession.sparkContext.defaultParallelism)
+        # Sent once for all uses, in the upper half of each float (exact up to 256, then to 0.4 %).
+        rounded = self._count(table, events).view(np.uint32) + np.uint32(1 << 15) >> np.uint32(16)
+        self.counters = table.sparkSession.sparkContext.broadcast(rounded.astype(np.uint16))
+        self.weights = self._tune(table, events)
+
+    def _slots(self, hashes: list[np.ndarray]) -> np.ndarray:
+        return np.array([(h >> np.uint64(64 - b)).astype(np.int64) + o for h, b, o in zip(hashes, self.slot_bits, self.offsets)])
+
+    def _seen(self, hashes: list[np.ndarray]) -> np.ndarray:
+        return (self.counters.value[self._slots(hashes)].astype(np.uint32) << np.uint32(16)).view(np.float32)
+
+    def _count(self, table: DataFrame, events: Callable) -> np.ndarray:
+        """How often each counter met a 0 and a 1."""
+        size = int(self.offsets[-1]) * 2
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            out = np.zeros(size)
+            for batch in batches:
+                for i in range(len(batch)):
+                    for _, bit, hashes in events(batch.slice(i, 1)).decisions():
+                        np.add.at(out, (self._slots(hashes) * 2 + bit).ravel(), 1.0)
+            for k, part in enumerate(np.split(out, _CHUNKS)):
+                if part.any():
+                    yield pa.record_batch([pa.array([k], pa.int32()), pa.array([part.tobytes()], pa.binary())], ["chunk", "sums"])
+
+        def add(table: pa.Table) -> pa.Table:
+            total = sum(np.frombuffer(b.as_py()) for b in table.column("sums"))
+            return pa.table({"chunk": table.column("chunk")[:1], "sums": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+
+        schema = "chunk int, sums binary"
+        out = np.zeros((_CHUNKS, size // _CHUNKS), np.float32)
+        for row in table.mapInArrow(count, schema).groupBy("chunk").applyInArrow(add, schema).toLocalIterator():
+            out[row["chunk"]] = np.frombuffer(row["sums"], np.float32)
+        return out.reshape(-1, 2)
+
+    def _tune(self, table: DataFrame, events: Callable) -> np.ndarray:
+        """Mixing weights per gate, refined online over all that was learned and averaged over tasks. Each
+        decision is predicted from counts without itself, as those in other texts are."""
+        size = len(self.slot_bits)
+
+        def tune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            weights, mass, power = np.full((64, size), 1 / size), np.zeros(64), np.ones((64, size))
+            for batch in batches:
+                for i in range(len(batch)):
+                    for _, bit, hashes in events(batch.slice(i, 1)).decisions():
+                        own = np.stack([1 - bit, bit], axis=-1).astype(np.float32)
+                        odds, gate = _inputs(self._seen(hashes) - own)
+                        error = bit - 1 / (1 + np.exp(-(weights[gate].T * odds).sum(axis=0)))
+                        slope = np.stack([np.bincount(gate, error * x, 64) for x in odds], axis=-1)
+                        power += slope**2  # steps shrink as slopes add up
+                        weights += 0.2 * slope / np.sqrt(power)
+                        mass += np.bincount(gate, minlength=64)
+            gates = np.flatnonzero(mass)
+            yield pa.record_batch(
+                [pa.array(gates), pa.array(mass[gates]), pa.array(list(weights[gates] * mass[gates, None]), pa.list_(pa.float64()))],
+                ["gate", "mass", "sums"],
+            )
+
+        tuned = table.mapInArrow(tune, "gate long, mass double, sums array<double>")
+        sums = [F.sum(F.col("sums")[k]) / F.sum("mass") for k in range(size)]
+        out = np.full((64, size), 1 / size)
+        for gate, *row in tuned.groupBy("gate").agg(*sums).collect():
+            out[gate] = row
+        return out
+
+    def logs(self, events: _Spelling | _Sequence, size: int) -> np.ndarray:
+        """The log probability of all decisions of each of ``size`` words or documents."""
+        out = np.zeros(size)
+        for owner, bit, hashes in events.decisions():
+            odds, gate = _inputs(self._seen(hashes))
+            value = (self.weights[gate].T * odds).sum(axis=0) * (1 - 2 * bit)
+            out -= np.bincount(owner, np.logaddexp(0, value), size)
+        return out
 
 
 def _inputs(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Log-odds of a 1 by each predictor, and the gate: how much the two longest contexts have seen."""
-    odds = np.log((counts[..., 1] + 0.4) / (counts[..., 0] + 0.4))
-    seen = np.minimum(np.log2(counts[2:].sum(axis=-1) + 1).astype(int), 7)
+    odds = np.log((counts[..., 1] + np.float32(0.4)) / (counts[..., 0] + np.float32(0.4)))
+    seen = np.minimum(np.log2(counts[-2:].sum(axis=-1) + 1).astype(int), 7)
     return odds, seen[0] * 8 + seen[1]
 
 
-def _tune(vocabulary: DataFrame, counters: np.ndarray) -> np.ndarray:
-    """Mixing weights per gate, refined online over all learned words and averaged over tasks. Each letter is
-    predicted from counts without itself, as those of an unseen word are."""
-    size = len(SLOT_BITS)
-
-    def tune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, mass = np.full((64, size), 1 / size), np.zeros(64)
-        for batch in batches:
-            for i in range(len(batch)):
-                word = _Part(batch.slice(i, 1))
-                for part in word.batches():
-                    for bit, slots in word.bits(part):
-                        odds, gate = _inputs(counters[slots] - np.stack([1 - bit, bit], axis=-1))
-                        error = bit - 1 / (1 + np.exp(-(weights[gate].T * odds).sum(axis=0)))
-                        total = np.bincount(gate, minlength=64)
-                        scale = np.maximum(np.bincount(gate, (odds**2).sum(axis=0), 64), 1e-9)
-                        rate = 6.0 * total / scale / np.sqrt(1 + mass / _BATCH / 8)
-                        for k in range(size):
-                            weights[:, k] += rate * np.bincount(gate, error * odds[k], 64) / np.maximum(total, 1)
-                        mass += np.minimum(total, _BATCH)
-        gates = np.flatnonzero(mass)
-        yield pa.record_batch(
-            [pa.array(gates), pa.array(mass[gates]), pa.array(list(weights[gates] * mass[gates, None]), pa.list_(pa.float64()))],
-            ["gate", "mass", "sums"],
-        )
-
-    tuned = vocabulary.where("tokens > 0").mapInArrow(tune, "gate long, mass double, sums array<double>")
-    sums = [F.sum(F.col("sums")[k]) / F.sum("mass") for k in range(size)]
-    out = np.full((64, size), 1 / size)
-    for gate, *row in tuned.groupBy("gate").agg(*sums).collect():
-        out[gate] = row
-    return out
-
-
-def _spelled(word: _Part, counters: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The log probability of the letters of each word of a part."""
-    out = np.zeros(len(word.keys))
-    for part in word.batches():
-        for bit, slots in word.bits(part):
-            odds, gate = _inputs(counters[slots].astype(float))
-            value = (weights[gate].T * odds).sum(axis=0) * (1 - 2 * bit)
-            out -= np.bincount(word.word[part], np.logaddexp(0, value), len(out))
-    return out
-
-
 def held_out_scores(docs: DataFrame) -> DataFrame:
     """Scores of all documents by models that have not seen a fixed seventh of them."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))

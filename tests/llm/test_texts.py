@@ -177,6 +177,24 @@ def test_letters_of_unseen_words_count(spark):
     assert found[100].score > found[101].score + 3 > found[102].score + 6
 
 
+def test_order_of_words_counts(spark):
+    rnd = random.Random(7)
+    after = {k: [rnd.randrange(40) for _ in range(2)] for k in range(40)}  # what may follow each word
+
+    def text():
+        words = [rnd.randrange(40)]
+        while len(words) < 60:
+            words.append(rnd.choice(after[words[-1]]))
+        return [f"w{k}" for k in words]
+
+    rows = [(i, " ".join(text()), True) for i in range(200)]
+    own = text()
+    rows += [(300, " ".join(own), False), (301, " ".join(rnd.sample(own, len(own))), False)]
+    found = {r.row.doc_id: r for r in scoring.score_texts(spark.createDataFrame(rows, DOCS + ", learn boolean"), "learn").collect()}
+    assert found[300].base_score == pytest.approx(found[301].base_score)
+    assert found[300].score > found[301].score + 20 and found[300].score > found[300].base_score + 20
+
+
 def test_license_names_match_brute_force(spark):
     texts = [None, "", "MIT license, mit LICENSE", "the gnu general public license. CC-BY", "apache licenses", "é mit é license"]
     texts.append("x " * 30 + "Permission is hereby granted, free of charge, to any person who is obtaining a copy of this software")
