@@ -14,7 +14,7 @@ import numpy as np
 
 from shopflow.llm.hashing import BYTE_CODES, WindowHashes, grouped, mixed, span_hashes
 
-UNIT_BYTES = 32  # longer units are cut (between characters), as no piece of text vocabularies is longer
+UNIT_BYTES = 32  # longest unit in a lattice of many, and longest piece
 _TOGETHER = 1 << 18  # bytes of units in one lattice
 
 
@@ -33,13 +33,15 @@ class Vocabulary:
             for i in ids
             if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))
         }
-        known = {piece: i for piece, i in known.items() if len(piece) <= UNIT_BYTES and not piece.startswith(b"  ")}
+        known = {piece: i for piece, i in known.items() if len(piece) <= UNIT_BYTES}
         self.pieces = {i: piece for piece, i in known.items()} | {int(i): bytes([b]) for b, i in enumerate(self.single)}
         self.scores = np.array([model.get_score(i) for i in ids], np.float64)
-        # Byte pieces, and pieces that the model keeps for white space only, are a last resort.
+        # Byte pieces are a last resort. Runs of spaces have no score in the model; each costs as much as one space.
         ranked = self.scores > -1e8
         ranked[self.single] = False
         self.scores = np.where(ranked, self.scores, 2 * self.scores.min(where=ranked, initial=-1))
+        if b" " in known:
+            self.scores[[i for piece, i in known.items() if not piece.strip(b" ")]] = self.scores[known[b" "]]
         self.tables = {}
         for length in sorted({len(p) for p in known}):
             same = [p for p in known if len(p) == length]
@@ -156,6 +158,32 @@ class Lattice:
         return piece[order], np.bincount(rows, minlength=len(every)), total, queue
 
 
+def best_of_long(vocabulary: Vocabulary, data: np.ndarray) -> tuple[list[int], float, float]:
+    """The best segmentation of one unit of any length, its score, and the next best score."""
+    found = []
+    for length, ids in vocabulary.edges(data):
+        at = np.flatnonzero(ids >= 0)
+        found.append((at + length, np.full(len(at), length), ids[at]))
+    ends, lengths, pieces = (np.concatenate(x) for x in zip(*found))
+    order = np.argsort(ends, kind="stable")
+    edges = (x[order].tolist() for x in (ends, lengths, pieces, vocabulary.scores[pieces]))
+    best, second = np.full((2, len(data) + 1), -np.inf).tolist()
+    best[0], last = 0.0, [(0, 0)] * (len(data) + 1)
+    for end, length, piece, score in zip(*edges):
+        value = best[end - length] + score
+        if value > best[end]:
+            second[end] = max(best[end], second[end - length] + score)
+            best[end], last[end] = value, (length, piece)
+        else:
+            second[end] = max(second[end], value)
+    out, at = [], len(data)
+    while at:
+        length, piece = last[at]
+        out.append(piece)
+        at -= length
+    return out[::-1], best[-1], second[-1]
+
+
 def lattices(vocabulary: Vocabulary, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[slice, Lattice]]:
     """Lattices over consecutive units, none much larger than ``_TOGETHER`` bytes."""
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _TOGETHER, prepend=0))

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shopflow.llm.lattice import Lattice, Vocabulary, cut_long, distinct_units, lattices
+from shopflow.llm.lattice import UNIT_BYTES, Lattice, Vocabulary, best_of_long, distinct_units, lattices
 from shopflow.llm.slabs import Slab, over_slabs
 
 
@@ -19,7 +19,7 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", k
     Returns ``row`` (the other columns as a struct), ``ids``, ``score`` (the sum over the pieces),
     ``next_score`` (of the second best segmentation; null if there is one only) and ``restored``: do the
     ids decode to exactly the text? Text is encoded as it is, after one added space. Segmentation works on
-    units that begin with a space or are a line break, of at most 32 bytes. A null or empty text has no ids.
+    units that no piece crosses: line breaks, and words with all spaces before them. A null or empty text has no ids.
     """
     kind = docs.drop(text).schema.simpleString()
 
@@ -35,11 +35,16 @@ def _encode(slab: Slab, vocabulary: Vocabulary) -> pa.RecordBatch:
     sizes = slab.sizes + (slab.sizes > 0)
     ends = np.cumsum(sizes)
     first = (data == 32) | (data == 10)
+    first[1:] &= (data[1:] != 32) | (data[:-1] != 32)
     first[1:] |= data[:-1] == 10
     first[(ends - sizes)[full]] = True
     starts = np.flatnonzero(first)
-    starts, stops = cut_long(data, starts, np.append(starts[1:], len(data))[: len(starts)])
+    stops = np.append(starts[1:], len(data))[: len(starts)]
     _, example, number = distinct_units(data, starts, stops)
+    long = (stops - starts)[example] > UNIT_BYTES
+    order = np.argsort(long, kind="stable")
+    number = np.argsort(order)[number]
+    example, longer = np.split(example[order], [len(long) - long.sum()])
     ids, counts, scores, gaps = [np.zeros(0, np.int32)], [], [], []
     for _, lattice in lattices(vocabulary, data, starts[example], (stops - starts)[example]):
         pieces, used, best, other = lattice.best(vocabulary.scores)
@@ -49,6 +54,12 @@ def _encode(slab: Slab, vocabulary: Vocabulary) -> pa.RecordBatch:
         counts.append(used[back])
         scores.append(best[back])
         gaps.append((best - other)[back])
+    for unit in longer:
+        path, best, other = best_of_long(vocabulary, data[starts[unit] : stops[unit]])
+        ids.append(np.array(path, np.int32))
+        counts.append([len(path)])
+        scores.append([best])
+        gaps.append([best - other])
     pieces = np.concatenate(ids)
     used, best, gap = (np.concatenate([np.zeros(0, k), *x]) for k, x in ((np.int64, counts), (float, scores), (float, gaps)))
     at = np.cumsum(used) - used

@@ -48,6 +48,18 @@ def test_encoder_finds_the_two_best_scores(spark, vocabulary):
     assert (row.score, row.next_score) == pytest.approx((best[0][0], best[1][0])) and row.ids == best[0][1]
 
 
+def test_runs_of_spaces_and_long_words_get_the_best_pieces(spark, vocabulary):
+    url = "https://www.example.org/international/documentation/understanding-configuration.html"
+    texts = ["x\n" + " " * 7 + "return", url, "internationalization" * 3, "  " + url[8:]]
+    for row in pieces.encode_pieces(spark.createDataFrame(list(enumerate(texts)), DOCS), vocabulary).collect():
+        text = texts[row.row.doc_id]
+        best = pieces.best_segmentations(f" {text}".encode(), vocabulary, 2)
+        assert row.restored and pieces.decode(row.ids, vocabulary) == text
+        assert (row.score, row.next_score) == pytest.approx((best[0][0], best[1][0]))
+        if row.row.doc_id == 0:
+            assert b" " * 7 in [vocabulary.pieces[i] for i in row.ids]
+
+
 def test_languages_of_held_out_documents(spark, vocabulary):
     docs = read_table(spark, data_dir("sf0.01"), "documents")
     found = languages.held_out_languages(docs, vocabulary).where("held_out").join(docs, "doc_id").toPandas()
