@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.llm.hashing import words
 from shopflow.llm.near_copies import ShingleSets
 from shopflow.llm.slabs import Slab, over_slabs
 
@@ -25,7 +26,8 @@ BLOCK = 50_000  # items searched for at a time; bounds what each task holds
 class Items:
     """Shingle sets of test items, and a sketch entry for each item and sketched shingle."""
 
-    def __init__(self, ids: np.ndarray, lists: list[np.ndarray], percent: int):
+    def __init__(self, ids: np.ndarray, lists: list[np.ndarray], percent: int, lengths: list[int]):
+        self.lengths = lengths  # words in a shingle: fewer for items that are shorter
         kept = [i for i, x in enumerate(lists) if len(x)]
         self.ids, lists = ids[kept], [lists[i] for i in kept]
         self.sizes = np.array([len(x) for x in lists], np.int64)
@@ -56,11 +58,11 @@ def find_items(
     docs: DataFrame, items: DataFrame, n: int = 5, percent: int = 80, text: str = "text", key: str = "doc_id", item_key: str = "item_id"
 ) -> DataFrame:
     """``doc_id, item_id, containment`` where a document holds at least ``percent`` % of an item's distinct
-    ``n``-word shingles. An item with fewer words is held only by a document of the same words. Items without
+    ``n``-word shingles. An item with fewer words is held where all of them follow one another. Items without
     words are never found. Items are read in blocks of bounded size, each searched in all documents."""
     out = docs.sparkSession.createDataFrame([], _FOUND)
     for block in _blocks(items, text, item_key):
-        out = out.unionByName(_search(docs, _sets(block, n, percent), n, percent, text, key))
+        out = out.unionByName(_search(docs, _sets(block, n, percent), text, key))
     return out
 
 
@@ -78,7 +80,13 @@ def _sets(rows: list, n: int, percent: int) -> Items:
     slab = Slab.__new__(Slab)
     slab.data, slab.sizes = np.frombuffer(b"".join(texts), np.uint8), np.array([len(t) for t in texts])
     slab.ends, slab.ids = np.cumsum(slab.sizes), np.array([r["item_id"] for r in rows], object)
-    return Items(slab.ids, ShingleSets(slab, n).lists, percent)
+    starts, _, _ = words(slab.data, slab.ends)
+    counts = np.diff(np.searchsorted(starts, slab.ends), prepend=0)
+    lists, short = ShingleSets(slab, n).lists, np.unique(counts[(counts > 0) & (counts < n)]).tolist()
+    for length in short:
+        whole = ShingleSets(slab, length).lists
+        lists = [a if count != length else b for a, b, count in zip(lists, whole, counts)]
+    return Items(slab.ids, lists, percent, [*short, n])
 
 
 def without_items(docs: DataFrame, items: DataFrame, n: int = 5, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -90,7 +98,7 @@ def without_items(docs: DataFrame, items: DataFrame, n: int = 5, percent: int =
 
         def keep(slab: Slab, found: Items = found) -> Iterator[pa.RecordBatch]:
             clean = np.ones(len(slab.sizes), bool)
-            clean[_held(ShingleSets(slab, n), found)[0]] = False
+            clean[_held(slab, found)[0]] = False
             rows = slab.rows.filter(pa.array(clean))
             yield pa.record_batch([rows.field("doc"), rows.field("key"), rows.field("doc").field(columns.index(text))], ["doc", "key", "text"])
 
@@ -98,22 +106,24 @@ def without_items(docs: DataFrame, items: DataFrame, n: int = 5, percent: int =
     return whole.select("doc.*")
 
 
-def _held(sets: ShingleSets, items: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _held(slab: Slab, items: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Documents and the items that they hold, by position, with the number of common shingles."""
-    doc_of, n_items = np.repeat(np.arange(len(sets.sizes)), sets.sizes), max(1, len(items.ids))
-    at, item = _hits(sets.hashes, items.keys, items.owners)
+    sets, n_items = [ShingleSets(slab, length) for length in items.lengths], max(1, len(items.ids))
+    doc_of = np.concatenate([np.repeat(np.arange(len(s.sizes)), s.sizes) for s in sets])
+    hashes = np.concatenate([s.hashes for s in sets])
+    at, item = _hits(hashes, items.keys, items.owners)
     likely = np.unique(doc_of[at] * n_items + item)
     chosen = np.isin(doc_of, np.unique(likely // n_items))
-    at, item = _hits(sets.hashes[chosen], items.shingles, items.holders)
+    at, item = _hits(hashes[chosen], items.shingles, items.holders)
     pairs, common = np.unique(doc_of[chosen][at] * n_items + item, return_counts=True)
     doc, item = np.divmod(pairs, n_items)
     held = np.isin(pairs, likely) & (common >= items.needed[item])
     return doc[held], item[held], common[held]
 
 
-def _search(docs: DataFrame, items: Items, n: int, percent: int, text: str, key: str) -> DataFrame:
+def _search(docs: DataFrame, items: Items, text: str, key: str) -> DataFrame:
     def search(slab: Slab) -> Iterator[pa.RecordBatch]:
-        doc, item, common = _held(ShingleSets(slab, n), items)
+        doc, item, common = _held(slab, items)
         ids = slab.ids[doc]
         yield pa.record_batch(
             [pa.array(ids, mask=ids == 2**63 - 1), pa.array(items.ids[item], pa.int64()), pa.array(common / items.sizes[item], pa.float64())],

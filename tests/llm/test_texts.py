@@ -139,15 +139,17 @@ def _roots(links):
 
 def test_items_match_brute_force(spark):
     rows = edited_copies(120, 3)
-    items = [(i, rows[k][1]) for i, k in enumerate((1, 5, 9, 20))] + [(8, None), (9, "a B")]
-    expected = {
-        (d, i) for d, text in rows for i, item in items
-        if (wanted := shingles(item, 5)) and len(wanted & shingles(text, 5)) >= 0.8 * len(wanted)
-    }
+    items = [(i, rows[k][1]) for i, k in enumerate((1, 5, 9, 20))] + [(8, None), (9, " ".join(rows[5][1].split()[:2]).upper())]
+
+    def holds(text, item):  # a short item is one shingle of all its words
+        n = min(5, len((item or "").split()))
+        return n and len(shingles(item, n) & shingles(text, n)) >= 0.8 * len(shingles(item, n))
+
+    expected = {(d, i) for d, text in rows for i, item in items if holds(text, item)}
+    assert any(i == 9 and len(text.split()) > 2 for d, text in rows if text for i, item in items if holds(text, item))
     docs, tests = spark.createDataFrame(rows, DOCS), spark.createDataFrame(items, "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in leaks.find_items(docs, tests).collect()} == expected
-    held = lambda text: any((w := shingles(t, 5)) and len(w & shingles(text, 5)) >= 0.8 * len(w) for _, t in items)
-    clean = [r for r in rows if not held(r[1])]
+    clean = [r for r in rows if not any(holds(r[1], item) for _, item in items)]
     left = leaks.without_items(docs.where("doc_id IS NOT NULL"), tests).collect()
     assert sorted(map(tuple, left), key=str) == sorted((r for r in clean if r[0] is not None), key=str)
 
