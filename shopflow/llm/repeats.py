@@ -22,25 +22,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.llm.hashing import WindowHashes, grouped, mixed, sliding_min
-from shopflow.llm.slabs import Slab, Slabs, answered, parcels, reply, stored
+from shopflow.llm.slabs import DIGIT_BITS, Slab, Slabs, answered, parcels, reply, stored
 
 _BLOCK = 1 << 19  # window starts hashed at a time
-_DIGIT_BITS = np.uint64(20)  # bits of an entry's key that come from its digit
+_DIGIT_BITS = np.uint64(DIGIT_BITS)  # bits of an entry's key that come from its digit, so that equal digits meet
 EARLIER, BRANCHES = 1, 2
 
 
 def cut_repeats(
-    docs: DataFrame, window: int = 50, text: str = "text", key: str = "doc_id", whole_characters: bool = False
+    docs: DataFrame, window: int = 50, text: str = "text", key: str = "doc_id", whole_characters: bool = False, parts: int | None = None
 ) -> DataFrame:
     """Each document without the bytes of ``window``-byte strings that also begin in a document of smaller id.
 
     Returns ``row`` (the other columns as a struct), ``n_bytes``, ``n_removed``, ``n_spans`` (maximal
     removed runs) and ``kept`` (the remaining UTF-8 bytes). Strings are judged on the input and do not
     cross documents. A null text is empty. Documents with equal ids do not remove from each other; those
-    with a null id count as last. With ``whole_characters`` a character stays unless all its bytes go.
+    with a null id count as last. With ``whole_characters`` a character stays unless all its bytes go. Keys meet in
+    ``parts`` ranges, by default as many as the text needs; their number changes no result.
     """
     slabs = Slabs(docs, text, key)
-    parts = slabs.parts
+    parts = parts or slabs.parts
 
     def first(slab: Slab) -> Iterator[pa.RecordBatch]:
         entries = _Entries(slab, window)
@@ -63,9 +64,9 @@ def cut_repeats(
     )
 
 
-def repeat_digest(docs: DataFrame) -> DataFrame:
+def repeat_digest(docs: DataFrame, parts: int | None = None) -> DataFrame:
     """Sizes and a digest per document of what ``cut_repeats`` leaves."""
-    return cut_repeats(docs.select("doc_id", "text")).select(
+    return cut_repeats(docs.select("doc_id", "text"), parts=parts).select(
         "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
 

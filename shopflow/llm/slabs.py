@@ -24,6 +24,7 @@ from shopflow.session import checkpoint_root
 SLAB_BYTES = 4 << 20  # text in a slab, unless one document is longer
 FEW_IDS = 2_000_000  # about 32 MB on each executor
 PARCELS = "part int, slab long, body binary"
+DIGIT_BITS = 20  # leading bits of a key that no two parts share; allows a million parts
 PART_BYTES = 32 << 20  # text whose keys meet in one part of the key range
 
 
@@ -154,8 +155,9 @@ def parcels(slab: int, parts: int, keys: np.ndarray, *columns: np.ndarray, pack:
 
 
 def part_edges(keys: np.ndarray, parts: int) -> np.ndarray:
-    """Where each part begins in sorted ``keys``, and their number at the end."""
-    firsts = np.array([(p << 64) // parts for p in range(parts)], np.uint64)
+    """Where each part begins in sorted ``keys``, and their number at the end. Keys that agree in their first
+    ``DIGIT_BITS`` bits are in one part."""
+    firsts = np.array([(p << DIGIT_BITS) // parts << (64 - DIGIT_BITS) for p in range(parts)], np.uint64)
     return np.append(np.searchsorted(keys, firsts), len(keys))
 
 

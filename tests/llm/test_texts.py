@@ -36,7 +36,8 @@ def edited_copies(count, seed):
     return [*rows, (1000, None), (1001, ""), (7, rows[8][1])]
 
 
-def test_repeats_match_brute_force(spark):
+@pytest.mark.parametrize("ranges", [None, 7, 1_000_003])
+def test_repeats_match_brute_force(spark, ranges):
     rnd, window = random.Random(1), 50
     parts = ["ab ", "é", "abc" * 9, " " * 30, "xyz " * 20, "q"]
     rows = [(rnd.randrange(60), "".join(rnd.choice(parts) for _ in range(rnd.randrange(30)))) for _ in range(80)]
@@ -56,7 +57,7 @@ def test_repeats_match_brute_force(spark):
         kept = bytes(x for x, y in zip(data, gone) if not y)
         spans = sum(1 for k in range(len(data)) if gone[k] and not (k and gone[k - 1]))
         expected.append((i, len(data), sum(gone), spans, hashlib.sha256(kept).hexdigest()))
-    found = repeats.repeat_digest(spark.createDataFrame(rows, DOCS)).collect()
+    found = repeats.repeat_digest(spark.createDataFrame(rows, DOCS), ranges).collect()
     assert sorted(map(tuple, found)) == sorted(expected)
     assert any(row[2] for row in expected)
 
