@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopflow.llm.clusters import cluster_vectors
 from shopflow.llm.languages import held_out_languages
 from shopflow.llm.lattice import Vocabulary
 from shopflow.llm.leaks import find_items
 from shopflow.llm.licenses import scan_licenses
 from shopflow.llm.near_copies import near_copy_groups
 from shopflow.llm.nearest import nearest_embeddings
+from shopflow.llm.phrases import mine_phrases
 from shopflow.llm.pieces import encode_pieces
 from shopflow.llm.quality import score_quality
 from shopflow.llm.repeats import repeat_digest
 from shopflow.llm.scoring import held_out_scores
+from shopflow.llm.vector_copies import vector_groups
 from shopflow.sources.tables import read_table
 
 
@@ -61,3 +64,18 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences named or quoted in each document."""
     return scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return mine_phrases(read_table(spark, tables_dir, "documents"))
+
+
+def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of nearly equal embeddings within a label."""
+    return vector_groups(read_table(spark, tables_dir, "embeddings"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings in 40 clusters."""
+    return cluster_vectors(read_table(spark, tables_dir, "embeddings"))
