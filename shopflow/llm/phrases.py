@@ -179,5 +179,5 @@ def _ranked(scored: DataFrame, phrases: DataFrame, totals: DataFrame, subsumed:
     left = scored.join(held, ["lang", "words"], "left").where(alone)
     named = left.select("lang", F.array_join("words", " ").alias("phrase"), "a", "cut.l", "cut.r", "cut.score")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = named.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
-    return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    best = named.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)  # each task sends no more than that
+    return best.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
