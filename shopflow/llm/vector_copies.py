@@ -42,8 +42,9 @@ def vector_groups(
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = rows.where(F.col("label").isNotNull() & F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False)))
     distinct = usable.groupBy("label", "vector").agg(F.count("*").alias("copies"), F.min("vec_id").alias("least"))
-    ordered = distinct.repartitionByRange("label", F.size("vector"), _place(), F.xxhash64("vector"))
-    ordered = ordered.sortWithinPartitions("label", F.size("vector"), _place())
+    placed = distinct.withColumn("length", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)))
+    placed = placed.select("label", "vector", "copies", "least", F.size("vector").alias("width"), _place().alias("place"))
+    ordered = placed.repartitionByRange("label", "width", "place", F.xxhash64("vector")).sortWithinPartitions("label", "width", "place")
     nodes = stored(ordered.withColumn("node", F.monotonically_increasing_id()), "vectors")
 
     schema = "tile long, label string, width int, low array<double>, high array<double>, nodes binary, copies binary, vectors binary"
@@ -70,8 +71,7 @@ def vector_groups(
 
 def _place() -> F.Column:
     """Interleaved steps of the leading components: near vectors mostly get near numbers. Only speed depends on it."""
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
-    unit = [F.coalesce(F.try_element_at("vector", F.lit(i + 1)).cast("double"), F.lit(0.0)) * F.sqrt(F.size("vector")) / length for i in range(_ORDERED)]
+    unit = [F.coalesce(F.try_element_at("vector", F.lit(i + 1)).cast("double"), F.lit(0.0)) * F.sqrt(F.size("vector")) / F.col("length") for i in range(_ORDERED)]
     coarse = [(x > 0).cast("int") for x in unit]
     fine = [(F.abs(x) > 0.67).cast("int") for x in unit]
     out = F.lit(0)
