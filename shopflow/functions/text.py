@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Characters U+0000 to U+0020: the ASCII control characters and the space.
 CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x00, 0x21))
@@ -57,3 +61,19 @@ def space_tokens(c: Column | str) -> Column:
     return F.when(
         (F.length(col) > 0) & (F.length(stripped) == 0), F.array().cast("array<string>")
     ).otherwise(F.split(stripped, " ", -1))
+
+
+@F.pandas_udf(StringType())
+def plain_spelling(names: pd.Series) -> pd.Series:
+    """Names without accents, case, spaces and punctuation: canonically decomposed, only letters and digits, lower-cased.
+
+    Spark has no function for Unicode decomposition, so this runs in Python: apply it to distinct names.
+    """
+
+    def plain(name: str | None) -> str | None:
+        if name is None:
+            return None
+        bare = "".join(c for c in unicodedata.normalize("NFD", name) if not unicodedata.category(c).startswith("M"))
+        return "".join(c for c in bare.lower() if unicodedata.category(c)[0] == "L" or unicodedata.category(c) == "Nd")
+
+    return names.map(plain)

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopflow.functions.numbers import DECIMAL_TEXT_PATTERN
+from shopflow.functions.numbers import DECIMAL_TEXT_PATTERN, parse_decimal_text
 from shopflow.functions.retail import source_label
-from shopflow.functions.text import leading_chars
+from shopflow.functions.text import leading_chars, plain_spelling
 from shopflow.session import work_dir
 from shopflow.sinks.files import write_csv_by_key
+from shopflow.sources.files import read_csv_declared
 from shopflow.sources.tables import read_table
 
 # Declared schema of the national address file (all text).
@@ -199,3 +200,47 @@ SELECT substr(code_postal, 1, 2) AS code_depart, COUNT(*) AS addresses,
                            OR (longitude IS NOT NULL AND NOT {_PLAIN.format(c='longitude')})) AS unparsable
 FROM addresses GROUP BY 1
 """
+
+
+def read_address_file(spark: SparkSession, paths: str | Iterable[str], sep: str = ",") -> DataFrame:
+    """Delimited address files with a header, read under their declared schema. NULL and empty text stay apart."""
+    return read_csv_declared(spark, paths, ADDRESS_SCHEMA, sep=sep, keep_text=True)
+
+
+def street_directory(addresses: DataFrame) -> DataFrame:
+    """Each street with its number of addresses, range of house numbers and mean position.
+
+    Addresses with the same ``id_bano`` count once. Streets are the same if their postcodes are equal and the names of
+    commune and street differ only in accents, case, spaces or punctuation; the smallest spelling is shown. The
+    position is the mean over addresses whose latitude and longitude are both plain decimal numbers.
+    """
+    places = [parse_decimal_text(c, 30, 15) for c in ("latitude", "longitude")]
+    placed = places[0].isNotNull() & places[1].isNotNull()
+    number = F.regexp_extract("num_voie", "^[0-9]+", 0).try_cast("bigint")
+    once = addresses.dropDuplicates(["id_bano"])
+    # Spellings are summed up first, so that only distinct names need folding.
+    spelled = once.groupBy("code_postal", "nom_commune", "nom_voie").agg(
+        F.count("id_bano").alias("addresses"), F.min(number).alias("first_number"), F.max(number).alias("last_number"),
+        F.count_if(placed).alias("placed"), *[F.sum(F.when(placed, p)).alias(c) for p, c in zip(places, ("latitude", "longitude"))],
+    )
+    folded = spelled.groupBy("code_postal", plain_spelling("nom_commune").alias("_commune"), plain_spelling("nom_voie").alias("_street"))
+    return folded.agg(
+        F.min("nom_commune").alias("nom_commune"), F.min("nom_voie").alias("nom_voie"), F.sum("addresses").alias("addresses"),
+        F.min("first_number").alias("first_number"), F.max("last_number").alias("last_number"),
+        *[F.try_divide(F.sum(c).cast("double"), F.sum("placed")).alias(c) for c in ("latitude", "longitude")],
+    ).drop("_commune", "_street")
+
+
+def street_directory_build(spark: SparkSession, files: str | Iterable[str]) -> DataFrame:
+    """The street directory of the national address file, for maps and search."""
+    return street_directory(read_address_file(spark, files))
+
+
+_PLAIN = "regexp_replace(lower(strip_accents({c})), '[^\\p{{L}}\\p{{Nd}}]', '', 'g')"
+_PLACED = " AND ".join(f"regexp_full_match(trim({c}), '-?[0-9]+(\\.[0-9]+)?')" for c in ("latitude", "longitude"))
+STREET_DIRECTORY_BUILD_SQL = f"""
+WITH once AS (SELECT DISTINCT ON (id_bano) *, TRY_CAST(regexp_extract(num_voie, '^[0-9]+') AS BIGINT) AS number, {_PLACED} AS placed FROM addresses)
+SELECT code_postal, MIN(nom_commune) AS nom_commune, MIN(nom_voie) AS nom_voie, COUNT(*) AS addresses, MIN(number) AS first_number,
+       MAX(number) AS last_number, SUM(TRY_CAST(trim(latitude) AS DECIMAL(30,15))) FILTER (placed)::DOUBLE / nullif(count_if(placed), 0) AS latitude, SUM(TRY_CAST(trim(longitude) AS DECIMAL(30,15))) FILTER (placed)::DOUBLE / nullif(count_if(placed), 0) AS longitude
+FROM once GROUP BY code_postal, {_PLAIN.format(c="nom_commune")}, {_PLAIN.format(c="nom_voie")}
+"""

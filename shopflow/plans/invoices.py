@@ -213,7 +213,7 @@ def invoice_file_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Expected-result SQL (DuckDB dialect) used by tests to check the jobs above.
 _NUM = "CASE WHEN regexp_full_match(trim({c}), '-?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST(trim({c}) AS DECIMAL(18,6)) END"
 _AMOUNT = f"ROUND(({_NUM.format(c='quantity')}) * ({_NUM.format(c='unitprice')}), 2)"
-_INVOICE_TS = (
+INVOICE_TIMESTAMP_SQL = (
     "COALESCE(try_strptime(invoicedate, '%Y-%m-%d %H:%M:%S'), try_strptime(invoicedate, '%m/%d/%Y %H:%M'))"
 )
 
@@ -228,7 +228,7 @@ FROM (SELECT *, {_AMOUNT} AS a FROM invoices) t
 """
 
 INVOICE_DAILY_TOTALS_SQL = f"""
-SELECT CAST({_INVOICE_TS} AS DATE) AS invoice_date, COUNT(*) AS lines, COUNT(DISTINCT invoiceno) AS invoices,
+SELECT CAST({INVOICE_TIMESTAMP_SQL} AS DATE) AS invoice_date, COUNT(*) AS lines, COUNT(DISTINCT invoiceno) AS invoices,
        CAST(SUM({_AMOUNT}) AS DECIMAL(38,2)) AS total_amount
 FROM invoices GROUP BY 1
 """
@@ -236,14 +236,14 @@ FROM invoices GROUP BY 1
 INVOICE_COUNTRY_QUARTER_INCOME_SQL = f"""
 SELECT country, CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter, COUNT(*) AS lines,
        CAST(SUM(a - CASE WHEN a > 15 THEN 3 ELSE 0 END) AS DECIMAL(38,2)) AS net_income
-FROM (SELECT country, CAST({_INVOICE_TS} AS DATE) AS d, {_AMOUNT} AS a FROM invoices) t
+FROM (SELECT country, CAST({INVOICE_TIMESTAMP_SQL} AS DATE) AS d, {_AMOUNT} AS a FROM invoices) t
 GROUP BY 1, 2, 3
 """
 
 LATE_INVOICE_LINES_SQL = f"""
 SELECT source_file, invoiceno, stockcode, invoice_date, file_date,
        CAST(date_diff('day', invoice_date, file_date) AS INTEGER) AS days_late
-FROM (SELECT source_file, invoiceno, stockcode, CAST({_INVOICE_TS} AS DATE) AS invoice_date,
+FROM (SELECT source_file, invoiceno, stockcode, CAST({INVOICE_TIMESTAMP_SQL} AS DATE) AS invoice_date,
              CASE WHEN regexp_full_match(source_file, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\\.csv')
                   THEN CAST(try_strptime(substr(source_file, 1, 10), '%Y-%m-%d') AS DATE) END AS file_date
       FROM invoices) t
@@ -284,7 +284,7 @@ SELECT source_file, _c0, invoiceno, stockcode, description, quantity, unitprice,
        CAST(quarter(d) AS INTEGER) AS quarter,
        CAST(epoch(CAST(d AS TIMESTAMP)) AS BIGINT) AS date_id,
        strftime(d, '%d-%m-%Y') AS date_format
-FROM (SELECT *, {_INVOICE_TS} AS ts, CAST({_INVOICE_TS} AS DATE) AS d FROM invoices) t
+FROM (SELECT *, {INVOICE_TIMESTAMP_SQL} AS ts, CAST({INVOICE_TIMESTAMP_SQL} AS DATE) AS d FROM invoices) t
 """
 
 
@@ -343,6 +343,6 @@ SELECT country, month, lines, net_income,
        CAST(net_income - lag(net_income) OVER (PARTITION BY country ORDER BY month) AS DECIMAL(38,2)) AS change
 FROM (SELECT country, CAST(date_trunc('month', d) AS DATE) AS month, COUNT(*) AS lines,
              CAST(SUM(a - CASE WHEN a > 15 THEN 3 ELSE 0 END) AS DECIMAL(38,2)) AS net_income
-      FROM (SELECT country, CAST({_INVOICE_TS} AS DATE) AS d, {_AMOUNT} AS a FROM invoices) t
+      FROM (SELECT country, CAST({INVOICE_TIMESTAMP_SQL} AS DATE) AS d, {_AMOUNT} AS a FROM invoices) t
       WHERE d IS NOT NULL GROUP BY 1, 2) m
 """

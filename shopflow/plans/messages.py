@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.messages import (
     is_json_object,
+    message_number,
     order_message_json,
     parse_order_message,
     typed_order_fields,
 )
 from shopflow.plans.orders import ORDER_COLUMNS
+from shopflow.session import work_dir
+from shopflow.sinks.tables import create_table_if_missing, quoted_name
 from shopflow.sinks.topics import publish
 from shopflow.sources.tables import read_table
 
@@ -36,10 +39,7 @@ def quarantine_records(records: DataFrame) -> DataFrame:
 
 
 def _one_record_per_order(records: DataFrame, earliest: bool) -> DataFrame:
-    orderid = F.get_json_object("value", "$.orderid")
-    candidates = records.where(is_json_object("value")).withColumn(
-        "orderid", F.when(orderid.rlike(r"^[0-9]+\z"), orderid.try_cast("bigint"))
-    )
+    candidates = records.withColumn("orderid", message_number("value", "orderid"))
     record = F.struct("timestamp", "topic", "partition", "offset", "value")
     best = candidates.where(F.col("orderid").isNotNull()).groupBy("orderid").agg(
         (F.min(record) if earliest else F.max(record)).alias("r")
@@ -72,9 +72,50 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "order_messages")
 
 
-def order_message_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed order columns of every record whose value is a JSON object."""
-    return parse_records(_records(spark, tables_dir))
+def order_message_parse(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Typed order columns of every record whose value is a JSON object. The other records are set aside in the
+    folder ``quarantine``, which they replace; by default in a new one below the checkpoint folder."""
+    records = _records(spark, tables_dir)
+    quarantine_records(records).write.mode("overwrite").parquet(quarantine or work_dir(spark, "quarantine"))
+    return parse_records(records)
+
+
+def rejected_records(records: DataFrame) -> DataFrame:
+    """Records that can't become an order, with the first reason that applies: ``no value``, ``not an object``
+    (the value isn't exactly one valid JSON object) or ``no order id`` (no string of digits that fits 64 bits)."""
+    reason = (
+        F.when(F.coalesce(F.col("value").rlike(r"^[ \t\n\r]*\z"), F.lit(True)), "no value")
+        .when(~is_json_object("value"), "not an object")
+        .when(message_number("value", "orderid").isNull(), "no order id")
+    )
+    return records.withColumn("reason", reason).where("reason IS NOT NULL").select(*RECORD_ID, "reason", "value")
+
+
+def quarantine_rejects(records: DataFrame, table: str) -> DataFrame:
+    """Add the rejected records to catalog table ``table``, which is made if it is missing, and return it. Records
+    that it already holds are not added again."""
+    spark = records.sparkSession
+    create_table_if_missing(spark, table, "topic STRING, partition INT, offset BIGINT, reason STRING, value STRING")
+    known = spark.table(quoted_name(table)).select(*RECORD_ID)
+    rejected_records(records).join(known, list(RECORD_ID), "left_anti").write.insertInto(quoted_name(table))
+    return spark.table(quoted_name(table))
+
+
+def missing_order_messages(orders: DataFrame, records: DataFrame) -> DataFrame:
+    """``orderid, key, value``: a message for each distinct order header whose id no record holds. Numbers in records
+    may carry a minus or leading zeros."""
+    sent = records.select(message_number("value", "orderid", r"^-?[0-9]+\z").alias("orderid")).where("orderid IS NOT NULL").distinct()
+    missing = orders.select(*ORDER_COLUMNS).distinct().join(sent, "orderid", "left_anti")
+    return missing.select("orderid", F.lit(None).cast("string").alias("key"), order_message_json(missing).alias("value"))
+
+
+def publish_missing_orders(
+    orders: DataFrame, records: DataFrame, topic: str, bootstrap_servers: str,
+    options: Mapping[str, str] | None = None, sink_format: str = "kafka",
+) -> None:
+    """Send the orders that never reached ``topic``, whose records so far are ``records``. Once they are among the
+    records, a second run sends none. See ``shopflow.sinks.topics.publish`` for the delivery settings."""
+    publish(missing_order_messages(orders, records), bootstrap_servers, topic, options, sink_format)
 
 
 def order_message_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,7 +208,7 @@ _OBJECTS = (
     "(SELECT *, CAST(value AS JSON) AS j FROM order_messages "
     "WHERE json_valid(value) AND json_type(CAST(value AS JSON)) = 'OBJECT')"
 )
-_DIGITS = "CASE WHEN regexp_full_match(j->>'{f}', '[0-9]+') THEN TRY_CAST(j->>'{f}' AS {t}) END"
+_DIGITS = "CASE WHEN json_type(j->'{f}') = 'VARCHAR' AND regexp_full_match(j->>'{f}', '[0-9]+') THEN TRY_CAST(j->>'{f}' AS {t}) END"
 _TYPED = f"""
        {_DIGITS.format(f='orderid', t='BIGINT')} AS orderid,
        {_DIGITS.format(f='customerid', t='BIGINT')} AS customerid,
@@ -223,6 +264,21 @@ ORDER_JSON_PUBLISH_SQL = f"SELECT CAST(NULL AS VARCHAR) AS key, CAST({_ORDER_JSO
 
 KEYED_MESSAGE_PUBLISH_SQL = f"SELECT CAST(orderid AS VARCHAR) AS key, CAST({_ORDER_JSON} AS VARCHAR) AS value FROM shop_orders"
 
+ORDER_MESSAGE_REJECTS_SQL = f"""
+SELECT topic, partition, "offset", reason, value FROM (
+  SELECT *, CASE WHEN value IS NULL OR regexp_full_match(value, '[ \\t\\n\\r]*') THEN 'no value'
+                 WHEN NOT json_valid(value) OR json_type(TRY_CAST(value AS JSON)) <> 'OBJECT' THEN 'not an object'
+                 WHEN {_DIGITS.format(f='orderid', t='BIGINT').replace("j->", "TRY_CAST(value AS JSON)->")} IS NULL THEN 'no order id' END AS reason
+  FROM order_messages) WHERE reason IS NOT NULL
+"""
+
+MISSING_ORDER_PUBLISH_SQL = f"""
+SELECT orderid, CAST(NULL AS VARCHAR) AS key, CAST({_ORDER_JSON} AS VARCHAR) AS value FROM (SELECT DISTINCT * FROM shop_orders)
+WHERE orderid NOT IN (SELECT TRY_CAST(j->>'orderid' AS BIGINT) FROM {_OBJECTS} t
+                      WHERE json_type(j->'orderid') = 'VARCHAR' AND regexp_full_match(j->>'orderid', '-?[0-9]+')
+                        AND TRY_CAST(j->>'orderid' AS BIGINT) IS NOT NULL)
+"""
+
 ORDER_MESSAGE_MERGE_SQL = f"""
 WITH m AS (
   SELECT * FROM (
@@ -245,3 +301,16 @@ def merge_order_messages(spark: SparkSession, table: str, records: DataFrame, ro
 
     replace_table(spark, merged_orders(spark.table(table), records), table, root)
     return spark.table(table)
+
+
+CUSTOMER_ORDER_SESSIONS_SQL = f"""
+WITH orders AS (
+  SELECT {_DIGITS.format(f='customerid', t='BIGINT')} AS customerid, try_strptime(j->>'orderdate', '%Y-%m-%d %H:%M:%S') AS orderdate,
+         TRY_CAST(j->>'totalprice' AS BIGINT) AS price
+  FROM (SELECT CAST(value AS JSON) AS j FROM ({ORDER_MESSAGE_DEDUP_SQL}))),
+begun AS (SELECT *, coalesce(orderdate - lag(orderdate) OVER w >= INTERVAL 24 HOUR, true) AS apart FROM orders
+          WHERE customerid IS NOT NULL AND orderdate IS NOT NULL WINDOW w AS (PARTITION BY customerid ORDER BY orderdate)),
+numbered AS (SELECT *, SUM(apart::INT) OVER (PARTITION BY customerid ORDER BY orderdate ROWS UNBOUNDED PRECEDING) AS session FROM begun)
+SELECT customerid, MIN(orderdate) AS session_start, MAX(orderdate) AS session_end, COUNT(*) AS orders, CAST(SUM(price) AS BIGINT) AS total_price
+FROM numbered GROUP BY customerid, session
+"""

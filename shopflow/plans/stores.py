@@ -6,9 +6,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.operators.asof import latest_before
 from shopflow.operators.wide_columns import CELL_COLUMNS, ORDER_MAPPING, ColumnMapping, cells_to_rows, rows_to_cells
 from shopflow.plans.orders import order_cell_values
 from shopflow.sinks.tables import create_table_if_missing
+from shopflow.sources.tables import read_table
 
 MAPPED_VIEW = "orders_mapped"
 
@@ -61,3 +63,45 @@ def upsert_orders(spark: SparkSession, store: str, orders: DataFrame, regions: i
     version = F.lit(newest).cast("timestamp") + F.expr("INTERVAL 1 SECOND") if newest is not None else F.current_timestamp()
     _append_cells(latest.withColumn("version", version), store, regions)
     return mapped_orders(spark, store)
+
+
+def row_history(cells: DataFrame, mapping: ColumnMapping = ORDER_MAPPING) -> DataFrame:
+    """What each mapped row looked like over time: a row for each longest period in which no column changes.
+
+    A column holds the value of its newest cell version, and NULL before the first. ``valid_from`` is inclusive;
+    ``valid_to`` is the start of the next period, and NULL for the one that still lasts. Versions of one time change
+    the row together; a version that repeats the current value starts no period.
+    """
+    names = [name for name, _, _ in mapping.columns]
+    own = [(F.col("family") == family) & (F.col("qualifier") == qualifier) for _, family, qualifier in mapping.columns]
+    put = [F.max(F.when(mine, F.struct("value"))).alias(name) for name, mine in zip(names, own)]
+    mapped = cells.where(F.col("version").isNotNull() & F.greatest(*own))
+    changes = latest_before(mapped.groupBy("row_key", F.col("version").alias("valid_from")).agg(*put), ["row_key"], "valid_from", names)
+    before = lambda name: F.col(f"before_{name}")
+    state = {name: F.coalesce(name, before(name))["value"] for name in names}
+    first = F.coalesce(*[before(name) for name in names]).isNull()
+    changed = F.lit(False)
+    for name in names:
+        changed = changed | ~state[name].eqNullSafe(before(name)["value"])
+    periods = changes.where(first | changed).select("row_key", "valid_from", *[state[name].alias(name) for name in names])
+    ended = latest_before(periods, ["row_key"], "valid_from", ["valid_from"], newest_first=True)
+    return ended.select(F.col("row_key").alias(mapping.row_key), "valid_from", F.col("before_valid_from").alias("valid_to"), *names)
+
+
+def order_store_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each order of the wide-column store looked like at any time."""
+    return row_history(read_table(spark, tables_dir, "order_cells"))
+
+
+_COLUMNS = [(name, f"family = '{family}' AND qualifier = '{qualifier}'") for name, family, qualifier in ORDER_MAPPING.columns]
+_NAMES = ", ".join(name for name, _ in _COLUMNS)
+ORDER_STORE_HISTORY_SQL = f"""
+WITH times AS (SELECT DISTINCT row_key, version FROM order_cells WHERE {" OR ".join(f"({own})" for _, own in _COLUMNS)}),
+states AS (SELECT row_key, version, {", ".join(
+    f"(SELECT arg_max(value, c.version) FROM order_cells c WHERE c.row_key = t.row_key AND c.version <= t.version AND {own}) AS {name}"
+    for name, own in _COLUMNS)} FROM times t),
+starts AS (SELECT * FROM states WINDOW w AS (PARTITION BY row_key ORDER BY version)
+           QUALIFY row_number() OVER w = 1 OR row({_NAMES}) IS DISTINCT FROM lag(row({_NAMES})) OVER w)
+SELECT row_key AS order_id, version AS valid_from, lead(version) OVER (PARTITION BY row_key ORDER BY version) AS valid_to, {_NAMES}
+FROM starts
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.text import control_trim, space_tokens
@@ -108,3 +108,38 @@ WORD_COUNT_SQL = f"SELECT word, COUNT(*) AS count FROM ({_TOKENS_SQL}) x GROUP B
 WORD_COUNT_TEXT_EXPORT_SQL = (
     f"SELECT '(' || word || ',' || CAST(COUNT(*) AS VARCHAR) || ')' AS line FROM ({_TOKENS_SQL}) x GROUP BY word"
 )
+
+
+# A letter or decimal digit of any script, and what follows it directly, combining marks included.
+WORD_PATTERN = r"[\p{L}\p{Nd}][\p{L}\p{Nd}\p{M}]*"
+
+
+def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words of each file that set it apart: used often there, and in few other files.
+
+    A word's score is its uses in the file times the logarithm of all files over the files with the word. Case and
+    punctuation don't matter. Equal scores are ordered by word. Files without words have no rows but count as files.
+    """
+    words = lines.select("file_name", F.explode(F.regexp_extract_all(F.lower("line"), F.lit(WORD_PATTERN), F.lit(0))).alias("word"))
+    uses = words.groupBy("file_name", "word").agg(F.count("*").alias("uses"))
+    files = uses.groupBy("word").agg(F.count("*").alias("files"))
+    n = lines.select(F.count_distinct("file_name").alias("n")).scalar()
+    scored = uses.join(files, "word").withColumn("score", F.round(F.col("uses") * F.log(n / F.col("files")), 6))
+    place = F.row_number().over(Window.partitionBy("file_name").orderBy(F.desc("score"), "word"))
+    return scored.withColumn("place", place).where(F.col("place") <= k).select("file_name", "place", "word", "uses", "files", "score")
+
+
+def note_file_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keywords of each note file, to label and search the files by."""
+    return file_keywords(_lines(spark, tables_dir))
+
+
+NOTE_FILE_KEYWORDS_SQL = f"""
+WITH uses AS (SELECT file_name, word, COUNT(*) AS uses
+              FROM (SELECT file_name, unnest(regexp_extract_all(lower(line), '{WORD_PATTERN}')) AS word FROM text_lines) GROUP BY 1, 2),
+files AS (SELECT word, COUNT(*) AS files FROM uses GROUP BY 1),
+scored AS (SELECT file_name, word, uses, files,
+                  ROUND(uses * ln((SELECT COUNT(DISTINCT file_name) FROM text_lines) / files), 6) AS score FROM uses JOIN files USING (word))
+SELECT file_name, CAST(row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word) AS INTEGER) AS place, word, uses, files, score
+FROM scored QUALIFY place <= 10
+"""

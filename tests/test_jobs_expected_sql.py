@@ -2,7 +2,8 @@
 
 import pytest
 
-from shopflow.plans import addresses, exports, invoices, messages, orders, quality, sales, text
+from shopflow.plans import addresses, baskets, customers, exports, invoices, messages, orders, quality, returns, sales, stores, text
+from shopflow.sources.tables import read_table
 from tests.oracle import data_dir, diff, rows_of_spark, rows_of_sql
 
 JOBS = {
@@ -62,6 +63,19 @@ JOBS = {
     "addresses_outside_department": (addresses.addresses_outside_department, addresses.ADDRESSES_OUTSIDE_DEPARTMENT_SQL),
     "order_line_ship_delay": (sales.order_line_ship_delay, sales.ORDER_LINE_SHIP_DELAY_SQL),
     "campaign_revenue": (sales.campaign_revenue, sales.CAMPAIGN_REVENUE_SQL),
+    "invoice_cancellation_match": (returns.invoice_cancellation_match, returns.INVOICE_CANCELLATION_MATCH_SQL),
+    "product_pairs_in_orders": (baskets.product_pairs_in_orders, baskets.PRODUCT_PAIRS_IN_ORDERS_SQL),
+    "order_store_history": (stores.order_store_history, stores.ORDER_STORE_HISTORY_SQL),
+    "note_file_keywords": (text.note_file_keywords, text.NOTE_FILE_KEYWORDS_SQL),
+    "customer_retention_cohorts": (customers.customer_retention_cohorts, customers.CUSTOMER_RETENTION_COHORTS_SQL),
+    "street_directory": (
+        lambda s, d: addresses.street_directory(read_table(s, d, "addresses")), addresses.STREET_DIRECTORY_BUILD_SQL
+    ),
+    "missing_order_messages": (
+        lambda s, d: messages.missing_order_messages(read_table(s, d, "shop_orders"), read_table(s, d, "order_messages")),
+        messages.MISSING_ORDER_PUBLISH_SQL,
+    ),
+    "rejected_records": (lambda s, d: messages.rejected_records(read_table(s, d, "order_messages")), messages.ORDER_MESSAGE_REJECTS_SQL),
 }
 
 

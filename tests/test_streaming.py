@@ -6,6 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from shopflow.sources.topics import RECORD_SCHEMA, read_record_files_stream
+from shopflow.streaming import changes
 from shopflow.streaming import orders as order_stream
 from shopflow.streaming.invoices import append_invoice_files
 
@@ -82,10 +83,30 @@ def test_dedup_keeps_earliest_even_when_late(spark, tmp_path):
         order_stream.dedup_updates(read_record_files_stream(spark, landing, 1), log, ck).awaitTermination()
     kept = {r.orderid: (r.topic, r.partition, r.offset) for r in order_stream.read_dedup(spark, log).collect()}
     assert kept == {1: ("orders_retry", 0, 0), 2: ("orders", 0, 1)}
-    revenue = {r.state: (r.orders, r.total_price) for r in order_stream.read_state_revenue(spark, log).collect()}
+
+
+def test_state_totals_count_the_earliest_record_even_when_late(spark, tmp_path):
+    landing, kept, ck = (str(tmp_path / n) for n in ("landing", "kept", "ck"))
+    for rows in (FIRST, REST):
+        land(spark, landing, rows)
+        changes.state_totals(read_record_files_stream(spark, landing, 1), kept, ck).awaitTermination()
+    revenue = {r.state: (r.orders, r.total_price) for r in changes.read_state_totals(spark, kept).collect()}
     assert revenue == {"NY": (1, 7), "CA": (1, 5)}
 
 
+def test_a_run_stops_with_records_waiting_and_the_next_one_reads_them(spark, tmp_path):
+    landing, target, ck = (str(tmp_path / n) for n in ("landing", "out", "ck"))
+    land(spark, landing, FIRST)
+    land(spark, landing, REST)
+    stream = read_record_files_stream(spark, landing, 1)
+    query = order_stream.ingest(stream, target, ck, available_now=False, interval="1 day")
+    order_stream.stop_after_batch(query)
+    assert spark.read.parquet(target).count() in (len(FIRST), len(REST))
+    order_stream.ingest(stream, target, ck).awaitTermination()
+    got = sorted((r.topic, r.partition, r.offset) for r in spark.read.parquet(target).collect())
+    assert got == sorted((r[0], r[1], r[2]) for r in FIRST + REST)
+
+
 def test_invoice_files_picked_up_once(spark, tmp_path):
     landing, table, ck = (str(tmp_path / n) for n in ("landing", "t", "ck"))
     (tmp_path / "landing").mkdir()
