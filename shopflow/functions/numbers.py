@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,18 +47,30 @@ def parse_whole_half_up(c: Column | str) -> Column:
 
 
 def parsed_product(a: Column | str, b: Column | str) -> Column:
-    """The product of two decimal texts rounded half up to cents; NULL only if it exceeds 32 integer digits.
+    """The product of two decimal texts rounded half away from zero to cents.
 
-    Values of up to twelve integer and six fractional digits multiply exactly; longer ones are read with
-    twenty and eighteen digits.
+    Exact as long as both texts have up to 38 digits together, leading zeros aside; beyond that, factors are read with
+    18 decimals. NULL if either is no plain decimal number or the product exceeds 36 integer digits.
     """
-    short = [parse_decimal_text(x) for x in (a, b)]
-    long = [parse_decimal_text(x, 38, 18) for x in (a, b)]
-    exact = F.coalesce((short[0] == long[0]) & (short[1] == long[1]), F.lit(False))
-    product = F.when(exact, (short[0] * short[1]).cast("decimal(38,12)")).otherwise(F.lit(None))
-    return F.coalesce(F.round(product, 2).cast("decimal(38,2)"), F.round(F.try_multiply(*long), 2).cast("decimal(38,2)"))
-
-
-def round_half_up(c: Column, places: int = 2) -> Column:
-    """Round a decimal half away from zero (Spark's ``round`` on decimals)."""
-    return F.round(c, places)
+    texts = [F.trim(F.col(x) if isinstance(x, str) else x) for x in (a, b)]
+    usual = [t.try_cast(f"decimal({PARSE_PRECISION},{PARSE_SCALE})") for t in texts]
+    short, plain = (F.coalesce(texts[0].rlike(p) & texts[1].rlike(p), F.lit(False)) for p in (_SHORT_DECIMAL_PATTERN, DECIMAL_TEXT_PATTERN))
+    return F.when(short, F.round(usual[0] * usual[1], 2).cast("decimal(38,2)")).when(plain, _product_by_digits(*texts))
+
+
+# Numbers that fit decimal(18,6), so that the product of two of them is exact.
+_SHORT_DECIMAL_PATTERN = r"^-?[0-9]{1,12}(\.[0-9]{1,6})?\z"
+
+
+def _product_by_digits(a: Column, b: Column) -> Column:
+    """The product of two plain decimal texts: both as whole numbers, and the rounding decided by the digit after the cents."""
+    digits = F.try_multiply(*[F.regexp_replace(x, r"[-.]", "").try_cast("decimal(38,0)") for x in (a, b)]).try_cast("decimal(38,0)")
+    decimals = F.length(F.regexp_extract(a, r"\.(.*)", 1)) + F.length(F.regexp_extract(b, r"\.(.*)", 1))
+    beyond = F.greatest(decimals - 2, F.lit(0))
+    text = F.concat(F.repeat(F.lit("0"), beyond + 1), digits.cast("string"), F.repeat(F.lit("0"), F.greatest(2 - decimals, F.lit(0))))
+    cut = F.length(text) - beyond
+    up = F.when(F.substring(text, cut + 1, F.lit(1)) >= "5", 1).otherwise(0)
+    cents = F.substring(text, F.lit(1), cut).try_cast("decimal(36,0)") + up
+    sign = F.when(F.startswith(a, F.lit("-")) != F.startswith(b, F.lit("-")), -1).otherwise(1)
+    rough = F.round(F.try_multiply(a.try_cast("decimal(38,18)"), b.try_cast("decimal(38,18)")), 2)
+    return F.coalesce((cents * sign * F.lit(Decimal("0.01"))).try_cast("decimal(38,2)"), rough.try_cast("decimal(38,2)"))

@@ -176,13 +176,13 @@ WHERE department IN (SELECT department FROM department_boxes)
 def address_coordinate_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per department: addresses, and those whose latitude or longitude is missing, written with a
     decimal comma, or otherwise not a plain decimal number (after trimming spaces)."""
-    from shopflow.functions.numbers import parse_decimal_text
-
     addr = with_department(read_table(spark, tables_dir, "addresses"))
     lat, lon = F.col("latitude"), F.col("longitude")
     missing = lat.isNull() | lon.isNull()
     comma = F.coalesce(lat.contains(","), F.lit(False)) | F.coalesce(lon.contains(","), F.lit(False))
-    bad = (lat.isNotNull() & parse_decimal_text(lat).isNull()) | (lon.isNotNull() & parse_decimal_text(lon).isNull())
+    bad = F.lit(False)
+    for place in (lat, lon):
+        bad = bad | F.coalesce(~F.trim(place).rlike(DECIMAL_TEXT_PATTERN), F.lit(False))
     return addr.groupBy("code_depart").agg(
         F.count(F.lit(1)).alias("addresses"),
         F.count(F.when(missing, F.lit(1))).alias("missing_coordinates"),
@@ -236,11 +236,11 @@ def street_directory_build(spark: SparkSession, files: str | Iterable[str]) -> D
     return street_directory(read_address_file(spark, files))
 
 
-_PLAIN = "regexp_replace(lower(strip_accents({c})), '[^\\p{{L}}\\p{{Nd}}]', '', 'g')"
+_FOLDED = "regexp_replace(lower(strip_accents({c})), '[^\\p{{L}}\\p{{Nd}}]', '', 'g')"
 _PLACED = " AND ".join(f"regexp_full_match(trim({c}), '-?[0-9]+(\\.[0-9]+)?')" for c in ("latitude", "longitude"))
 STREET_DIRECTORY_BUILD_SQL = f"""
 WITH once AS (SELECT DISTINCT ON (id_bano) *, TRY_CAST(regexp_extract(num_voie, '^[0-9]+') AS BIGINT) AS number, {_PLACED} AS placed FROM addresses)
 SELECT code_postal, MIN(nom_commune) AS nom_commune, MIN(nom_voie) AS nom_voie, COUNT(*) AS addresses, MIN(number) AS first_number,
        MAX(number) AS last_number, SUM(TRY_CAST(trim(latitude) AS DECIMAL(30,15))) FILTER (placed)::DOUBLE / nullif(count_if(placed), 0) AS latitude, SUM(TRY_CAST(trim(longitude) AS DECIMAL(30,15))) FILTER (placed)::DOUBLE / nullif(count_if(placed), 0) AS longitude
-FROM once GROUP BY code_postal, {_PLAIN.format(c="nom_commune")}, {_PLAIN.format(c="nom_voie")}
+FROM once GROUP BY code_postal, {_FOLDED.format(c="nom_commune")}, {_FOLDED.format(c="nom_voie")}
 """

@@ -261,14 +261,14 @@ def customer_order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("_rows"),
         F.min("orderdate").alias("_first"),
         F.max("orderdate").alias("_last"),
-        F.sum(parse_decimal_text("totalprice")).alias("_total"),
+        F.sum(parse_decimal_text("totalprice", 38, 18)).alias("_total"),
     )
     return per_order.groupBy("customerid").agg(
         F.sum("_rows").alias("order_rows"),
         F.count(F.lit(1)).alias("orders"),
         F.min("_first").alias("first_order"),
         F.max("_last").alias("last_order"),
-        F.sum("_total").cast("decimal(38,2)").alias("total_price"),
+        F.sum("_total").try_cast("decimal(38,2)").alias("total_price"),
     )
 
 

@@ -46,6 +46,8 @@ def test_amount_matches_python(spark):
     rng = random.Random(11)
     texts = random_texts(8, 200)
     pairs = [(rng.choice(texts), rng.choice(texts)) for _ in range(400)]
+    long = ["0.0049999999", "-0.005", "1", "0.00500000000000000001", "123456789012345.995", "-3", "0.1", "10", "100000000000000000000"]
+    pairs += [(q, p) for q in long for p in long if len(q + p) < 38]
     df = spark.createDataFrame([(i, q, p) for i, (q, p) in enumerate(pairs)], "i int, quantity string, unitprice string")
     got = {r.i: r.a for r in df.select("i", invoice_amount().alias("a")).collect()}
 
