@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,14 +61,9 @@ _SHORT_DECIMAL_PATTERN = r"^-?[0-9]{1,12}(\.[0-9]{1,6})?\z"
 
 
 def _product_by_digits(a: Column, b: Column) -> Column:
-    """The product of two plain decimal texts: both as whole numbers, and the rounding decided by the digit after the cents."""
-    digits = F.try_multiply(*[F.regexp_replace(x, r"[-.]", "").try_cast("decimal(38,0)") for x in (a, b)]).try_cast("decimal(38,0)")
+    """The product of two plain decimal texts: both are multiplied as whole numbers, and the text of the result with its
+    exponent is rounded once, as it is read."""
+    whole = F.try_multiply(*[F.replace(x, F.lit("."), F.lit("")).try_cast("decimal(38,0)") for x in (a, b)])
     decimals = F.length(F.regexp_extract(a, r"\.(.*)", 1)) + F.length(F.regexp_extract(b, r"\.(.*)", 1))
-    beyond = F.greatest(decimals - 2, F.lit(0))
-    text = F.concat(F.repeat(F.lit("0"), beyond + 1), digits.cast("string"), F.repeat(F.lit("0"), F.greatest(2 - decimals, F.lit(0))))
-    cut = F.length(text) - beyond
-    up = F.when(F.substring(text, cut + 1, F.lit(1)) >= "5", 1).otherwise(0)
-    cents = F.substring(text, F.lit(1), cut).try_cast("decimal(36,0)") + up
-    sign = F.when(F.startswith(a, F.lit("-")) != F.startswith(b, F.lit("-")), -1).otherwise(1)
-    rough = F.round(F.try_multiply(a.try_cast("decimal(38,18)"), b.try_cast("decimal(38,18)")), 2)
-    return F.coalesce((cents * sign * F.lit(Decimal("0.01"))).try_cast("decimal(38,2)"), rough.try_cast("decimal(38,2)"))
+    rough = F.try_multiply(a.try_cast("decimal(38,18)"), b.try_cast("decimal(38,18)"))
+    return F.coalesce(F.concat(whole.cast("string"), F.lit("E-"), decimals), rough.cast("string")).try_cast("decimal(38,2)")
