@@ -3,15 +3,15 @@
 Two sets with a similarity of ``percent`` / 100 differ in a bounded number of n-grams, so if the n-grams
 are dealt into one class more than that, the two agree on a whole class. A document is therefore indexed
 under token combinations: each class of its prefix gives one key made of all its n-grams in that class (a
-single one, where the class holds no more). Documents that share a key form candidate clusters, inside
-which similarities are computed exactly.
+single one, where the class holds no more). Similarities are computed exactly, and only between documents that
+share a key.
 
-A passage that many unlike documents share fills some classes alone and would chain all of them into one
-cluster. Keys made of common n-grams alone are therefore left out, but only for sets that agree with every
-similar set on another key too, so that no link is lost.
+A passage that many unlike documents share fills some classes alone and would make candidates of all of them.
+Keys made of common n-grams alone are therefore left out, but only for sets that agree with every similar set on
+another key too, so that no link is lost.
 
-No pairs are listed within a group. Equal sets are one node. A cluster's members are compared with its
-most typical member; only those that are not similar enough to it are compared with all the others.
+No pairs are listed within a group. Equal sets are one node. The sets of a key form a star around one of them.
+They are compared with their centres; only those that stay apart from one are compared with the rest of its star.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from shopflow.llm.hashing import grouped, mixed, words
 from shopflow.llm.slabs import PART_BYTES, Slab, id_list, over_slabs, pack_columns, parcels, stored, unpack_columns
 
 NO_ID = 2**63 - 1  # stands for a null id
-MEMBERS = 4000  # members of a cluster in one block; a task compares two blocks
+MEMBERS = 4000  # members of a star in one block; a task compares two blocks
 TOKENS = 4_000_000  # n-grams of all members in one block
 OFTEN = 8  # n-grams that one of so many sets holds are compared by a matrix product
 COMMON = 32  # sets that hold a common n-gram, at least
@@ -68,13 +68,8 @@ def near_copy_groups(docs: DataFrame, n: int = 5, percent: int = 80, text: str =
     links = found.where("body is not null").select("part", "body").groupBy("part").applyInArrow(_meet, "node long, centre long, shared long")
     links = found.where("centre is not null").select("node", "centre", "shared").unionByName(links)
     links = stored(links.groupBy("node", "centre").agg(F.sum("shared").alias("shared")), "candidates")
-    clusters = components(links.where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")))
-    known = nodes.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
-    typical = links.groupBy("node").agg(F.sum("shared").alias("shared"))
-    members = clusters.join(typical, "node", "left").join(known, "node").select(
-        "node", F.col("root").alias("cluster"), "doc_id", F.least(F.lit(1.0), F.coalesce("shared", F.lit(0)) / F.col("keys")).alias("typical")
-    )
-    similar = _similar(docs, stored(members, "members"), n, percent)
+    known = nodes.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    similar = _similar(docs, links.where("node != centre"), known, n, percent)
     groups = components(similar)
     labelled = nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = labelled.where("size > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
@@ -106,8 +101,12 @@ def common_ngrams(docs: DataFrame, n: int) -> np.ndarray:
     return np.sort(np.asarray(found).astype(np.int64).view(np.uint64))
 
 
-def _similar(docs: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links ``a, b`` that connect whatever similar enough sets connect, for candidates ``members``."""
+def _similar(docs: DataFrame, stars: DataFrame, known: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect whatever similar enough sets connect.
+
+    ``stars`` has ``node, centre, shared``: sets that share an index key are all linked to the same centre. ``known``
+    names a document for each set.
+    """
 
     def sets(slab: Slab) -> Iterator[pa.RecordBatch]:
         found = ShingleSets(slab, n)
@@ -115,36 +114,46 @@ def _similar(docs: DataFrame, members: DataFrame, n: int, percent: int) -> DataF
         tokens = pa.ListArray.from_arrays(offsets, pa.array(found.hashes.view(np.int64)))
         yield pa.record_batch([pa.array(found.nodes), tokens], ["node", "tokens"])
 
-    ids = id_list(members.select(F.col("doc_id").alias("wanted")).distinct())
+    members = stars.select("node").unionByName(stars.select(F.col("centre").alias("node"))).distinct()
+    ids = id_list(known.join(members, "node").select(F.col("doc_id").alias("wanted")).distinct())
     wanted = docs.join(ids, F.coalesce("doc_id", F.lit(NO_ID)) == F.col("wanted"), "left_semi")
     tokens = over_slabs(wanted, sets, "node long, tokens array<long>").groupBy("node").agg(F.first("tokens").alias("tokens"))
-    held = stored(tokens.join(members.select("node", "cluster", "typical"), "node"), "candidate-sets")
-    centres = held.groupBy("cluster").agg(
-        F.max_by("node", F.struct("typical", "node")).alias("centre"), F.count("*").alias("members"),
-        F.ceil(F.greatest(F.count("*") / MEMBERS, F.sum(F.size("tokens")) / TOKENS)).alias("blocks"),
-    )
-    centres = stored(centres, "typical-members")
-    typical = held.join(id_list(centres.select(F.col("centre").alias("node"))), "node", "left_semi")
-    centres = stored(typical.select(F.col("node").alias("centre"), F.col("tokens").alias("typical_tokens")).join(centres, "centre"), "centres")
-    common = F.size(F.array_intersect("tokens", "typical_tokens"))
-    union = F.size("tokens") + F.size("typical_tokens") - common
-    near = stored(
-        held.join(centres, "cluster").where("node != centre")
-        .select("cluster", "node", "centre", "members", "blocks", (common * 100 >= union * percent).alias("linked")),
-        "compared",
-    )
-    rest = near.where("NOT linked AND members > 2").select("cluster", "node", "blocks")
-    spread = rest.groupBy("cluster").agg(F.first("blocks").alias("blocks"))
-    tokens = held.select("cluster", "node", "tokens")
+    held = stored(tokens, "candidate-sets")
+
+    # Most sets are similar to the centre that they share most keys with; the others are compared with all their centres.
+    best = stars.groupBy("node").agg(F.max_by("centre", F.struct("shared", "centre")).alias("centre"))
+    links = _linked(best, held, percent)
+    links = links.unionByName(_linked(_open(stars, links), held, percent))
+    # Who is still apart from a centre may be similar to another set of its star.
+    left_over = stored(_open(stars, links), "left-over")
+    spread = left_over.select("centre").distinct().join(stars, "centre").join(held.select("node", F.size("tokens").alias("size")), "node")
+    blocks = F.ceil(F.greatest(F.count("*") / MEMBERS, F.sum("size") / TOKENS))
+    blocks = stored(spread.groupBy("centre").agg(blocks.alias("blocks"), F.count("*").alias("members")).where("members > 1").drop("members"), "stars")
     own, every = F.pmod(F.hash("node").cast("long"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    against = tokens.join(spread, "cluster").select("cluster", own.alias("column"), every.alias("row"), "node", "tokens", F.lit(False).alias("left_over"))
-    left_over = tokens.join(rest.drop("cluster"), "node").select(
-        "cluster", every.alias("column"), own.alias("row"), "node", "tokens", F.lit(True).alias("left_over")
-    )
-    others = against.unionByName(left_over).groupBy("cluster", "column", "row").applyInArrow(
+    against = stars.join(blocks, "centre").select("centre", own.alias("column"), every.alias("row"), "node", F.lit(False).alias("left_over"))
+    rest = left_over.join(blocks, "centre").select("centre", every.alias("column"), own.alias("row"), "node", F.lit(True).alias("left_over"))
+    others = against.unionByName(rest).join(held, "node").groupBy("centre", "column", "row").applyInArrow(
         lambda table: _compare(table, percent), "a long, b long"
     )
-    return near.where("linked").select(F.col("node").alias("a"), F.col("centre").alias("b")).unionByName(others)
+    return links.unionByName(others)
+
+
+def _linked(pairs: DataFrame, held: DataFrame, percent: int) -> DataFrame:
+    """Those ``pairs`` of node and centre that are similar enough, as links ``a, b``."""
+    centres = held.select(F.col("node").alias("centre"), F.col("tokens").alias("centre_tokens"))
+    common = F.size(F.array_intersect("tokens", "centre_tokens"))
+    union = F.size("tokens") + F.size("centre_tokens") - common
+    near = pairs.join(held, "node").join(centres, "centre").where(common * 100 >= union * percent)
+    return stored(near.select(F.col("node").alias("a"), F.col("centre").alias("b")), "similar")
+
+
+def _open(stars: DataFrame, links: DataFrame) -> DataFrame:
+    """``node, centre`` of the stars that ``links`` do not connect."""
+    groups = stored(components(links), "groups")
+    of = lambda name: groups.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
+    joined = stars.join(of("node"), "node", "left").join(of("centre"), "centre", "left")
+    apart = F.coalesce("node_root", "node") != F.coalesce("centre_root", "centre")
+    return joined.where(apart).select("node", "centre")
 
 
 def _compare(table: pa.Table, percent: int) -> pa.Table:
