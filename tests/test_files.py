@@ -192,3 +192,21 @@ def test_replace_table_with_unusual_names_and_paths(spark, tmp_path):
     replace_table(spark, df, "order", root)
     replace_table(spark, df.union(df), "order", root)
     assert spark.table("`order`").count() == 2
+
+
+def test_lines_of_a_file_in_many_splits_are_numbered_through(spark, tmp_path):
+    lines = [f"{i} {'x' * (i % 97)}" if i % 5 else "" for i in range(3000)]
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "long file.txt").write_text("\n".join(lines) + "\n")
+    (tmp_path / "b.txt").write_text("one\r\n\ntwo")
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "7000")
+    try:
+        rows = read_text_lines(spark, str(tmp_path), "*.txt")
+        assert rows.rdd.getNumPartitions() > 1
+        found = sorted(map(tuple, rows.collect()))
+    finally:
+        spark.conf.set(setting, before)
+    expected = [("a/long file.txt", i, line) for i, line in enumerate(lines, 1)]
+    assert found == expected + [("b.txt", 1, "one\r"), ("b.txt", 2, ""), ("b.txt", 3, "two")]
