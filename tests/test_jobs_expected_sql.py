@@ -68,9 +68,6 @@ JOBS = {
     "order_store_history": (stores.order_store_history, stores.ORDER_STORE_HISTORY_SQL),
     "note_file_keywords": (text.note_file_keywords, text.NOTE_FILE_KEYWORDS_SQL),
     "customer_retention_cohorts": (customers.customer_retention_cohorts, customers.CUSTOMER_RETENTION_COHORTS_SQL),
-    "street_directory": (
-        lambda s, d: addresses.street_directory(read_table(s, d, "addresses")), addresses.STREET_DIRECTORY_BUILD_SQL
-    ),
     "missing_order_messages": (
         lambda s, d: messages.missing_order_messages(read_table(s, d, "shop_orders"), read_table(s, d, "order_messages")),
         messages.MISSING_ORDER_PUBLISH_SQL,

@@ -2,9 +2,20 @@
 
 import math
 
-from shopflow.plans.addresses import ADDRESS_SCHEMA, read_address_file, street_directory
+import pytest
+
+from shopflow.plans.addresses import ADDRESS_SCHEMA, STREET_DIRECTORY_BUILD_SQL, read_address_file, street_directory
 from shopflow.plans.text import file_keywords
 from shopflow.sinks.files import write_single_csv
+from shopflow.sources.tables import read_table
+from tests.oracle import data_dir, diff, rows_of_spark, rows_of_sql
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_street_directory_matches_expected_sql(spark, scale):
+    folder = data_dir(scale)
+    found = street_directory(read_table(spark, folder, "addresses"))
+    assert not diff(rows_of_spark(found), rows_of_sql(folder, STREET_DIRECTORY_BUILD_SQL))
 
 
 def test_streets_join_spellings(spark, tmp_path):
