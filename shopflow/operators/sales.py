@@ -109,19 +109,11 @@ def revenue_by_header(
     return joined.groupBy(*[F.col(k) if isinstance(k, str) else k for k in headers.columns[1:]]).agg(*aggs)
 
 
-def revenue_by(df: DataFrame, keys: list[str], places: int = 2, out: str = "total_amount") -> DataFrame:
-    """Sum of per-line rounded amounts per group; partial sums are combined map-side."""
-    return df.groupBy(*keys).agg(F.sum(line_amount(places=places)).alias(out))
+UNDATED_PARTS = 64  # tasks over which the undated rows of one partition are spread
 
 
 def running_total_newest_first(
-    df: DataFrame,
-    partition: str,
-    order: str,
-    value: Column,
-    out: str,
-    day_unit: str = "hour",
-    bucket_totals: DataFrame | None = None,
+    df: DataFrame, partition: str, order: str, value: Column, out: str, day_unit: str = "hour"
 ) -> DataFrame:
     """Add ``out``: the sum of ``value`` over rows of the same ``partition`` whose ``order`` is later
     than or equal to the row's own (a RANGE frame, so ties share one total). Rows with a NULL
@@ -131,36 +123,27 @@ def running_total_newest_first(
     all rows. Instead the frame is split in two: a window within (partition, time bucket of
     ``day_unit``), which spreads a hot partition over its buckets, plus the total of all later
     buckets, taken from a small table with one row per (partition, bucket); that table is
-    bounded by the calendar, not by the row count. Both parts key on one non-NULL struct of
-    (partition, bucket) (struct equality treats NULL fields as equal), so the join back needs no
-    new exchange of the large side.
-
-    ``bucket_totals`` may supply that table precomputed (columns ``partition``, ``_bucket`` =
-    ``date_trunc(day_unit, order)`` and ``_bucket_total``), e.g. from a cheaper pre-aggregated
-    plan; by default it is derived from ``df``.
+    bounded by the calendar, not by the row count. Undated rows need no window, so a hash of the row spreads
+    them. Rows and totals meet on one non-NULL struct (struct equality treats NULL fields as equal), the
+    window's own key, so the join back needs no new exchange of the large side.
     """
-    bucket = F.date_trunc(day_unit, F.col(order))
-    rows = (
-        df.withColumn("_amount", value)
-        .withColumn("_k", F.struct(F.col(partition).alias("p"), bucket.alias("d")))
+    undated = F.col(order).isNull()
+    spread = F.when(undated, F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(UNDATED_PARTS)))
+    rows = df.withColumn("_amount", value).withColumn(
+        "_k", F.struct(F.col(partition).alias("p"), F.date_trunc(day_unit, F.col(order)).alias("d"), spread.alias("s"))
     )
     newest_first = Window.partitionBy("_k").orderBy(F.col(order).desc_nulls_last())
-    rows = rows.withColumn("_within", F.sum("_amount").over(newest_first))
-
-    if bucket_totals is None:
-        totals = rows.groupBy("_k").agg(F.sum("_amount").alias("_bucket_total"))
-    else:
-        totals = bucket_totals.select(
-            F.struct(F.col(partition).alias("p"), F.col("_bucket").alias("d")).alias("_k"), "_bucket_total"
-        )
-    # Totals of strictly later buckets. The NULL bucket (undated rows) sorts after every date, so
-    # it gets all dated buckets while no dated bucket gets it.
-    later = Window.partitionBy("_k.p").orderBy(F.col("_k.d").desc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    buckets = totals.withColumn("_later", F.sum("_bucket_total").over(later)).select("_k", "_later")
-    joined = rows.join(buckets, "_k", "inner")
-    total = F.when(F.col("_within").isNull() & F.col("_later").isNull(), F.lit(None)).otherwise(
-        F.coalesce(F.col("_within"), F.lit(0)) + F.coalesce(F.col("_later"), F.lit(0))
+    rows = rows.withColumn("_within", F.when(~undated, F.sum("_amount").over(newest_first)))
+
+    totals = rows.groupBy(F.col("_k.p").alias("p"), F.col("_k.d").alias("d")).agg(F.sum("_amount").alias("_total"))
+    by_bucket = Window.partitionBy("p").orderBy(F.col("d").desc_nulls_last())
+    later = F.when(
+        F.col("d").isNull(), F.sum("_total").over(Window.partitionBy("p"))
+    ).otherwise(F.sum("_total").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)))
+    parts = F.when(F.col("d").isNull(), F.sequence(F.lit(0).cast("long"), F.lit(UNDATED_PARTS - 1).cast("long")))
+    buckets = totals.select("p", "d", later.alias("_later")).select(
+        "p", "d", "_later", F.explode(F.coalesce(parts, F.array(F.lit(None).cast("long")))).alias("s")
     )
+    joined = rows.join(buckets.select(F.struct("p", "d", "s").alias("_k"), "_later"), "_k", "inner")
+    total = F.coalesce(F.col("_within") + F.col("_later"), F.col("_within"), F.col("_later"))
     return joined.withColumn(out, total).drop("_amount", "_k", "_within", "_later")

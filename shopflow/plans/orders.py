@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.functions.dates import utc_day_label
 from shopflow.operators.wide_columns import ORDER_MAPPING, cells_to_rows, rows_to_cells
 from shopflow.sources.tables import RAW_TABLES, read_table
 
@@ -58,9 +59,9 @@ def order_date_labels(spark: SparkSession, tables_dir: str, as_of: dt.datetime |
     return _orders(spark, tables_dir).select(
         "orderid",
         "orderdate",
-        F.date_format(now, "dd/MMMM/yyyy").alias("date_now"),
+        utc_day_label(now, "dd/MMMM/yyyy").alias("date_now"),
         now.alias("time_now"),
-        F.date_format("orderdate", "dd/MMMM/yyyy").alias("order_label"),
+        utc_day_label("orderdate", "dd/MMMM/yyyy").alias("order_label"),
     )
 
 

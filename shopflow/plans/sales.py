@@ -113,37 +113,25 @@ def report_catalog_read(spark: SparkSession, table_name: str = REPORT_TABLE) ->
     return read_catalog_table(spark, table_name)
 
 
-def running_state_sales(
-    spark: SparkSession, tables_dir: str, bucket: str = "hour", materialize: bool = False
-) -> DataFrame:
+def running_state_sales(spark: SparkSession, tables_dir: str, bucket: str = "hour", materialize: bool = False) -> DataFrame:
     """Each joined sales line with its state's revenue from the newest order date back to its own.
 
-    Rows with equal dates share a total; undated rows come last and get the state's total. By
-    default the per-(state, time bucket) totals come from lines pre-aggregated per order, so that
-    side of the plan shuffles one row per order rather than re-joining every line. With
-    ``materialize`` the joined lines are written once to a new folder under the shared checkpoint
-    root and both sides read that copy (one join instead of two scans of the lines, at the cost of
-    a write), which pays off when the order headers are too large to broadcast.
+    Rows with equal dates share a total; undated rows come last and get the state's total. All lines of an order
+    have its date, so the running total is worked out over order headers, each with the revenue of its lines, and
+    joined to the lines afterwards. With ``materialize`` the lines of known products are written once below the
+    shared checkpoint root and read for both uses.
     """
     lines, orders, products = _tables(spark, tables_dir)
-    sales = sales_lines(lines, orders, products).select(
-        "ordersid", "orderlineid", "orderdate", "state", "productgroupname", "numunits", "totalprice"
+    known = lines.where(F.col("orderid").isNotNull()).join(products, "productid").select(
+        "orderid", "orderlineid", "productgroupname", line_amount(lines["numunits"], lines["totalprice"]).alias("_value")
     )
     if materialize:
-        folder = work_dir(spark, "sales_lines")
-        sales.write.mode("overwrite").parquet(folder)
-        sales = spark.read.parquet(folder)
-        totals = None
-    else:
-        totals = revenue_by_header(
-            lines, orders, products, ["state", F.date_trunc(bucket, "orderdate").alias("_bucket")], places=2,
-            out="_bucket_total",
-        )
-    out = running_total_newest_first(
-        sales, "state", "orderdate", line_amount(places=2), "sales_by_state", day_unit=bucket, bucket_totals=totals
-    )
-    return out.select(
-        "ordersid",
+        known = _written(known, "sales_lines")
+    per_order = known.groupBy("orderid").agg(F.sum("_value").alias("_revenue"))
+    headers = orders.select("orderid", "orderdate", "state").join(per_order, "orderid")
+    totals = running_total_newest_first(headers, "state", "orderdate", F.col("_revenue"), "sales_by_state", day_unit=bucket)
+    return known.join(totals, "orderid").select(
+        F.col("orderid").alias("ordersid"),
         "orderlineid",
         "orderdate",
         "state",
@@ -152,6 +140,13 @@ def running_state_sales(
     )
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder below the shared checkpoint root and read again."""
+    folder = work_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 RUNNING_STATE_SALES_SCHEMA = (
     "ordersid bigint, orderlineid bigint, orderdate timestamp, state string, productgroupname string, "
     "sales_by_state decimal(38,2)"
@@ -162,10 +157,10 @@ def export_running_state_sales(
     spark: SparkSession, tables_dir: str, target: str | None = None, files: int = 1
 ) -> DataFrame:
     """Write the running state sales as CSV with a header into ``target`` (replaced): one file by
-    default, or ``files`` files written by as many tasks for large outputs. Returns the rows as a
-    DataFrame; reading a single file back would take one task, so the returned plan recomputes the
-    rows in parallel instead (``RUNNING_STATE_SALES_SCHEMA`` reads the files back exactly)."""
-    rows = running_state_sales(spark, tables_dir)
+    default, or ``files`` files written by as many tasks for large outputs. The rows are worked out once: they are
+    kept below the shared checkpoint root, from where the CSV is written and the returned DataFrame reads them in
+    parallel (``RUNNING_STATE_SALES_SCHEMA`` reads the CSV files back exactly)."""
+    rows = _written(running_state_sales(spark, tables_dir), "running_state_rows")
     write_single_csv(
         rows, target or work_dir(spark, "running_state_sales"), files=files, timestamp_format="yyyy-MM-dd HH:mm:ss.SSSSSS"
     )

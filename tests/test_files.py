@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from shopflow.plans.addresses import ADDRESS_SCHEMA, with_department
 from shopflow.sinks.files import write_csv_by_key, write_orc, write_single_csv, write_text_lines
-from shopflow.sources.files import list_data_files, read_catalog_table, read_csv_declared, read_csv_text, read_text_lines
+from shopflow.sources.files import list_data_files, read_catalog_table, read_csv_declared, read_csv_inferred, read_csv_text, read_text_lines
 
 # Made-up text values for the test that CSV handling often damages: outer spaces, empty vs NULL,
 # separators, quotes and newlines.
@@ -22,10 +22,27 @@ def data_files(folder):
 def test_csv_text_round_trip_keeps_values(spark, tmp_path):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(ODD_TEXT)], "id string, v string")
     write_single_csv(df, str(tmp_path / "out"), files=2)
-    back = read_csv_text(spark, str(tmp_path / "out"))
+    back = read_csv_text(spark, str(tmp_path / "out"), multi_line=True)
     assert sorted(back.collect(), key=lambda r: int(r.id)) == sorted(df.collect(), key=lambda r: int(r.id))
 
 
+def test_one_large_csv_file_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("a;b\n" + "".join(f"{i};x{i}\n" for i in range(20_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        for back in (
+            read_csv_text(spark, str(tmp_path), sep=";"),
+            read_csv_inferred(spark, str(tmp_path), sep=";"),
+            read_csv_declared(spark, str(tmp_path), "a int, b string", sep=";", keep_text=True),
+        ):
+            back = back.withColumn("task", F.spark_partition_id())
+            tasks, rows, total = back.agg(F.countDistinct("task"), F.count("*"), F.sum("a")).first()
+            assert tasks > 5 and (rows, int(total)) == (20_000, 199_990_000)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_single_csv_export_has_one_file_and_header(spark, tmp_path):
     target = tmp_path / "report"
     os.makedirs(target)
@@ -113,6 +130,19 @@ def test_orc_export_options_and_unknown_columns(spark, tmp_path):
     assert sorted(spark.read.orc(str(tmp_path / "orc")).collect()) == sorted(df.collect())
 
 
+def test_orc_options_change_the_files(spark, tmp_path):
+    df = spark.range(0, 20_000, 1, 1).select("id", F.concat(F.lit("city "), F.col("id") % 7).alias("city"))
+
+    def size(name, **options):
+        write_orc(df, str(tmp_path / name), **options)
+        return sum(os.path.getsize(tmp_path / name / f) for f in data_files(tmp_path / name))
+
+    plain = size("plain")
+    assert size("bloom", bloom_filter_columns=["id"]) > plain + 5_000  # the filter's bits
+    assert size("direct", direct_encoding_columns=["city"]) != plain  # no dictionary of the seven names
+    assert size("threshold", dictionary_key_threshold=0.0) != plain
+
+
 def test_text_lines_reader_keeps_lines_exactly(spark, tmp_path):
     os.makedirs(tmp_path / "notes" / "box")
     (tmp_path / "notes" / "box" / "a.txt").write_text("first\n\n   \n\tx  \nlast\n")

@@ -166,3 +166,16 @@ def test_five_digit_id_checks(spark):
     ids = spark.createDataFrame([(1234,), (12345,), (123456,), (-12345,), (None,)], "productid bigint")
     got = [(r.a, r.b) for r in ids.select(is_five_digits("productid").alias("a"), has_five_digit_run("productid").alias("b")).collect()]
     assert got == [(False, False), (True, True), (False, True), (False, True), (None, None)]
+
+
+def test_day_labels_and_epoch_seconds_do_not_depend_on_the_session_zone(spark):
+    from shopflow.functions.dates import epoch_seconds_utc, utc_day_label
+
+    df = spark.sql("SELECT timestamp_micros(1293839999999999) AS t, date '2010-12-31' AS d")  # the last microsecond of 2010
+    try:
+        for zone in ("UTC", "Asia/Tokyo", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = df.select(utc_day_label("t", "dd/MMMM/yyyy"), epoch_seconds_utc("d")).first()
+            assert tuple(row) == ("31/December/2010", 1293753600)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -32,3 +32,9 @@ def test_split_running_total_equals_plain_window(spark, seed, unit):
     plain = Window.partitionBy("state").orderBy(F.col("d").desc_nulls_last()).rangeBetween(Window.unboundedPreceding, 0)
     expected = df.withColumn("total", F.sum("amount").over(plain))
     assert sorted((r.id, r.total) for r in got.collect()) == sorted((r.id, r.total) for r in expected.collect())
+
+
+def test_undated_rows_of_one_partition_are_spread_over_tasks(spark):
+    rows = spark.range(5000).selectExpr("id", "'HOT' AS state", "CAST(NULL AS TIMESTAMP) AS d", "1L AS amount")
+    got = running_total_newest_first(rows, "state", "d", F.col("amount"), "total")
+    assert got.agg(F.min("total"), F.max("total"), F.count("*")).first() == (5000, 5000, 5000)
