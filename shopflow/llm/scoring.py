@@ -6,7 +6,7 @@ digits of a code that is the shorter the more frequent the word is. Predictors k
 under hashed contexts: none (the word's plain frequency), the preceding word, or the two preceding words.
 Logistic mixing joins them: their log-odds are added with weights that depend on how much has been seen of the
 longer contexts. A word not seen in learning has the code of all such words, and is then spelled bit by bit in the
-same way, with the last one, two or three letters and the whole beginning of the word as contexts.
+same way, with the last two or three letters and the whole beginning of the word as contexts.
 
 Each distinct word of the corpus is kept, counted, coded and spelled once, in the part of the key range where it
 falls. Slabs of documents send their words there and get the answers (see ``slabs``).
@@ -29,7 +29,9 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _END = np.uint64(0x0123456789ABCDEF)  # the word that ends a document, spelled as a line break
 _ANSWER = np.dtype([("count", "<i8"), ("code", "<u8"), ("letters", "<f8")])
 _CHUNKS = 256
-_BATCH = 1 << 15  # letters or words between updates of the mixing weights
+_BATCH = 1 << 15  # letters or words predicted at a time, which keeps working arrays in the processor's cache
+_STEPS = 200  # refinements of the mixing weights
+_TRUST = 20  # what the mixed prediction counts for against bits seen in the same cell
 
 
 class _Words:
@@ -54,7 +56,8 @@ def score_texts(docs: DataFrame, learn: str, text: str = "text", key: str = "doc
     """Scores of every document by models that learn from those where the boolean column ``learn`` is true.
 
     Returns ``row`` (all columns but the text), ``n_tokens``, ``n_known`` (tokens seen in learning),
-    ``train_tokens``, ``base_score`` and ``score`` (log10 probabilities by word frequencies and by mixed contexts).
+    ``train_tokens``, ``base_score`` and ``score`` (log10 probabilities by word frequencies and by mixed contexts)
+    and ``bits_per_byte`` (what ``score`` says that a byte of the text costs; for an empty text, its end).
     Words are bytes between white space with A-Z as a-z; the end of a document counts as one. A null text is
     empty. If nothing is learned, frequencies are uniform.
     """
@@ -112,16 +115,16 @@ def score_texts(docs: DataFrame, learn: str, text: str = "text", key: str = "doc
         codes = value["code"][word.number[np.argsort(word.docs, kind="stable")]]
         columns = [
             slab.rows, slab.rows.field(learn).fill_null(False), pa.array(sums[0].astype(np.int64)),
-            pa.array(sums[1].astype(np.int64)), pa.array(sums[2]), pa.array(sums[3]),
+            pa.array(sums[1].astype(np.int64)), pa.array(slab.sizes), pa.array(sums[2]), pa.array(sums[3]),
         ]
         many = pa.array([0, len(slab.sizes)], pa.int32())
         yield pa.record_batch(
             [*(pa.ListArray.from_arrays(many, c) for c in columns), pa.array([codes.tobytes()], pa.binary())],
-            ["rows", "learned", "n_tokens", "n_known", "base", "letters", "codes"],
+            ["rows", "learned", "n_tokens", "n_known", "n_bytes", "base", "letters", "codes"],
         )
 
     schema = (
-        f"rows array<{slabs.row_type}>, learned array<boolean>, n_tokens array<long>, n_known array<long>, "
+        f"rows array<{slabs.row_type}>, learned array<boolean>, n_tokens array<long>, n_known array<long>, n_bytes array<long>, "
         "base array<double>, letters array<double>, codes binary"
     )
     coded = stored(slabs.run(encode, schema, ["slab", "data", "sizes", "rows"], answers), "codes")
@@ -131,15 +134,20 @@ def score_texts(docs: DataFrame, learn: str, text: str = "text", key: str = "doc
         for batch in batches:
             for i in range(len(batch)):
                 row = {name: batch.column(name)[i] for name in batch.schema.names}
-                rows, n_seen, n_known, base, letters = (row[c].values for c in ("rows", "n_tokens", "n_known", "base", "letters"))
+                rows, n_seen, n_known, n_bytes, base, letters = (
+                    row[c].values for c in ("rows", "n_tokens", "n_known", "n_bytes", "base", "letters")
+                )
                 logs = order.logs(_Sequence(batch.slice(i, 1), learned=False), len(rows)) + np.asarray(letters)
+                bits = -logs / np.log(2) / np.maximum(np.asarray(n_bytes), 1)
                 yield pa.record_batch(
-                    [rows, n_seen, n_known, pa.array(np.full(len(rows), n_tokens)), base, pa.array(logs / np.log(10))],
-                    ["row", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
+                    [rows, n_seen, n_known, pa.array(np.full(len(rows), n_tokens)), base, pa.array(logs / np.log(10)), pa.array(bits)],
+                    ["row", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"],
                 )
 
     return coded.mapInArrow(
-        total, f"row {slabs.row_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+        total,
+        f"row {slabs.row_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double, "
+        "bits_per_byte double",
     )
 
 
@@ -175,15 +183,14 @@ class _Spelling:
     """Words of one part, those learned or the others, spelled out: each letter with the hashes of what stands
     before it in the word. Learned words are taken once each, as new words resemble the many rare ones."""
 
-    slot_bits = (16, 18, 20, 20)  # counters of each predictor, as a power of two
+    slot_bits = (16, 18, 20)  # counters of each predictor, as a power of two
 
     def __init__(self, table: pa.Table | pa.RecordBatch, learned: bool = True):
         self.keys, self.seen, sizes = unpack_columns(table.column("body")[0].as_py(), np.int64, np.int32)
         letters = np.frombuffer(table.column("letters")[0].as_py(), np.uint8)
         chosen = (self.seen > 0) == learned
         letters, sizes = letters[np.repeat(chosen, sizes)], sizes[chosen]
-        ends = np.cumsum(sizes)
-        self.letters = np.insert(letters, ends, 32)  # a space ends each word
+        self.letters = np.insert(letters, np.cumsum(sizes), 32)  # a space ends each word
         self.word = np.repeat(np.arange(len(sizes)), sizes + 1)
         begins = np.cumsum(sizes + 1) - sizes - 1
         place = np.arange(len(self.letters)) - np.repeat(begins, sizes + 1)
@@ -195,17 +202,19 @@ class _Spelling:
         steps = np.cumsum(mixed((self.letters + np.uint64(1)) * _ODD + place.astype(np.uint64)), dtype=np.uint64)
         before = np.append(np.uint64(0), steps)[:-1]
         whole = mixed(before - before[begins][self.word] + place.astype(np.uint64))
-        self.contexts = [one, two << np.uint64(8) | one, three << np.uint64(16) | two << np.uint64(8) | one, whole]
+        last_two = one | two << np.uint64(8)
+        self.contexts = [mixed(c) for c in (last_two, last_two | three << np.uint64(16), whole)]
 
-    def decisions(self) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
-        """For each of a letter's eight bits: the word, the bit, and a hash for each predictor."""
+    def batches(self) -> Iterator[tuple[np.ndarray, Iterator]]:
+        """Each letter's word, and its eight bits."""
         for at in range(0, len(self.letters), _BATCH):
-            part = slice(at, at + _BATCH)
-            letters = self.letters[part].astype(np.uint64)
-            for k in range(8):
-                node = np.uint64(1 << k) | letters >> np.uint64(8 - k)
-                bit = (letters >> np.uint64(7 - k) & np.uint64(1)).astype(np.int64)
-                yield self.word[part], bit, [mixed(c[part] * np.uint64(256) + node) for c in self.contexts]
+            yield self.word[at : at + _BATCH], self._bits(slice(at, at + _BATCH))
+
+    def _bits(self, part: slice) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+        letters = self.letters[part].astype(np.uint64)
+        for k in range(8):
+            node = (np.uint64(1 << k) | letters >> np.uint64(8 - k)) * _ODD
+            yield letters >> np.uint64(7 - k) & np.uint64(1), [(c[part] ^ node) * _ODD for c in self.contexts]
 
 
 class _Sequence:
@@ -215,31 +224,37 @@ class _Sequence:
     slot_bits = (19, 21, 21)
 
     def __init__(self, table: pa.RecordBatch, learned: bool = True, unseen: int = 0, rare: int = 0):
-        codes = np.frombuffer(table.column("codes")[0].as_py(), np.uint64)
+        codes = np.frombuffer(table.column("codes")[0].as_buffer(), np.uint64)
         sizes = np.asarray(table.column("n_tokens")[0].values)
-        docs = np.repeat(np.arange(len(sizes)), sizes)
-        place = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        one, two = (np.where(place >= back, np.roll(codes, back), np.uint64(0)) for back in (1, 2))
+        docs = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        one, two = np.zeros_like(codes), np.zeros_like(codes)
+        one[1:], two[2:] = codes[:-1], codes[:-2]
+        begins = (np.cumsum(sizes) - sizes)[sizes > 0]
+        one[begins] = two[begins] = 0
+        two[begins[sizes[sizes > 0] > 1] + 1] = 0
         columns = [docs, codes, mixed(one + np.uint64(1)), mixed(mixed(one + np.uint64(2)) + two)]
         if learned:
             chosen = np.asarray(table.column("learned")[0].values.to_numpy(zero_copy_only=False), bool)[docs]
-            again = chosen & (_digits(codes) == _digits(np.array([rare], np.uint64)))
-            columns = [np.concatenate([c[chosen], c[again]]) for c in columns]
+            columns = [c[chosen] for c in columns]
+            again = _digits(columns[1]) == _digits(np.array([rare], np.uint64))
+            columns = [np.concatenate([c, c[again]]) for c in columns]
             columns[1][chosen.sum() :] = unseen
         self.columns = columns
 
-    def decisions(self) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
-        """For each digit of the codes: the document, the digit, and a hash for each predictor."""
+    def batches(self) -> Iterator[tuple[np.ndarray, Iterator]]:
+        """Each word's document, and the digits of its code. Words with longer codes come first."""
         for at in range(0, len(self.columns[0]), _BATCH):
             sizes = _digits(self.columns[1][at : at + _BATCH])
             order = np.argsort(-sizes, kind="stable")
-            docs, codes, one, two = (c[at : at + _BATCH][order] for c in self.columns)
-            sizes = sizes[order]
-            for k in range(sizes[0]):
-                n = np.searchsorted(-sizes, -k)  # codes with more than k digits
-                rest = codes[:n] >> (sizes[:n] - k - 1).astype(np.uint64)
-                node = (rest >> np.uint64(1)) * _ODD
-                yield docs[:n], (rest & np.uint64(1)).astype(np.int64), [node, *((c[:n] ^ node) * _ODD for c in (one, two))]
+            docs, *rest = (c[at : at + _BATCH][order] for c in self.columns)
+            yield docs, self._bits(sizes[order], *rest)
+
+    def _bits(self, sizes: np.ndarray, codes: np.ndarray, one: np.ndarray, two: np.ndarray) -> Iterator:
+        more = np.searchsorted(-sizes, -np.arange(sizes[0]))  # how many codes have more than k digits
+        for k, n in enumerate(more):
+            left = codes[:n] >> (sizes[:n] - k - 1).astype(np.uint64)
+            node = (left >> np.uint64(1)) * _ODD
+            yield left & np.uint64(1), [node, (one[:n] ^ node) * _ODD, (two[:n] ^ node) * _ODD]
 
 
 def _digits(codes: np.ndarray) -> np.ndarray:
@@ -247,97 +262,113 @@ def _digits(codes: np.ndarray) -> np.ndarray:
 
 
 class _Mixer:
-    """Counters of binary decisions under hashed contexts, and the weights that join their predictions.
-
-    ``events`` makes an object with ``slot_bits`` and ``decisions()`` from a row of ``table``. The size of
-    what is learned depends on ``slot_bits`` only.
+    """Bit predictors with hashed contexts, joined by gated weights.
+
+    ``events`` makes an object with ``slot_bits`` and ``batches()`` from a row of ``table``. One pass counts the bits
+    that each predictor's slots meet. From its counts a slot gets a class: one of 16 levels of log-odds and one of 8
+    of how much it has seen. A second pass tallies which classes of the three predictors meet which bits, each bit
+    without its own count, as those in other texts are. The weights are then refined over these tallies. Both passes
+    add up whole numbers, so the result doesn't depend on how the texts are spread over tasks, and its size depends on
+    ``slot_bits`` only.
     """
 
     def __init__(self, table: DataFrame, events: Callable):
-        self.slot_bits = getattr(events, "func", events).slot_bits
-        self.offsets = np.cumsum([0, *(1 << b for b in self.slot_bits)])
+        context = table.sparkSession.sparkContext
+        self.shifts = [np.uint64(64 - b) for b in getattr(events, "func", events).slot_bits]
+        self.offsets = np.cumsum([0, *(1 << 64 - int(s) for s in self.shifts)])
         # Each task makes a whole set of counters, so there are no more tasks than can run at once.
-        table = table.coalesce(table.sparkSession.sparkContext.defaultParallelism)
-        # Sent once for all uses, in the upper half of each float (exact up to 256, then to 0.4 %).
-        rounded = self._count(table, events).view(np.uint32) + np.uint32(1 << 15) >> np.uint32(16)
-        self.counters = table.sparkSession.sparkContext.broadcast(rounded.astype(np.uint16))
-        self.weights = self._tune(table, events)
-
-    def _slots(self, hashes: list[np.ndarray]) -> np.ndarray:
-        return np.array([(h >> np.uint64(64 - b)).astype(np.int64) + o for h, b, o in zip(hashes, self.slot_bits, self.offsets)])
-
-    def _seen(self, hashes: list[np.ndarray]) -> np.ndarray:
-        return (self.counters.value[self._slots(hashes)].astype(np.uint32) << np.uint32(16)).view(np.float32)
-
-    def _count(self, table: DataFrame, events: Callable) -> np.ndarray:
-        """How often each counter met a 0 and a 1."""
-        size = int(self.offsets[-1]) * 2
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            out = np.zeros(size)
-            for batch in batches:
-                for i in range(len(batch)):
-                    for _, bit, hashes in events(batch.slice(i, 1)).decisions():
-                        np.add.at(out, (self._slots(hashes) * 2 + bit).ravel(), 1.0)
-            for k, part in enumerate(np.split(out, _CHUNKS)):
-                if part.any():
-                    yield pa.record_batch([pa.array([k], pa.int32()), pa.array([part.tobytes()], pa.binary())], ["chunk", "sums"])
-
-        def add(table: pa.Table) -> pa.Table:
-            total = sum(np.frombuffer(b.as_py()) for b in table.column("sums"))
-            return pa.table({"chunk": table.column("chunk")[:1], "sums": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
-
-        schema = "chunk int, sums binary"
-        out = np.zeros((_CHUNKS, size // _CHUNKS), np.float32)
-        for row in table.mapInArrow(count, schema).groupBy("chunk").applyInArrow(add, schema).toLocalIterator():
-            out[row["chunk"]] = np.frombuffer(row["sums"], np.float32)
-        return out.reshape(-1, 2)
-
-    def _tune(self, table: DataFrame, events: Callable) -> np.ndarray:
-        """Mixing weights per gate, refined online over all that was learned and averaged over tasks. Each
-        decision is predicted from counts without itself, as those in other texts are."""
-        size = len(self.slot_bits)
-
-        def tune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            weights, mass, power = np.full((64, size), 1 / size), np.zeros(64), np.ones((64, size))
-            for batch in batches:
-                for i in range(len(batch)):
-                    for _, bit, hashes in events(batch.slice(i, 1)).decisions():
-                        own = np.stack([1 - bit, bit], axis=-1).astype(np.float32)
-                        odds, gate = _inputs(self._seen(hashes) - own)
-                        error = bit - 1 / (1 + np.exp(-(weights[gate].T * odds).sum(axis=0)))
-                        slope = np.stack([np.bincount(gate, error * x, 64) for x in odds], axis=-1)
-                        power += slope**2  # steps shrink as slopes add up
-                        weights += 0.2 * slope / np.sqrt(power)
-                        mass += np.bincount(gate, minlength=64)
-            gates = np.flatnonzero(mass)
-            yield pa.record_batch(
-                [pa.array(gates), pa.array(mass[gates]), pa.array(list(weights[gates] * mass[gates, None]), pa.list_(pa.float64()))],
-                ["gate", "mass", "sums"],
-            )
-
-        tuned = table.mapInArrow(tune, "gate long, mass double, sums array<double>")
-        sums = [F.sum(F.col("sums")[k]) / F.sum("mass") for k in range(size)]
-        out = np.full((64, size), 1 / size)
-        for gate, *row in tuned.groupBy("gate").agg(*sums).collect():
-            out[gate] = row
-        return out
+        table = table.coalesce(context.defaultParallelism)
+        counts = _tallied(table, events, int(self.offsets[-1]) * 2, self._slots).reshape(-1, 2)
+        without = [_classes(np.maximum(counts - own, 0)) for own in ([1, 0], [0, 1])]
+        known = context.broadcast(np.stack(without, axis=-1).ravel())
+        tallies = _tallied(table, events, 1 << 19, lambda bit, hashes: [self._cells(known.value, self._slots(bit, hashes), bit)])
+        self.classes = context.broadcast(np.repeat(_classes(counts), 2))
+        self.logs_of = context.broadcast(_refined(tallies.reshape(-1, 2)))
+
+    def _slots(self, bit: np.ndarray, hashes: list[np.ndarray]) -> list[np.ndarray]:
+        """The counter of this bit in each predictor."""
+        bit = bit.view(np.int64)
+        return [((h >> s).view(np.int64) + o) * 2 + bit for h, s, o in zip(hashes, self.shifts, self.offsets)]
+
+    @staticmethod
+    def _cells(classes: np.ndarray, slots: list[np.ndarray], bit: np.ndarray) -> np.ndarray:
+        """The three classes and the bit as one number: 4, 7, 7 and 1 binary digits."""
+        first, second, third = (classes[s].astype(np.int64) for s in slots)
+        return (third << 12) | (second << 5) | ((first & 15) << 1) | bit.view(np.int64)
 
     def logs(self, events: _Spelling | _Sequence, size: int) -> np.ndarray:
-        """The log probability of all decisions of each of ``size`` words or documents."""
-        out = np.zeros(size)
-        for owner, bit, hashes in events.decisions():
-            odds, gate = _inputs(self._seen(hashes))
-            value = (self.weights[gate].T * odds).sum(axis=0) * (1 - 2 * bit)
-            out -= np.bincount(owner, np.logaddexp(0, value), size)
+        """The log probability of all bits of each of ``size`` words or documents."""
+        out, classes, table = np.zeros(size), self.classes.value, self.logs_of.value
+        for owner, bits in events.batches():
+            sums = np.zeros(len(owner))
+            for bit, hashes in bits:
+                sums[: len(bit)] += table[self._cells(classes, self._slots(bit, hashes), bit)]
+            if len(owner):
+                least = int(owner.min())
+                part = np.bincount(owner - least, sums)
+                out[least : least + len(part)] += part
         return out
 
 
-def _inputs(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log-odds of a 1 by each predictor, and the gate: how much the two longest contexts have seen."""
-    odds = np.log((counts[..., 1] + np.float32(0.4)) / (counts[..., 0] + np.float32(0.4)))
-    seen = np.minimum(np.log2(counts[-2:].sum(axis=-1) + 1).astype(int), 7)
-    return odds, seen[0] * 8 + seen[1]
+def _tallied(table: DataFrame, events: Callable, size: int, places: Callable) -> np.ndarray:
+    """How often each of ``size`` places comes up among ``places(bit, hashes)`` of all bits."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = np.zeros(size, np.int64)
+        for batch in batches:
+            for i in range(len(batch)):
+                for _, bits in events(batch.slice(i, 1)).batches():
+                    for found in bits:
+                        for place in places(*found):
+                            np.add.at(out, place, 1)
+        for k, part in enumerate(np.split(out, _CHUNKS)):
+            if part.any():
+                yield pa.record_batch([pa.array([k], pa.int32()), pa.array([part.tobytes()], pa.binary())], ["chunk", "sums"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(b.as_py(), np.int64) for b in table.column("sums"))
+        return pa.table({"chunk": table.column("chunk")[:1], "sums": pa.array([total.tobytes()], pa.binary())})
+
+    schema = "chunk int, sums binary"
+    out = np.zeros((_CHUNKS, size // _CHUNKS), np.int64)
+    for row in table.mapInArrow(count, schema).groupBy("chunk").applyInArrow(add, schema).toLocalIterator():
+        out[row["chunk"]] = np.frombuffer(row["sums"], np.int64)
+    return out.ravel()
+
+
+def _classes(counts: np.ndarray) -> np.ndarray:
+    """The class of a slot that met these numbers of 0 and 1: its level of log-odds, and 16 times how much it has seen."""
+    zeros, ones = counts.T.astype(np.float32)
+    odds = np.log((ones + np.float32(0.4)) / (zeros + np.float32(0.4)))
+    level = (odds / (np.abs(odds) + 3) + 1) * 8
+    return level.astype(np.uint8) | np.minimum(np.log2(zeros + ones + 1), 7).astype(np.uint8) << 4
+
+
+def _refined(tallies: np.ndarray) -> np.ndarray:
+    """Log probabilities of a 0 and a 1 for each cell of three classes, from how often each came up.
+
+    The log-odds of the levels are added with weights. The gate, how much the two longer contexts have seen, chooses
+    the weights, and they follow the errors they make until they settle. Where a cell came up often, its own share of
+    ones corrects the mixed prediction.
+    """
+    cells = np.arange(len(tallies))
+    levels = np.stack([cells, cells >> 4, cells >> 11]) & 15
+    scaled = (levels + 0.5) / 8 - 1
+    odds = 3 * scaled / (1 - np.abs(scaled))
+    gate = (cells >> 8 & 7) | (cells >> 15 & 7) << 3
+    met = np.flatnonzero(tallies.sum(axis=1))
+    seen, ones, inputs, own_gate = tallies[met].sum(axis=1), tallies[met, 1], odds[:, met], gate[met]
+    mass = np.maximum(np.bincount(own_gate, seen, 64), 1)
+    weights, power = np.full((3, 64), 1 / 3), np.full((3, 64), 1e-6)
+    for _ in range(_STEPS):
+        error = ones - seen / (1 + np.exp(-(weights[:, own_gate] * inputs).sum(axis=0)))
+        slope = np.stack([np.bincount(own_gate, error * x, 64) for x in inputs]) / mass
+        power += slope**2  # steps shrink as slopes add up
+        weights += 0.2 * slope / np.sqrt(power)
+    mixed_odds = (weights[:, gate] * odds).sum(axis=0)
+    share = (tallies[:, 1] + _TRUST / (1 + np.exp(-mixed_odds))) / (tallies.sum(axis=1) + _TRUST)
+    share = np.clip(share, 1e-7, 1 - 1e-7)
+    return np.log(np.stack([1 - share, share], axis=1)).astype(np.float32).ravel()
 
 
 def held_out_scores(docs: DataFrame) -> DataFrame:
@@ -345,5 +376,5 @@ def held_out_scores(docs: DataFrame) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
     docs = docs.select("doc_id", "text", held_out.alias("held_out"), (~held_out).alias("learn"))
     return score_texts(docs, "learn").select(
-        "row.doc_id", "row.held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+        "row.doc_id", "row.held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )
