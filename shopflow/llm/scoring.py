@@ -15,11 +15,12 @@ falls. Slabs of documents send their words there and get the answers (see ``slab
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm.hashing import LOWER, grouped, mixed, words
@@ -331,11 +332,25 @@ def _tallied(table: DataFrame, events: Callable, size: int, places: Callable) ->
 
     schema = "chunk int, sums binary"
     out = np.zeros((_CHUNKS, size // _CHUNKS), np.int64)
-    for row in table.mapInArrow(count, schema).groupBy("chunk").applyInArrow(add, schema).toLocalIterator():
-        out[row["chunk"]] = np.frombuffer(row["sums"], np.int64)
+    with _small_batches(table.sparkSession):
+        for row in table.mapInArrow(count, schema).groupBy("chunk").applyInArrow(add, schema).toLocalIterator():
+            out[row["chunk"]] = np.frombuffer(row["sums"], np.int64)
     return out.ravel()
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs started inside hand Python few rows at a time, since a row here holds megabytes. Otherwise a task that
+    reads many slabs would get all of them at once."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "2")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _classes(counts: np.ndarray) -> np.ndarray:
     """The class of a slot that met these numbers of 0 and 1: its level of log-odds, and 16 times how much it has seen."""
     zeros, ones = counts.T.astype(np.float32)
