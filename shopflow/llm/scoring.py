@@ -246,7 +246,7 @@ class _Sequence:
         """Each word's document, and the digits of its code. Words with longer codes come first."""
         for at in range(0, len(self.columns[0]), _BATCH):
             sizes = _digits(self.columns[1][at : at + _BATCH])
-            order = np.argsort(-sizes, kind="stable")
+            order = np.argsort((-sizes).astype(np.int8), kind="stable")  # one byte a number sorts much faster
             docs, *rest = (c[at : at + _BATCH][order] for c in self.columns)
             yield docs, self._bits(sizes[order], *rest)
 
@@ -294,7 +294,7 @@ class _Mixer:
     @staticmethod
     def _cells(classes: np.ndarray, slots: list[np.ndarray], bit: np.ndarray) -> np.ndarray:
         """The three classes and the bit as one number: 4, 7, 7 and 1 binary digits."""
-        first, second, third = (classes[s].astype(np.int64) for s in slots)
+        first, second, third = (classes.take(s).astype(np.int64) for s in slots)
         return (third << 12) | (second << 5) | ((first & 15) << 1) | bit.view(np.int64)
 
     def logs(self, events: _Spelling | _Sequence, size: int) -> np.ndarray:
@@ -303,7 +303,7 @@ class _Mixer:
         for owner, bits in events.batches():
             sums = np.zeros(len(owner))
             for bit, hashes in bits:
-                sums[: len(bit)] += table[self._cells(classes, self._slots(bit, hashes), bit)]
+                sums[: len(bit)] += table.take(self._cells(classes, self._slots(bit, hashes), bit))
             if len(owner):
                 least = int(owner.min())
                 part = np.bincount(owner - least, sums)
