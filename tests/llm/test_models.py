@@ -48,6 +48,17 @@ def test_encoder_finds_the_two_best_scores(spark, vocabulary):
     assert (row.score, row.next_score) == pytest.approx((best[0][0], best[1][0])) and row.ids == best[0][1]
 
 
+def test_encoder_returns_the_second_best_pieces(spark, vocabulary):
+    texts = ["station", "internationalization" * 3, "a station\n über", None]
+    for row in pieces.encode_pieces(spark.createDataFrame(list(enumerate(texts)), DOCS), vocabulary).collect():
+        text = texts[row.row.doc_id]
+        if text is None:
+            assert row.next_ids is None
+            continue
+        assert row.next_ids != row.ids and pieces.decode(row.next_ids, vocabulary) == text
+        assert sum(vocabulary.scores[row.next_ids]) == pytest.approx(row.next_score)
+
+
 def test_runs_of_spaces_and_long_words_get_the_best_pieces(spark, vocabulary):
     url = "https://www.example.org/international/documentation/understanding-configuration.html"
     texts = ["x\n" + " " * 7 + "return", url, "internationalization" * 3, "  " + url[8:]]
