@@ -227,3 +227,33 @@ def test_window_hashes_tell_windows_apart():
         codes = WindowHashes(data).of(length)
         windows = [data[k : k + length].tobytes() for k in range(len(data) - length + 1)]
         assert len(codes) == len(windows) and len(set(codes.tolist())) == len(set(windows)) == len(set(zip(codes.tolist(), windows)))
+
+
+def test_only_sets_that_may_be_similar_are_fetched(spark, monkeypatch):
+    # Made-up texts: all share a passage of 120 words, and only the last two are nearly the same.
+    rnd = random.Random(3)
+    word = lambda: "".join(rnd.choices("abcdefghijklmnop", k=6))
+    passage = [word() for _ in range(120)]
+    rows = [(i, " ".join([*passage, *[word() for _ in range(80)]])) for i in range(30)]
+    rows.append((30, rows[29][1] + " end"))
+    wanted, listed = set(), near_copies.id_list
+    monkeypatch.setattr(near_copies, "id_list", lambda ids: wanted.update(r[0] for r in ids.collect()) or listed(ids))
+    groups = near_copies.near_copy_groups(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: r.component_id for r in groups} == {i: min(i, 29) for i in range(31)}
+    assert wanted == {29, 30}
+
+
+def test_sketches_never_hide_a_similar_set():
+    rnd = np.random.default_rng(4)
+    for size in (1, 63, 64, 65, 130, 1000):
+        pool = rnd.integers(0, 2**63, 2 * size).astype(np.uint64)
+        sets = [np.sort(rnd.permutation(pool)[: rnd.integers(1, 2 * size + 1)]) for _ in range(40)]
+        sizes = np.array([len(s) for s in sets])
+        made = near_copies.ShingleSets.sketches(SimpleNamespace(sizes=sizes, hashes=np.concatenate(sets)))
+        assert len(made) == len(sets)
+        sketches = near_copies.Sketches(made)
+        for a in range(40):
+            for b in range(a):
+                width = min(sketches.widths[a], sketches.widths[b])
+                x, y = (sketches.folded(np.array([i]), width)[0] for i in (a, b))
+                assert np.bitwise_count(x ^ y).sum() <= len(np.setxor1d(sets[a], sets[b]))
