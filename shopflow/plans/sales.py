@@ -143,7 +143,7 @@ def running_state_sales(spark: SparkSession, tables_dir: str, bucket: str = "hou
 def _written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder below the shared checkpoint root and read again."""
     folder = work_dir(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(folder)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
@@ -162,7 +162,7 @@ def export_running_state_sales(
     parallel (``RUNNING_STATE_SALES_SCHEMA`` reads the CSV files back exactly)."""
     rows = _written(running_state_sales(spark, tables_dir), "running_state_rows")
     write_single_csv(
-        rows, target or work_dir(spark, "running_state_sales"), files=files, timestamp_format="yyyy-MM-dd HH:mm:ss.SSSSSS"
+        rows, target or work_dir(spark, "running_state_sales"), files=files, timestamp_format="yyyy-MM-dd HH:mm:ss.SSSSSS", stored=True
     )
     return rows
 

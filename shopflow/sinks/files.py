@@ -30,14 +30,17 @@ def write_single_csv(
     header: bool = True,
     files: int = 1,
     timestamp_format: str = "yyyy-MM-dd HH:mm:ss",
+    stored: bool = False,
 ) -> None:
     """Replace folder ``target`` with ``files`` CSV files (one by default) holding ``df``.
 
     ``repartition`` (not ``coalesce``) keeps the upstream plan parallel; only the final write
-    runs in ``files`` tasks. Timestamps are written with ``timestamp_format`` (whole seconds by
+    runs in ``files`` tasks. If ``df`` only reads ``stored`` files, the task that writes a single file reads them
+    itself, as they are much smaller than shuffled rows. Timestamps are written with ``timestamp_format`` (whole seconds by
     default; ``yyyy-MM-dd HH:mm:ss.SSSSSS`` keeps microseconds).
     """
-    _csv_writer(df.repartition(files), sep, header, timestamp_format).mode("overwrite").csv(target)
+    rows = df.coalesce(1) if stored and files == 1 else df.repartition(files)
+    _csv_writer(rows, sep, header, timestamp_format).mode("overwrite").csv(target)
 
 
 def write_csv_by_key(

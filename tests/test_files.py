@@ -54,6 +54,18 @@ def test_single_csv_export_has_one_file_and_header(spark, tmp_path):
     assert (target / files[0]).read_text().splitlines()[0] == "state,city"
 
 
+def test_single_csv_of_stored_rows_is_written_without_a_shuffle(spark, tmp_path, monkeypatch):
+    spark.range(100).repartition(5).write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    monkeypatch.setattr(type(rows), "repartition", None)
+    for name, df in (("all", rows), ("none", rows.where("id < 0"))):
+        write_single_csv(df, str(tmp_path / name), stored=True)
+    (file,), (empty,) = data_files(tmp_path / "all"), data_files(tmp_path / "none")
+    header, *lines = (tmp_path / "all" / file).read_text().splitlines()
+    assert header == "id" and sorted(map(int, lines)) == list(range(100))
+    assert (tmp_path / "none" / empty).read_text() == "id\n"
+
+
 def test_declared_schema_read_nulls_bad_fields_and_keeps_rows(spark, tmp_path):
     path = tmp_path / "lines.tsv"
     path.write_text(
