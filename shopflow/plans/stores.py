wide_column_upsert: orders are merged before they are split into cells

Symptom: putting order headers into the wide-column store shuffled over five times as much as it read.
Evidence: 600,000 orders were split into 2.9 million cells, each with its own copy of the row's place in its table, before the newest were picked. The picked cells of an order then lay in different files, so reading the store back shuffled 1.9 million rows for 660,000 orders.
Fix: the newest value of each field is picked per order first; the merged order is split into cells afterwards, which keeps its cells in one file.
Effect: at 1 GB of input CPU 501 -> 452 s, shuffle 1.53 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.34 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 570 -> 503 MB; at 6 GB of input CPU 1984 -> 1205 s, shuffle 9.33 -> 4.48 GB, spill 5.71 -> 3.45 GB, read 2.90 -> 2.08 GB, longest task 32 -> 40 s, peak JVM execution memory of a task 1678 -> 738 MB; with hot keys, at 1 GB of input CPU 466 -> 412 s, shuffle 1.56 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.34 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 604 -> 503 MB.

@@ -56,12 +56,14 @@ def upsert_orders(spark: SparkSession, store: str, orders: DataFrame, regions: i
     later: ``file_sequence()`` for rows read from Parquet files, by default the order of partitions.
     """
     sequenced = orders.withColumn("_seq", F.monotonically_increasing_id() if sequence is None else sequence)
-    cells = rows_to_cells(sequenced, ORDER_MAPPING, "orderid", order_cell_values(sequenced), keep=("_seq",))
-    latest = cells.groupBy("row_key", "family", "qualifier").agg(F.max_by("value", "_seq").alias("value"))
+    # Orders are merged before they become cells, so that one row travels for each order and its cells stay together.
+    latest = [F.max_by(name, F.when(F.col(name).isNotNull(), F.col("_seq"))).alias(name) for _, _, name in ORDER_MAPPING.columns]
+    merged = sequenced.groupBy("orderid").agg(*latest)
+    cells = rows_to_cells(merged, ORDER_MAPPING, "orderid", order_cell_values(merged))
     exists = spark.catalog.tableExists(store)
     newest = spark.table(store).agg(F.max("version")).first()[0] if exists else None
     version = F.lit(newest).cast("timestamp") + F.expr("INTERVAL 1 SECOND") if newest is not None else F.current_timestamp()
-    _append_cells(latest.withColumn("version", version), store, regions)
+    _append_cells(cells.withColumn("version", version), store, regions)
     return mapped_orders(spark, store)
 
 

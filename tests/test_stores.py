@@ -51,6 +51,31 @@ def test_upsert_later_row_wins_and_nulls_put_nothing(spark):
     assert spark.table("cells_upsert").where(F.col("row_key") == "1").count() == 2 + 2 * 3
 
 
+def test_upsert_with_missing_ids_and_empty_orders(spark):
+    store(spark, "cells_upsert_odd", [("1", "orders", "city", "Old", T)])
+    schema = "orderid bigint, customerid bigint, campaignid int, orderdate timestamp, city string, state string"
+    orders = spark.createDataFrame([(None, 5, None, None, "First", None), (None, None, None, None, "", "MA"), (1, *[None] * 5),
+                                    (2, *[None] * 5), (3, 7, None, T, "", None), (3, 7, None, T, "", None)], schema).coalesce(1)
+    rows = {r.order_id: tuple(r)[1:] for r in upsert_orders(spark, "cells_upsert_odd", orders).collect()}
+    assert rows == {None: ("5", None, None, "", "MA"), "1": (None, None, None, "Old", None), "3": ("7", None, "2010-01-01 00:00:00", "", None)}
+
+
+def test_cells_of_an_order_are_put_into_one_file(spark):
+    """Reads then combine them before they travel."""
+    store(spark, "cells_together", [])
+    orders = spark.range(200).selectExpr("id AS orderid", "id AS customerid", "1 AS campaignid", "timestamp_seconds(id) AS orderdate",
+                                         "'Boston' AS city", "'MA' AS state")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        upsert_orders(spark, "cells_together", orders)
+    finally:
+        spark.conf.set(setting, before)
+    files = spark.table("cells_together").groupBy("row_key").agg(F.count("*"), F.countDistinct("_metadata.file_path"))
+    assert {tuple(r)[1:] for r in files.collect()} == {(5, 1)}
+
+
 def test_keyspace_table_read_from_catalog_database(spark):
     from shopflow.sources.stores import read_keyspace_table
 
