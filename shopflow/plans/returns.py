@@ -24,12 +24,20 @@ def match_cancellations(invoices: DataFrame) -> DataFrame:
     )
     traceable = F.coalesce(F.col("customer") != "", F.lit(False)) & F.col("stockcode").isNotNull() & F.col("at").isNotNull()
     cancelled = lines.where("cancelled").drop("cancelled").distinct()
-    # One row for each second in which a customer bought an article, however many lines there were.
-    bought = lines.where(~F.col("cancelled") & traceable).groupBy("customer", "stockcode", "at").agg(
-        F.struct("at", F.max("invoiceno").alias("invoiceno")).alias("purchase")
+    # Few articles are sent back, so purchases that no later cancellation can reverse are left out first. Then there is one
+    # row for each second in which a customer bought an article, however many lines there were. Grouping by structs makes
+    # Spark deal rows anew before and after the join; else it couldn't split the join of an article with very many lines.
+    returned = lines.where(F.col("cancelled") & traceable).groupBy(F.struct("customer", "stockcode").alias("article")).agg(
+        F.max("at").alias("last_return")
     )
-    events = bought.unionByName(cancelled.where(traceable), allowMissingColumns=True)
-    matched = latest_before(events, ["customer", "stockcode"], "at", ["purchase"]).where("purchase IS NULL")
+    bought = lines.where(~F.col("cancelled") & traceable).join(returned.select("article.*", "last_return"), ["customer", "stockcode"])
+    bought = bought.where("at < last_return").groupBy(F.struct("customer", "stockcode", "at").alias("moment")).agg(
+        F.max("invoiceno").alias("invoiceno")
+    )
+    events = bought.select("moment.*", F.struct("moment.at", "invoiceno").alias("purchase")).unionByName(
+        cancelled.where(traceable), allowMissingColumns=True
+    )
+    matched = latest_before(events, ["customer", "stockcode"], "at", ["purchase"], wanted=F.col("purchase").isNull())
     out = matched.drop("purchase").unionByName(cancelled.where(~traceable), allowMissingColumns=True)
     return out.select(
         "invoiceno", "customer", "stockcode", F.col("at").alias("cancelled_at"),

@@ -4,8 +4,10 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopflow.operators.asof import latest_before
+from shopflow.plans import returns
 from shopflow.plans.returns import match_cancellations
 from shopflow.plans.stores import row_history
 
@@ -25,8 +27,11 @@ def test_latest_before_matches_brute_force(spark, newest_first):
         seen = [((r[2] - T0) * step, r[3]) for r in rows if r[:2] == row[:2] and r[3] and (r[2] - row[2]) * step < dt.timedelta(0)]
         return (*row, max(seen)[1] if seen else None)
 
-    found = latest_before(spark.createDataFrame(rows, "k string, l int, t timestamp, v string"), ["k", "l"], "t", ["v"], newest_first)
+    frame = spark.createDataFrame(rows, "k string, l int, t timestamp, v string")
+    found = latest_before(frame, ["k", "l"], "t", ["v"], newest_first)
     assert sorted(map(repr, map(tuple, found.collect()))) == sorted(repr(expected(row)) for row in rows)
+    some = latest_before(frame, ["k", "l"], "t", ["v"], newest_first, wanted=F.col("v") != "x")
+    assert sorted(map(repr, map(tuple, some.collect()))) == sorted(repr(expected(row)) for row in rows if row[3] in ("y", "z"))
 
 
 INVOICES = "invoiceno string, _c0 string, stockcode string, invoicedate string, quantity string"
@@ -56,6 +61,20 @@ def test_cancellations_find_the_latest_earlier_purchase(spark):
     assert count == len(found)
 
 
+def test_only_purchases_before_a_cancellation_are_looked_up(spark, monkeypatch):
+    looked_up = []
+    monkeypatch.setattr(returns, "latest_before", lambda rows, *a, **b: looked_up.append(rows) or latest_before(rows, *a, **b))
+    day = "2011-03-0{} 10:00:00".format
+    found, _ = matched(spark, [
+        ("1", "7", "A", day(1)), (None, "7", "A", day(2)), ("3", "7", "A", day(4)), ("C4", "7", "A", day(3)), ("C5", "7", "A", day(2)),
+        ("6", "7", "B", day(1)), ("7", "8", "A", day(1)), ("C8", "9", "A", day(3)),
+    ])
+    at = lambda n: dt.datetime(2011, 3, n, 10)
+    assert found == {("C4", "7", "A", at(3)): (None, at(2)), ("C5", "7", "A", at(2)): ("1", at(1)), ("C8", "9", "A", at(3)): (None, None)}
+    purchases = looked_up[0].where("purchase IS NOT NULL").select("customer", "stockcode", "at")
+    assert sorted(map(tuple, purchases.collect())) == [("7", "A", at(1)), ("7", "A", at(2))]
+
+
 def test_a_customer_with_most_lines_is_matched_in_parts(spark):
     rng = random.Random(8)
     times = [T0 + dt.timedelta(minutes=rng.randrange(60 * 24 * 40)) for _ in range(4000)]
