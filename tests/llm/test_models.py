@@ -1,14 +1,18 @@
 """Corpus operators that learn, encode or search, on small rows made up for the tests."""
 
 import hashlib
+import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from shopflow.llm import chats, languages, nearest, pieces, quality
 from shopflow.llm.lattice import Vocabulary
 from shopflow.sources.tables import read_table
 from tests.oracle import data_dir
+from tests.test_plans import plan_text
 
 DOCS = "doc_id long, text string"
 
@@ -93,6 +97,33 @@ def test_quality_of_held_out_documents(spark):
     assert {r.score for r in bare.collect()} == {0.5}
 
 
+def test_training_rows_are_the_first_labelled_documents(spark):
+    ids = [None, 3, 3, *range(5, 60)]  # one document comes twice, and one has no id
+    pooled = spark.createDataFrame([(i, [float(i or 0)]) for i in ids], "doc_id long, features array<double>")
+    labels = [(None, 1), (3, 1), (3, 0), (3, 0), (5, 7), (6, None), *((i, i % 2) for i in range(7, 90))]
+    labels = spark.createDataFrame(labels, "doc_id long, quality int")
+    whole = pooled.join(labels.where("quality IN (0, 1)"), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "quality")
+    expected = [(r.features, r.quality) for r in whole.collect()]
+    assert len(expected) == 59
+    for most in (1, 20, 58, 100):
+        assert [tuple(r) for r in quality.training_rows(pooled, labels, most).collect()] == expected[:most]
+
+
+def test_features_are_not_shuffled_to_find_training_rows(spark, monkeypatch):
+    asked = []
+    monkeypatch.setattr(DataFrame, "toPandas", lambda self, plain=DataFrame.toPandas: asked.append(plan_text(self)) or plain(self))
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # as if there were very many labels
+    try:
+        docs = spark.createDataFrame([(i, "good text" if i % 2 else "bad!") for i in range(40)], DOCS)
+        quality.score_quality(docs, docs.selectExpr("doc_id", "doc_id % 2 AS quality"))
+    finally:
+        spark.conf.set(setting, before)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", asked[0])
+    assert shuffled and not [columns for columns in shuffled if "features" in columns]
+
+
 @pytest.mark.parametrize("bucket", [64, 4096])
 def test_nearest_match_brute_force(spark, monkeypatch, bucket):
     monkeypatch.setattr(nearest, "BUCKET", bucket)
